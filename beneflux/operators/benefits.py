@@ -406,3 +406,19 @@ def audit_trail(stages: DataFrame) -> DataFrame:
     return stages.select(
         F.col("employee_id").alias("_eid"), F.inline(F.filter(entries, lambda e: e.isNotNull()))
     ).select(F.col("_eid").alias("employee_id"), "stage", "reason", "days_after", "message")
+
+
+def coerce_measures(
+    df: DataFrame, int_columns: tuple[str, ...] = ("days",), decimal_columns: tuple[str, ...] = ("total",)
+) -> DataFrame:
+    """Day counts and totals read back as text -> int (truncated) and decimal; bad or empty -> 0.
+
+    Days parse as a decimal number first, so '10.0' gives 10 and '7.9' gives 7.
+    """
+    out = {}
+    for c in int_columns:
+        num = ustrip(c).try_cast("decimal(38,10)")
+        out[c] = F.coalesce(num.try_cast("int"), F.lit(0)).cast("int")
+    for c in decimal_columns:
+        out[c] = F.coalesce(ustrip(c).try_cast(RATE_TYPE), F.lit(Decimal(0)).cast(RATE_TYPE))
+    return df.withColumns(out)
