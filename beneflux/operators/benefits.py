@@ -213,33 +213,36 @@ def apply_termination_rule(
 
 def price(df: DataFrame, lookup: RateLookup) -> DataFrame:
     """Daily rate and reason from the pricing cascade; ``total = rate * days`` (exact)."""
-    hit = lookup.resolve(F.col("union_name"), F.col("state"), F.col("uf"))
-    return (
-        df.withColumn("_hit", hit)
-        .withColumn("rate", F.col("_hit.rate").cast(RATE_TYPE))
-        .withColumn("reason", F.col("_hit.reason"))
-        .withColumn("total", (F.col("rate") * F.col("days")).cast(RATE_TYPE))
-        .drop("_hit")
+    keyed_df = lookup.with_keys(df)
+    hit = lookup.resolve()
+    out = keyed_df.withColumn("_hit", hit).withColumns(
+        {
+            "rate": F.col("_hit.rate").cast(RATE_TYPE),
+            "reason": F.col("_hit.reason"),
+            "total": (F.col("_hit.rate") * F.col("days")).cast(RATE_TYPE),
+        }
     )
+    return lookup.drop_keys(out.drop("_hit"))
 
 
 def daily_rate(df: DataFrame, lookup: RateLookup) -> DataFrame:
     """Report rate: ``total / days`` when there are days, else the report-stage fallback.
 
     Adds ``daily_rate``, ``method`` and replaces ``total`` (``rate * days``,
-    which is 0, for rows without days).
+    which is 0, for rows without days).  For rows with days ``total / days``
+    is exactly the row's rate, so the rate is used without dividing.
     """
-    display = lookup.resolve_display(F.col("union_name"), F.col("state"), F.col("uf"))
     has_days = F.col("days") > 0
-    return (
-        df.withColumn("_disp", F.when(~has_days, display))
-        .withColumn("daily_rate", F.when(has_days, F.col("rate")).otherwise(F.col("_disp.rate")).cast(RATE_TYPE))
-        .withColumn("method", F.when(has_days, F.lit("calc_from_total")).otherwise(F.col("_disp.reason")))
-        .withColumn(
-            "total", F.when(has_days, F.col("total")).otherwise(F.col("daily_rate") * F.col("days")).cast(RATE_TYPE)
-        )
-        .drop("_disp")
+    keyed_df = lookup.with_keys(df).withColumn("_disp", F.when(~has_days, lookup.resolve_display()))
+    rate = F.when(has_days, F.col("rate")).otherwise(F.col("_disp.rate")).cast(RATE_TYPE)
+    out = keyed_df.withColumns(
+        {
+            "daily_rate": rate,
+            "method": F.when(has_days, F.lit("calc_from_total")).otherwise(F.col("_disp.reason")),
+            "total": F.when(has_days, F.col("total")).otherwise(rate * F.col("days")).cast(RATE_TYPE),
+        }
     )
+    return lookup.drop_keys(out.drop("_disp"))
 
 
 def split_cost(df: DataFrame, employer_share: Decimal = Decimal("0.8")) -> DataFrame:

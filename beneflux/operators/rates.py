@@ -11,7 +11,6 @@ rows.  The dimension size is checked before it is folded.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -88,13 +87,41 @@ def build_rate_dimension(rates: DataFrame, lo: int = 10, hi: int = 100) -> DataF
     return merged.select("kind", "lookup_key", "rate", F.row_number().over(w).cast("int").alias("position"))
 
 
-@dataclass(frozen=True)
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# Helper columns holding each row's match keys while a cascade is evaluated.
+UNION_RAW = "_rk_union"
+UNION_NORM = "_rk_union_norm"
+UNION_TOKENS = "_rk_tokens"
+STATE_RAW = "_rk_state"
+STATE_NORM = "_rk_state_norm"
+UF_RAW = "_rk_uf"
+UF_NORM = "_rk_uf_norm"
+KEY_COLUMNS = (UNION_RAW, UNION_NORM, UNION_TOKENS, STATE_RAW, STATE_NORM, UF_RAW, UF_NORM)
+
+# State names are already unaccented, upper-case and single-spaced, so a
+# name is its own normalized key.
+assert all(name == " ".join(name.split()) and name.isascii() and name.isupper() for name in CODE_TO_NAME.values())
+
+
 class RateLookup:
-    """A bounded rate dimension held as literal maps plus the ordered norm keys."""
+    """A bounded rate dimension folded into literal map and CASE expressions.
 
-    raw: dict[str, Decimal]
-    norm: dict[str, Decimal]
-    norm_order: tuple[str, ...]
+    Usage: ``lookup.with_keys(df)`` adds each row's match keys once (trimmed
+    and normalized union, state and uf, and the union's state tokens); the
+    tier methods then return expressions over those columns, and
+    ``lookup.drop_keys(df)`` removes them.  Each literal map is built once
+    per lookup and shared by every expression that probes it.
+    """
+
+    def __init__(self, raw: dict[str, Decimal], norm: dict[str, Decimal], norm_order: tuple[str, ...]):
+        self.raw = raw
+        self.norm = norm
+        self.norm_order = norm_order
+        self._cols: dict[str, Column] = {}
 
     @classmethod
     def from_dimension(cls, dim: DataFrame, max_keys: int = MAX_RATE_KEYS) -> "RateLookup":
@@ -119,20 +146,27 @@ class RateLookup:
         return cls.from_dimension(build_rate_dimension(rates, lo, hi))
 
     # -- literal expressions -------------------------------------------------
-    @staticmethod
-    def _map(d: dict[str, Decimal]) -> Column:
-        if not d:
-            return F.create_map().cast(f"map<string,{RATE_TYPE}>")
-        args: list[Column] = []
-        for k, v in d.items():
-            args += [F.lit(k), F.lit(v).cast(RATE_TYPE)]
-        return F.create_map(*args)
+    def _literal_map(self, name: str, d: dict) -> Column:
+        """The dictionary as one literal map expression (built once, as SQL text)."""
+        if name not in self._cols:
+            if not d:
+                self._cols[name] = F.create_map().cast(f"map<string,{RATE_TYPE}>")
+            else:
+                body = ", ".join(f"{sql_string(k)}, CAST({v} AS {RATE_TYPE})" for k, v in d.items())
+                self._cols[name] = F.expr(f"map({body})")
+        return self._cols[name]
+
+    def _names(self) -> Column:
+        if "names" not in self._cols:
+            body = ", ".join(f"{sql_string(code)}, {sql_string(name)}" for code, name in CODE_TO_NAME.items())
+            self._cols["names"] = F.expr(f"map({body})")
+        return self._cols["names"]
 
     def raw_rate(self, key: Column) -> Column:
-        return F.try_element_at(self._map(self.raw), key)
+        return F.try_element_at(self._literal_map("raw", self.raw), key)
 
     def norm_rate(self, key: Column) -> Column:
-        return F.try_element_at(self._map(self.norm), key)
+        return F.try_element_at(self._literal_map("norm", self.norm), key)
 
     def _hit(self, key: Column, reason_raw: Column | str, reason_norm: Column | str) -> list[Column]:
         """Raw hit before norm hit for one candidate key, each as struct(rate, reason)."""
@@ -143,33 +177,52 @@ class RateLookup:
             out.append(F.when(r.isNotNull(), F.struct(r.alias("rate"), why.alias("reason"))))
         return out
 
+    # -- match keys ------------------------------------------------------------
+    @staticmethod
+    def with_keys(df: DataFrame, union: str = "union_name", state: str | None = "state", uf: str | None = "uf") -> DataFrame:
+        """Add each row's match keys as helper columns (computed once per row)."""
+        u = strip_upper(union)
+        cols = {
+            UNION_RAW: F.when(u != "", u),
+            UNION_NORM: normalize_key(union),
+            UNION_TOKENS: state_tokens(union),
+        }
+        for raw_name, norm_name, src in ((STATE_RAW, STATE_NORM, state), (UF_RAW, UF_NORM, uf)):
+            if src is None:
+                cols[raw_name] = F.lit(None).cast("string")
+                cols[norm_name] = F.lit(None).cast("string")
+            else:
+                cols[raw_name] = strip_upper(src)
+                cols[norm_name] = F.when(F.col(src).isNotNull(), normalize_key(src))
+        return df.withColumns(cols)
+
+    @staticmethod
+    def drop_keys(df: DataFrame) -> DataFrame:
+        return df.drop(*KEY_COLUMNS)
+
     # -- tiers ---------------------------------------------------------------
-    def exact(self, union_name: Column) -> tuple[Column, Column]:
+    def exact(self) -> tuple[Column, Column]:
         """(raw_rate, norm_rate) for the trimmed, upper-cased union; blank gives nulls."""
-        u = strip_upper(union_name)
-        u = F.when(u != "", u)
-        return self.raw_rate(u), F.when(u.isNotNull(), self.norm_rate(normalize_key(u)))
+        u = F.col(UNION_RAW)
+        return self.raw_rate(u), F.when(u.isNotNull(), self.norm_rate(F.col(UNION_NORM)))
 
-    def by_state(self, state: Column, uf: Column, prefix: str = "match_estado_column") -> Column:
+    def by_state(self, prefix: str = "match_estado_column") -> Column:
         """First hit over the state column ('ESTADO') then the uf column ('UF')."""
-        names = F.create_map(*[x for code, name in CODE_TO_NAME.items() for x in (F.lit(code), F.lit(name))])
         hits: list[Column] = []
-        for label, value in (("ESTADO", state), ("UF", uf)):
-            r = strip_upper(value)
-            name = F.try_element_at(names, r)
-            for cand in (r, normalize_key(r), name, F.when(name.isNotNull(), normalize_key(name))):
-                for h in self._hit(cand, f"{prefix}:{label}", f"{prefix}_norm:{label}"):
-                    hits.append(F.when(value.isNotNull() & cand.isNotNull(), h))
+        for label, raw_col, norm_col in (("ESTADO", STATE_RAW, STATE_NORM), ("UF", UF_RAW, UF_NORM)):
+            r = F.col(raw_col)
+            name = F.try_element_at(self._names(), r)
+            for cand in (r, F.col(norm_col), name):
+                hits += self._hit(cand, f"{prefix}:{label}", f"{prefix}_norm:{label}")
         return F.coalesce(*hits)
 
-    def by_token(self, union_name: Column, prefix: str = "match_uf_in_sindicato") -> Column:
+    def by_token(self, prefix: str = "match_uf_in_sindicato") -> Column:
         """First hit over the standalone state codes in the union name, left to right."""
-        names = F.create_map(*[x for code, name in CODE_TO_NAME.items() for x in (F.lit(code), F.lit(name))])
 
         def per_token(t: Column) -> Column:
-            name = F.try_element_at(names, t)
+            name = F.try_element_at(self._names(), t)
             hits: list[Column] = []
-            for cand in (t, name, normalize_key(name)):
+            for cand in (t, name):
                 hits += self._hit(
                     cand,
                     F.concat(F.lit(f"{prefix}:"), t),
@@ -177,45 +230,44 @@ class RateLookup:
                 )
             return F.coalesce(*hits)
 
-        found = F.filter(F.transform(state_tokens(union_name), per_token), lambda h: h.isNotNull())
-        return F.when(normalize_key(union_name) != "", F.try_element_at(found, F.lit(1)))
-
-    def by_substring(self, union_name: Column, prefix: str = "match_substring_norm") -> Column:
-        """First normalized key, in position order, contained in the normalized union."""
-        n = normalize_key(union_name)
-        out = None
-        for key in self.norm_order:
-            if not key:
-                continue
-            hit = F.struct(
-                F.lit(self.norm[key]).cast(RATE_TYPE).alias("rate"),
-                F.lit(f"{prefix}:{key}").alias("reason"),
-            )
-            cond = F.instr(n, F.lit(key)) > 0
-            out = F.when(cond, hit) if out is None else out.when(cond, hit)
-        if out is None:
+        found = F.filter(F.transform(F.col(UNION_TOKENS), per_token), lambda h: h.isNotNull())
+        return F.when(F.col(UNION_NORM) != "", F.try_element_at(found, F.lit(1)))
+
+    def by_substring(self, prefix: str = "match_substring_norm") -> Column:
+        """First normalized key, in position order, contained in the normalized union.
+
+        One CASE expression over the ordered keys (written as SQL text, so it
+        is built with a single call however many keys the sheet has).
+        """
+        branches = [
+            f"WHEN instr({UNION_NORM}, {sql_string(key)}) > 0 THEN named_struct('rate', "
+            f"CAST({self.norm[key]} AS {RATE_TYPE}), 'reason', {sql_string(prefix + ':' + key)})"
+            for key in self.norm_order
+            if key
+        ]
+        if not branches:
             return F.lit(None).cast(f"struct<rate:{RATE_TYPE},reason:string>")
-        return F.when(n != "", out)
+        return F.expr(f"CASE WHEN {UNION_NORM} = '' THEN NULL {' '.join(branches)} END")
 
-    def resolve(self, union_name: Column, state: Column, uf: Column) -> Column:
+    def resolve(self) -> Column:
         """Pricing cascade: exact union, state column, state token, substring, else 0."""
-        raw, _ = self.exact(union_name)
+        raw, _ = self.exact()
         return F.coalesce(
             F.when(raw.isNotNull(), F.struct(raw.alias("rate"), F.lit("match_exact_sindicato").alias("reason"))),
-            self.by_state(state, uf),
-            self.by_token(union_name),
-            self.by_substring(union_name),
+            self.by_state(),
+            self.by_token(),
+            self.by_substring(),
             F.struct(F.lit(Decimal(0)).cast(RATE_TYPE).alias("rate"), F.lit("no_match").alias("reason")),
         )
 
-    def resolve_display(self, union_name: Column, state: Column, uf: Column) -> Column:
+    def resolve_display(self) -> Column:
         """Report cascade: raw exact, normalized exact, state, token, substring, else 0."""
-        raw, norm = self.exact(union_name)
+        raw, norm = self.exact()
         return F.coalesce(
             F.when(raw.isNotNull(), F.struct(raw.alias("rate"), F.lit("fallback_by_sindicato_raw").alias("reason"))),
             F.when(norm.isNotNull(), F.struct(norm.alias("rate"), F.lit("fallback_by_sindicato_norm").alias("reason"))),
-            self.by_state(state, uf, "fallback_estado_column"),
-            self.by_token(union_name, "fallback_uf_in_sindicato"),
-            self.by_substring(union_name, "fallback_substring_norm"),
+            self.by_state("fallback_estado_column"),
+            self.by_token("fallback_uf_in_sindicato"),
+            self.by_substring("fallback_substring_norm"),
             F.struct(F.lit(Decimal(0)).cast(RATE_TYPE).alias("rate"), F.lit("no_valor_found").alias("reason")),
         )

@@ -177,64 +177,69 @@ def _lookup(spark: SparkSession, root: str) -> RateLookup:
     return RateLookup.from_sheet(_t(spark, root).union_rates)
 
 
-def exact_union_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Rate of each staff row by exact union name, raw and normalized."""
+def _keyed_staff(spark: SparkSession, root: str, union=None) -> tuple[RateLookup, DataFrame]:
     lk = _lookup(spark, root)
     a = _t(spark, root).staff_active
-    raw, norm = lk.exact(F.col("union_name"))
+    if union is not None:
+        a = a.withColumn("_union", union)
+        return lk, lk.with_keys(a, union="_union")
+    return lk, lk.with_keys(a)
+
+
+def exact_union_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Rate of each staff row by exact union name, raw and normalized."""
+    lk, a = _keyed_staff(spark, root)
+    raw, norm = lk.exact()
     return a.select(*ROW_ID, "union_name", raw.alias("raw_rate"), norm.alias("norm_rate"))
 
 
 def state_column_rates(spark: SparkSession, root: str) -> DataFrame:
     """Rate of each staff row from its state name or code columns."""
-    lk = _lookup(spark, root)
-    a = _t(spark, root).staff_active
-    hit = lk.by_state(F.col("state"), F.col("uf"))
+    lk, a = _keyed_staff(spark, root)
+    hit = lk.by_state()
     return a.select(*ROW_ID, "state", "uf", hit.rate.alias("rate"), hit.reason.alias("reason"))
 
 
 def token_rates(spark: SparkSession, root: str) -> DataFrame:
     """Rate from the leftmost state code in the union name that has a rate."""
-    lk = _lookup(spark, root)
-    a = _t(spark, root).staff_active
-    hit = lk.by_token(F.col("union_name"))
-    return a.select(
+    lk, a = _keyed_staff(spark, root)
+    hit = a.withColumn("_hit", lk.by_token())
+    return hit.select(
         *ROW_ID,
         "union_name",
-        F.split_part(hit.reason, F.lit(":"), F.lit(2)).alias("token"),
-        hit.rate.alias("rate"),
-        hit.reason.alias("reason"),
+        F.split_part(F.col("_hit.reason"), F.lit(":"), F.lit(2)).alias("token"),
+        F.col("_hit.rate").alias("rate"),
+        F.col("_hit.reason").alias("reason"),
     )
 
 
 def substring_rates(spark: SparkSession, root: str) -> DataFrame:
     """Rate from the first normalized rate key contained in the normalized union name."""
-    lk = _lookup(spark, root)
-    a = _t(spark, root).staff_active
-    hit = lk.by_substring(F.col("union_name"))
-    return a.select(
+    lk, a = _keyed_staff(spark, root)
+    hit = a.withColumn("_hit", lk.by_substring())
+    return hit.select(
         *ROW_ID,
         "union_name",
-        F.substring(hit.reason, len("match_substring_norm:") + 1, 1 << 30).alias("matched_key"),
-        hit.rate.alias("rate"),
-        hit.reason.alias("reason"),
+        F.substring(F.col("_hit.reason"), len("match_substring_norm:") + 1, 1 << 30).alias("matched_key"),
+        F.col("_hit.rate").alias("rate"),
+        F.col("_hit.reason").alias("reason"),
     )
 
 
 def resolved_rates(spark: SparkSession, root: str) -> DataFrame:
     """Pricing cascade over every staff row: one rate and its reason."""
-    lk = _lookup(spark, root)
-    a = _t(spark, root).staff_active
-    hit = lk.resolve(F.col("union_name"), F.col("state"), F.col("uf"))
-    return a.select(*ROW_ID, "union_name", hit.rate.alias("rate"), hit.reason.alias("reason"))
+    lk, a = _keyed_staff(spark, root)
+    hit = a.withColumn("_hit", lk.resolve())
+    return hit.select(*ROW_ID, "union_name", F.col("_hit.rate").alias("rate"), F.col("_hit.reason").alias("reason"))
 
 
 def display_rates(spark: SparkSession, root: str) -> DataFrame:
     """Report-stage cascade over every staff row (extra normalized exact tier)."""
-    lk = _lookup(spark, root)
-    a = _t(spark, root).staff_active
-    hit = lk.resolve_display(ustrip("union_name"), F.col("state"), F.col("uf"))
-    return a.select(*ROW_ID, ustrip("union_name").alias("union_name"), hit.rate.alias("rate"), hit.reason.alias("reason"))
+    lk, a = _keyed_staff(spark, root, union=ustrip("union_name"))
+    hit = a.withColumn("_hit", lk.resolve_display())
+    return hit.select(
+        *ROW_ID, F.col("_union").alias("union_name"), F.col("_hit.rate").alias("rate"), F.col("_hit.reason").alias("reason")
+    )
 
 
 # -- roster --------------------------------------------------------------------
