@@ -113,10 +113,12 @@ def fold_accents(c: Column | str) -> Column:
 def normalize_key(c: Column | str) -> Column:
     """Accent-, case- and spacing-insensitive key; null becomes ''.
 
-    strip -> upper -> NFKD fold -> drop combining marks -> collapse white
-    space runs to one space.  Idempotent; punctuation is kept.
+    strip -> upper -> NFKD fold -> drop combining marks -> upper again ->
+    collapse white space runs to one space.  Punctuation is kept.  The
+    second upper-casing keeps the key idempotent: a few compatibility
+    characters fold to lower-case letters ('º' -> 'o').
     """
-    return F.coalesce(collapse_spaces(fold_accents(strip_upper(c))), F.lit(""))
+    return F.coalesce(collapse_spaces(F.upper(fold_accents(strip_upper(c)))), F.lit(""))
 
 
 def blank_to_null(c: Column | str) -> Column:
