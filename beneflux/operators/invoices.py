@@ -111,7 +111,7 @@ def avg_item_value(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("items"),
         F.sum("item_total").cast("decimal(28,2)").alias("total"),
     )
-    return agg.withColumn("avg_item_total", (F.col("total") / F.col("items")).cast("double"))
+    return agg.withColumn("avg_item_total", F.col("total").cast("double") / F.col("items"))
 
 
 def product_summary(lines: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def issuer_day_summary(invoices: DataFrame) -> DataFrame:
         "issue_date",
         "invoices",
         F.coalesce(F.col("_sum"), F.lit(0)).cast("decimal(28,2)").alias("total"),
-        F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).cast("double").alias("avg_total"),
+        F.when(F.col("_n") > 0, F.col("_sum").cast("decimal(28,2)").cast("double") / F.col("_n")).alias("avg_total"),
     )
 
 

@@ -35,6 +35,7 @@ from beneflux.operators.roster import (
     project_roster,
 )
 from beneflux.plans.benefit import BenefitJob
+from beneflux.plans.sqltext import canon_id, norm_key, trim_ws
 from beneflux.sources.tables import Tables
 
 ROW_ID = ("src_file", "src_row")
@@ -425,3 +426,221 @@ def rate_audit(spark: SparkSession, root: str) -> DataFrame:
 def audit_log(spark: SparkSession, root: str) -> DataFrame:
     return BenefitJob.from_folder(spark, root).audit()
 
+
+
+# -- the same queries as DuckDB SQL over the input tables ---------------------------------
+
+_TITLE = "lower(job_title)"
+
+
+def _any_of(expr: str, terms: tuple[str, ...]) -> str:
+    return "coalesce(" + " OR ".join(f"contains({expr}, '{t}')" for t in terms) + ", false)"
+
+
+# Director, intern or apprentice titles.
+FLAG_EXCLUDED_ROLE_SQL = (
+    "SELECT src_file, src_row, job_title, "
+    + _any_of(_TITLE, ("diretor", "estagiário", "estagiario", "aprendiz"))
+    + " AS excluded_role FROM staff_active"
+)
+
+# Leave-of-absence or licence statuses.
+FLAG_LEAVE_STATUS_SQL = (
+    "SELECT src_file, src_row, status, " + _any_of("lower(status)", ("afast", "licen")) + " AS on_leave_status FROM staff_active"
+)
+
+# Titles marking work abroad.
+FLAG_ABROAD_SQL = "SELECT src_file, src_row, job_title, " + _any_of(_TITLE, ("exterior",)) + " AS abroad FROM staff_active"
+
+# Vacation rows with missing text and numbers filled.
+FILL_MISSING_SQL = """
+SELECT src_file, src_row, coalesce(employee_id, 'NÃO INFORMADO') AS employee_id,
+       coalesce(status, 'NÃO INFORMADO') AS status, coalesce(vacation_days, 0) AS vacation_days
+FROM staff_vacations
+"""
+
+# Vacation days outside 0..60 reset to 0.
+RESET_OUT_OF_RANGE_SQL = """
+SELECT src_file, src_row,
+       CASE WHEN vacation_days BETWEEN 0 AND 60 THEN vacation_days ELSE 0 END AS vacation_days,
+       NOT coalesce(vacation_days BETWEEN 0 AND 60, false) AND coalesce(vacation_days, -1) <> 0 AS was_reset
+FROM staff_vacations
+"""
+
+# Raw vacation days summed per canonical employee number.
+SUM_VACATION_DAYS_SQL = f"""
+SELECT {canon_id("employee_id")} AS employee_id, CAST(coalesce(sum(vacation_days), 0) AS BIGINT) AS vacation_days,
+       count(*) AS row_count
+FROM staff_vacations WHERE {canon_id("employee_id")} IS NOT NULL GROUP BY 1
+"""
+
+# Staff rows whose employee is in the leave list.
+FLAG_ON_LEAVE_SQL = f"""
+SELECT src_file, src_row, {canon_id("employee_id")} AS employee_id,
+       coalesce({canon_id("employee_id")} IN (SELECT {canon_id("employee_id")} FROM staff_leave
+                                              WHERE {canon_id("employee_id")} IS NOT NULL), false) AS on_leave
+FROM staff_active
+"""
+
+# Staff rows the termination rule applies to (everyone when the list is empty).
+FLAG_RULE_SCOPE_SQL = f"""
+SELECT src_file, src_row, {canon_id("employee_id")} AS employee_id,
+       coalesce({canon_id("employee_id")} IN (SELECT {canon_id("employee_id")} FROM rule_scope
+                                              WHERE {canon_id("employee_id")} IS NOT NULL), false)
+       OR NOT EXISTS (SELECT 1 FROM rule_scope) AS in_scope
+FROM staff_active
+"""
+
+_SHEETS = (
+    ("vacations", "staff_vacations"),
+    ("terminations", "staff_terminations"),
+    ("hires", "staff_hires"),
+    ("leave", "staff_leave"),
+    ("scope", "rule_scope"),
+)
+
+# Ids in a secondary sheet that the active sheet lacks.
+UNMATCHED_EMPLOYEE_AUDIT_SQL = (
+    "SELECT sheet, employee_id, count(*) AS row_count FROM ("
+    + " UNION ALL ".join(f"SELECT '{n}' AS sheet, {canon_id('employee_id')} AS employee_id FROM {t}" for n, t in _SHEETS)
+    + f") WHERE employee_id IS NOT NULL AND employee_id NOT IN "
+    f"(SELECT {canon_id('employee_id')} FROM staff_active WHERE {canon_id('employee_id')} IS NOT NULL) "
+    "GROUP BY sheet, employee_id"
+)
+
+
+def _counts(table: str, name: str) -> str:
+    return (
+        f"(SELECT {canon_id('employee_id')} AS employee_id, count(*) AS {name} FROM {table} "
+        f"WHERE {canon_id('employee_id')} IS NOT NULL GROUP BY 1)"
+    )
+
+
+# Ids repeated within an extract and the merged rows they produce.
+DUPLICATE_EMPLOYEE_AUDIT_SQL = f"""
+WITH ids AS (
+    SELECT {canon_id('employee_id')} AS employee_id FROM staff_active
+    UNION SELECT {canon_id('employee_id')} FROM staff_vacations
+    UNION SELECT {canon_id('employee_id')} FROM staff_terminations
+    UNION SELECT {canon_id('employee_id')} FROM staff_hires
+), c AS (
+    SELECT ids.employee_id,
+           coalesce(a.active_rows, 0) AS active_rows, coalesce(v.vacation_rows, 0) AS vacation_rows,
+           coalesce(t.termination_rows, 0) AS termination_rows, coalesce(h.hire_rows, 0) AS hire_rows
+    FROM ids
+    LEFT JOIN {_counts('staff_active', 'active_rows')} a USING (employee_id)
+    LEFT JOIN {_counts('staff_vacations', 'vacation_rows')} v USING (employee_id)
+    LEFT JOIN {_counts('staff_terminations', 'termination_rows')} t USING (employee_id)
+    LEFT JOIN {_counts('staff_hires', 'hire_rows')} h USING (employee_id)
+    WHERE ids.employee_id IS NOT NULL
+)
+SELECT employee_id, active_rows, vacation_rows, termination_rows, hire_rows,
+       greatest(active_rows, 1) * greatest(vacation_rows, 1) * greatest(termination_rows, 1)
+           * greatest(hire_rows, 1) AS merged_rows
+FROM c WHERE active_rows > 1 OR vacation_rows > 2 OR termination_rows > 1 OR hire_rows > 1
+"""
+
+
+def _present(col: str) -> str:
+    return f"nullif({trim_ws(col)}, '')"
+
+
+# First present of city, state, uf and which one.
+FIRST_PRESENT_SQL = f"""
+SELECT src_file, src_row, coalesce({_present('city')}, {_present('state')}, {_present('uf')}) AS place,
+       CASE WHEN {_present('city')} IS NOT NULL THEN 'city' WHEN {_present('state')} IS NOT NULL THEN 'state'
+            WHEN {_present('uf')} IS NOT NULL THEN 'uf' END AS place_from
+FROM staff_active
+"""
+
+_MONEY = (
+    "regexp_replace(replace(replace(" + trim_ws("replace(replace(rate_text, 'R$', ''), chr(160), '')")
+    + ", '.', ''), ',', '.'), '[^0-9.-]', '', 'g')"
+)
+_AMOUNT = f"coalesce(TRY_CAST({_MONEY} AS DECIMAL(18,6)), CAST(0 AS DECIMAL(18,6)))"
+
+# Typed money text parsed to a number.
+CLEAN_MONEY_SQL = f"SELECT src_row, rate_text, {_AMOUNT} AS amount FROM union_rates"
+
+# Parsed amounts rescaled into 10..100.
+REPAIR_SCALE_SQL = f"""
+SELECT src_row, amount, CAST(CASE
+        WHEN amount > 0 AND amount BETWEEN 10 AND 100 THEN amount
+        WHEN amount > 0 AND amount BETWEEN 100 AND 1000 THEN amount / 10
+        WHEN amount > 0 AND amount BETWEEN 1000 AND 10000 THEN amount / 100
+        WHEN amount > 0 AND amount BETWEEN 10000 AND 100000 THEN amount / 1000
+        ELSE amount END AS DECIMAL(18,6)) AS rate
+FROM (SELECT src_row, {_AMOUNT} AS amount FROM union_rates)
+"""
+
+_CODES = ("AC", "AL", "AP", "AM", "BA", "CE", "DF", "ES", "GO", "MA", "MT", "MS", "MG", "PA", "PB", "PR", "PE",
+          "PI", "RJ", "RN", "RS", "RO", "RR", "SC", "SP", "SE", "TO")
+_CODE_LIST = "[" + ", ".join(f"'{c}'" for c in _CODES) + "]"
+
+# Standalone state codes inside each union name.
+EXTRACT_STATE_TOKENS_SQL = f"""
+SELECT src_file, src_row, union_name,
+       coalesce(list_filter(regexp_split_to_array(upper({trim_ws('union_name')}), '[^\\p{{L}}\\p{{N}}_]+'),
+                            lambda w: length(w) = 2 AND list_contains({_CODE_LIST}, w)), []) AS tokens
+FROM staff_active
+"""
+
+# Accent-, case- and spacing-insensitive keys of union names.
+NORMALIZE_KEYS_SQL = f"SELECT src_file, src_row, union_name, {norm_key('union_name')} AS union_key FROM staff_active"
+
+_DAYS_KEY = f"upper({trim_ws('union_name')})"
+
+# The working-days sheet by key: last value, first position.
+KEEP_LAST_PER_KEY_SQL = f"""
+SELECT union_key, base_days, position, row_count FROM (
+    SELECT {_DAYS_KEY} AS union_key, base_days,
+           min(src_row) OVER (PARTITION BY {_DAYS_KEY}) AS position,
+           count(*) OVER (PARTITION BY {_DAYS_KEY}) AS row_count,
+           row_number() OVER (PARTITION BY {_DAYS_KEY} ORDER BY src_row DESC) AS rn
+    FROM union_days WHERE {_DAYS_KEY} IS NOT NULL AND {_DAYS_KEY} <> ''
+) WHERE rn = 1
+"""
+
+# Union working days attached to each staff row.
+LOOKUP_BASE_DAYS_SQL = f"""
+SELECT a.src_file, a.src_row, a.union_name, CAST(coalesce(d.base_days, 0) AS INTEGER) AS base_days,
+       d.union_key IS NOT NULL AS matched
+FROM staff_active a LEFT JOIN ({KEEP_LAST_PER_KEY_SQL}) d ON upper({trim_ws('a.union_name')}) = d.union_key
+"""
+
+_TD = trim_ws("termination_date")
+
+
+def repair_date_sql(t: str) -> str:
+    """ISO (optional time), day-first or serial text to a date, else NULL."""
+    return f"""(CASE
+        WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?')
+             AND coalesce(try_strptime({t}, '%Y-%m-%d %H:%M:%S'), try_strptime({t}, '%Y-%m-%d')) IS NOT NULL
+            THEN CAST(coalesce(try_strptime({t}, '%Y-%m-%d %H:%M:%S'), try_strptime({t}, '%Y-%m-%d')) AS DATE)
+        WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AND try_strptime({t}, '%d/%m/%Y') IS NOT NULL
+            THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE)
+        WHEN regexp_full_match({t}, '[0-9]{{1,6}}') THEN DATE '1899-12-30' + CAST({t} AS INTEGER)
+    END)"""
+
+
+# Termination dates parsed.
+REPAIR_DATES_SQL = f"SELECT src_file, src_row, termination_date, {repair_date_sql(_TD)} AS parsed_date FROM staff_terminations"
+
+# Hire dates rendered dd/MM/yyyy.
+FORMAT_REPORT_DATES_SQL = (
+    f"SELECT src_file, src_row, hire_date, coalesce(strftime({repair_date_sql(trim_ws('hire_date'))}, '%d/%m/%Y'), '') "
+    "AS hire_text FROM staff_hires"
+)
+
+# Each employee's first termination row.
+LOOKUP_FIRST_TERMINATION_SQL = f"""
+SELECT employee_id, src_file, src_row, termination_date, termination_notice,
+       {repair_date_sql(_TD)} AS parsed_date,
+       coalesce(upper({trim_ws('termination_notice')}) = 'OK', false) AS notice_ok
+FROM (
+    SELECT *, {canon_id('employee_id')} AS cid,
+           row_number() OVER (PARTITION BY {canon_id('employee_id')} ORDER BY src_file, src_row) AS rn
+    FROM staff_terminations
+) t(employee_id_raw, termination_date, termination_notice, src_file, src_row, employee_id, rn)
+WHERE rn = 1 AND employee_id IS NOT NULL
+"""
