@@ -51,37 +51,34 @@ def whitespace_class() -> str:
     return "[" + _ranges_to_class([cp for cp in range(sys.maxunicode + 1) if chr(cp).isspace()]) + "]"
 
 
-@functools.lru_cache(maxsize=None)
-def combining_class() -> str:
-    """Regex class of every character with a non-zero canonical combining class."""
-    return "[" + _ranges_to_class(
-        [cp for cp in range(sys.maxunicode + 1) if unicodedata.combining(chr(cp))]
-    ) + "]"
-
-
 @functools.lru_cache(maxsize=None)
 def fold_table() -> tuple[str, str]:
-    """Single-character NFKD folds, as ``translate`` arguments.
+    """``translate`` arguments that NFKD-fold characters and drop combining marks.
 
     For every code point whose compatibility decomposition, once combining
     marks are dropped, is exactly one other character, map it to that
-    character ('Á' -> 'A', 'º' -> 'o', full-width 'Ａ' -> 'A').  Code points
-    that expand to several characters (ligatures, fractions, Hangul
-    syllables) are left unchanged.
+    character ('Á' -> 'A', 'º' -> 'o', full-width 'Ａ' -> 'A').  Every code
+    point with a non-zero canonical combining class comes last with no
+    replacement, which ``translate`` treats as a deletion.  Code points that
+    expand to several characters (ligatures, fractions, Hangul syllables)
+    are left unchanged.  A single ``translate`` is a hash lookup per
+    character, far cheaper than matching a large regex class.
     """
     src: list[str] = []
     dst: list[str] = []
+    marks: list[str] = []
     for cp in range(sys.maxunicode + 1):
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
         if unicodedata.combining(ch):
+            marks.append(ch)
             continue
         folded = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
         if len(folded) == 1 and folded != ch:
             src.append(ch)
             dst.append(folded)
-    return "".join(src), "".join(dst)
+    return "".join(src) + "".join(marks), "".join(dst)
 
 
 def _col(c: Column | str) -> Column:
@@ -107,7 +104,7 @@ def strip_upper(c: Column | str) -> Column:
 def fold_accents(c: Column | str) -> Column:
     """NFKD-fold characters and drop combining marks."""
     src, dst = fold_table()
-    return F.regexp_replace(F.translate(_col(c), src, dst), combining_class(), "")
+    return F.translate(_col(c), src, dst)
 
 
 def normalize_key(c: Column | str) -> Column:

@@ -174,9 +174,13 @@ def route_questions(questions: DataFrame) -> DataFrame:
 
 
 def route_summary(routed: DataFrame) -> DataFrame:
-    """Per ask day and route: distinct questions, sessions and score ties."""
+    """Per ask day and route: distinct questions, sessions and score ties.
+
+    ``routed`` holds one row per question, so questions and ties are plain
+    counts; only sessions need a distinct count.
+    """
     return routed.groupBy(F.to_date("asked_at").alias("ask_date"), "route").agg(
-        F.count_distinct("question_id").alias("questions"),
+        F.count(F.lit(1)).alias("questions"),
         F.count_distinct("session_id").alias("sessions"),
-        F.count_distinct(F.when(F.col("header_score") == F.col("item_score"), F.col("question_id"))).alias("ties"),
+        F.count_if(F.col("header_score") == F.col("item_score")).alias("ties"),
     )

@@ -333,53 +333,53 @@ def quality_counts(spark: SparkSession, root: str) -> DataFrame:
 # -- audits of the extracts ------------------------------------------------------
 
 
-def _id_counts(df: DataFrame, side: str, name: str) -> DataFrame:
-    return keyed(df, side).where(F.col(EMP_KEY).startswith("1")).groupBy(EMP_KEY).agg(F.count(F.lit(1)).alias(name))
+def _tagged_keys(sheets) -> DataFrame:
+    """(EMP_KEY, sheet) of every row with an employee number, over several sheets."""
+    parts = [
+        keyed(df.select("employee_id", "src_file", "src_row"), side)
+        .where(F.col(EMP_KEY).startswith("1"))
+        .select(EMP_KEY, F.lit(side).alias("sheet"))
+        for side, df in sheets
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def duplicate_employees(spark: SparkSession, root: str) -> DataFrame:
     """Employee numbers repeated within an extract and the merged rows they produce.
 
-    Per-sheet counts are pre-aggregated (partial aggregation) and joined on
-    the employee key; only ids meeting the repeat rule are returned.
+    The four sheets' keys are tagged and unioned, then counted per sheet in a
+    single aggregation (partial counts before one shuffle); only ids meeting
+    the repeat rule are returned.
     """
     t = _t(spark, root)
-    counts = [
-        _id_counts(t.staff_active, "active", "active_rows"),
-        _id_counts(t.staff_vacations, "vacations", "vacation_rows"),
-        _id_counts(t.staff_terminations, "terminations", "termination_rows"),
-        _id_counts(t.staff_hires, "hires", "hire_rows"),
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.join(c, EMP_KEY, "full")
-    names = ("active_rows", "vacation_rows", "termination_rows", "hire_rows")
-    out = out.select(EMP_KEY, *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+    tagged = _tagged_keys(
+        [("active", t.staff_active), ("vacations", t.staff_vacations),
+         ("terminations", t.staff_terminations), ("hires", t.staff_hires)]
+    )
+    names = {"active": "active_rows", "vacations": "vacation_rows", "terminations": "termination_rows", "hires": "hire_rows"}
+    counts = tagged.groupBy(EMP_KEY).agg(
+        *[F.count_if(F.col("sheet") == side).alias(n) for side, n in names.items()]
+    )
     merged = F.lit(1).cast("bigint")
-    for n in names:
+    for n in names.values():
         merged = merged * F.greatest(F.col(n), F.lit(1))
     cond = (F.col("active_rows") > 1) | (F.col("vacation_rows") > 2) | (F.col("termination_rows") > 1) | (
         F.col("hire_rows") > 1
     )
-    return out.where(cond).select(id_of_key().alias("employee_id"), *names, merged.alias("merged_rows"))
+    return counts.where(cond).select(id_of_key().alias("employee_id"), *names.values(), merged.alias("merged_rows"))
 
 
 def unmatched_employees(spark: SparkSession, root: str) -> DataFrame:
     """Ids listed in a secondary sheet but absent from the active sheet, with row counts."""
     t = _t(spark, root)
     active = keyed(t.staff_active, "active").select(EMP_KEY).where(F.col(EMP_KEY).startswith("1"))
-    parts = []
-    for sheet, df in (
-        ("vacations", t.staff_vacations),
-        ("terminations", t.staff_terminations),
-        ("hires", t.staff_hires),
-        ("leave", t.staff_leave),
-        ("scope", t.rule_scope),
-    ):
-        parts.append(_id_counts(df, sheet, "row_count").withColumn("sheet", F.lit(sheet)))
-    listed = parts[0]
-    for p in parts[1:]:
-        listed = listed.unionByName(p)
+    listed = _tagged_keys(
+        [("vacations", t.staff_vacations), ("terminations", t.staff_terminations), ("hires", t.staff_hires),
+         ("leave", t.staff_leave), ("scope", t.rule_scope)]
+    ).groupBy("sheet", EMP_KEY).agg(F.count(F.lit(1)).alias("row_count"))
     return listed.join(active, EMP_KEY, "left_anti").select("sheet", id_of_key().alias("employee_id"), "row_count")
 
 
