@@ -184,3 +184,45 @@ def route_summary(routed: DataFrame) -> DataFrame:
         F.count_distinct("session_id").alias("sessions"),
         F.count_if(F.col("header_score") == F.col("item_score")).alias("ties"),
     )
+
+
+def line_totals(lines: DataFrame) -> DataFrame:
+    """Per access key: distinct lines and the exact sum of their totals."""
+    per_line = lines.groupBy("access_key", "item_number").agg(F.max("item_total").alias("item_total"))
+    return per_line.groupBy("access_key").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("item_total").cast("decimal(28,2)").alias("line_total"),
+    )
+
+
+def reconcile(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each access key in either table: declared total against the sum of its distinct lines.
+
+    Both inputs are reduced per access key first (partial aggregation), so
+    the full outer join matches two tables already hash-partitioned on the
+    same key and needs no further shuffle.  ``status`` is 'matched',
+    'differs', 'no_total' (header without a declared total), 'no_lines'
+    or 'no_header'.
+    """
+    heads = earliest_headers(invoices.select("access_key", "received_at", "issuer_tax_id", "issued_at", "invoice_total"))
+    joined = heads.join(line_totals(lines), "access_key", "full")
+    has_header = F.col("received_at").isNotNull()
+    has_lines = F.col("lines").isNotNull()
+    diff = (F.col("invoice_total") - F.col("line_total")).cast("decimal(28,2)")
+    status = (
+        F.when(~has_header, F.lit("no_header"))
+        .when(~has_lines, F.lit("no_lines"))
+        .when(F.col("invoice_total").isNull(), F.lit("no_total"))
+        .when(diff == 0, F.lit("matched"))
+        .otherwise(F.lit("differs"))
+    )
+    return joined.select(
+        "access_key",
+        "issuer_tax_id",
+        F.to_date("issued_at").alias("issue_date"),
+        F.col("invoice_total").cast("decimal(18,2)").alias("invoice_total"),
+        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        "line_total",
+        diff.alias("difference"),
+        status.alias("status"),
+    )

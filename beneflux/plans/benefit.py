@@ -176,6 +176,9 @@ class BenefitJob:
     def rate_audit(self) -> DataFrame:
         return rate_resolution_audit(self.pricing_table())
 
+    def rate_gaps(self) -> DataFrame:
+        return rate_sheet_gaps(self.pricing_table())
+
 
 def benefit_cost_summary(report: DataFrame) -> DataFrame:
     """Per (period, union_name): rows, distinct employees, and exact sums."""
@@ -204,3 +207,27 @@ def rate_resolution_audit(priced: DataFrame) -> DataFrame:
         "days",
         "total",
     )
+
+
+# Cascade tiers that mean the rate sheet has no entry for the union or its state.
+GAP_TIERS = ("match_substring_norm", "no_match")
+
+
+def rate_sheet_gaps(priced: DataFrame) -> DataFrame:
+    """Unions priced only by substring or not at all, with headcount, so the sheet can be completed.
+
+    One row per (union_name, reason) among priced rows whose tier is a
+    substring match or no match: rows, distinct employees, payable days and
+    the total they were priced at.
+    """
+    tier = F.split_part(F.col("reason"), F.lit(":"), F.lit(1))
+    return (
+        priced.where(tier.isin(*GAP_TIERS))
+        .groupBy("union_name", "reason")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_distinct("employee_id").alias("employees"),
+            F.sum("days").cast("bigint").alias("days"),
+            F.sum("total").cast("decimal(28,6)").alias("total"),
+        )
+    )

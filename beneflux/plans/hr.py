@@ -423,6 +423,11 @@ def rate_audit(spark: SparkSession, root: str) -> DataFrame:
     return BenefitJob.from_folder(spark, root).rate_audit()
 
 
+def rate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Unions the rate sheet does not cover by name or state, with their headcount."""
+    return BenefitJob.from_folder(spark, root).rate_gaps()
+
+
 def audit_log(spark: SparkSession, root: str) -> DataFrame:
     return BenefitJob.from_folder(spark, root).audit()
 

@@ -73,6 +73,12 @@ def route_load(spark: SparkSession, root: str) -> DataFrame:
     return I.route_summary(I.route_questions(Tables(spark, root).question_log))
 
 
+def reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Declared invoice totals against their distinct lines, for every access key in either table."""
+    t = Tables(spark, root)
+    return I.reconcile(t.invoices, t.invoice_lines)
+
+
 def latest_runs(spark: SparkSession, root: str) -> DataFrame:
     return R.latest_results(Tables(spark, root).report_runs)
 
@@ -254,3 +260,20 @@ NORMALIZE_PERIODS_SQL = f"""
 SELECT run_id, period_text, coalesce({_PERIOD}, '05/2025') AS period, ({_PERIOD}) IS NOT NULL AS valid
 FROM report_runs
 """
+
+# Declared totals against distinct line sums per access key.
+INVOICE_RECONCILIATION_SQL = f"""
+WITH h AS {earliest_headers("access_key, issuer_tax_id, issued_at, invoice_total")},
+l AS (
+    SELECT access_key, count(*) AS lines, CAST(sum(item_total) AS DECIMAL(28,2)) AS line_total
+    FROM (SELECT access_key, item_number, max(item_total) AS item_total FROM invoice_lines GROUP BY 1, 2)
+    GROUP BY access_key
+)
+SELECT coalesce(h.access_key, l.access_key) AS access_key, h.issuer_tax_id, CAST(h.issued_at AS DATE) AS issue_date,
+       h.invoice_total, CAST(coalesce(l.lines, 0) AS BIGINT) AS lines, l.line_total,
+       CAST(h.invoice_total - l.line_total AS DECIMAL(28,2)) AS difference,
+       CASE WHEN h.access_key IS NULL THEN 'no_header' WHEN l.access_key IS NULL THEN 'no_lines'
+            WHEN h.invoice_total IS NULL THEN 'no_total'
+            WHEN h.invoice_total - l.line_total = 0 THEN 'matched' ELSE 'differs' END AS status
+FROM h FULL OUTER JOIN l ON h.access_key = l.access_key
+"""

@@ -81,3 +81,15 @@ def test_report_laws(job):
         assert r.days >= 0
         assert r.employer_cost + r.employee_deduction == r.total
     assert len(rows) == job.validated_table().count()
+
+
+def test_rate_gaps_match_model(job, folder):
+    from collections import defaultdict
+
+    got = {(r.union_name, r.reason): (r.row_count, r.employees, r.days) for r in job.rate_gaps().collect()}
+    groups = defaultdict(list)
+    for r in model.priced(folder):
+        if r["reason"].split(":")[0] in ("match_substring_norm", "no_match"):
+            groups[(r["union_name"], r["reason"])].append(r)
+    want = {k: (len(v), len({x["employee_id"] for x in v}), sum(x["days"] for x in v)) for k, v in groups.items()}
+    assert got == want

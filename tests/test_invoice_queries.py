@@ -25,6 +25,7 @@ PAIRS = {
     "tag_period": (Q.run_periods, Q.TAG_PERIOD_FROM_PATH_SQL),
     "latest_result": (Q.latest_runs, Q.LATEST_RESULT_SQL),
     "normalize_periods": (Q.typed_periods, Q.NORMALIZE_PERIODS_SQL),
+    "reconciliation": (Q.reconciliation, Q.INVOICE_RECONCILIATION_SQL),
 }
 
 

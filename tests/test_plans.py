@@ -35,3 +35,32 @@ def test_scan_prunes_columns(spark, data_dir):
     plan = plan_text(df)
     read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "recipient_name" not in read_schema
+
+
+def _large_table_plan(spark, df) -> str:
+    """The plan Spark picks when no input is small enough to broadcast."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_report_shuffles_each_input_once(spark, data_dir):
+    import re
+
+    plan = _large_table_plan(spark, hr.monthly_report(spark, os.path.join(data_dir, "sf0.01")))
+    keys = re.findall(r"Exchange hashpartitioning\(([a-z_]+)#", plan)
+    # spine, four extracts, vacation sums, leave list, scope list, first terminations, working days
+    assert sorted(set(keys)) == ["_emp_key", "union_key"]
+    assert len(keys) == 10
+    assert "CartesianProduct" not in plan
+
+
+def test_reconciliation_join_needs_no_extra_shuffle(spark, data_dir):
+    import re
+
+    plan = _large_table_plan(spark, invoices.reconciliation(spark, os.path.join(data_dir, "sf0.01")))
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert len(keys) == 3
