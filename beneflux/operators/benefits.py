@@ -20,7 +20,7 @@ from beneflux.functions.dates import format_report_date, repair_date
 from beneflux.functions.money import RATE_TYPE, round_cents
 from beneflux.functions.text import strip_upper, ustrip
 from beneflux.operators.rates import RateLookup
-from beneflux.operators.roster import EMP_KEY, keyed
+from beneflux.operators.roster import EMP_KEY, SALT, keyed, with_salts
 
 # Largest lookup sheet broadcast to every task; larger sheets are joined by shuffle.
 MAX_BROADCAST_ROWS = 100_000
@@ -139,9 +139,21 @@ def first_terminations(terminations: DataFrame) -> DataFrame:
     )
 
 
-def flag_in(df: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+def join_facts(df: DataFrame, facts: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Left join one-row-per-key facts; never adds rows.
+
+    On a salted roster (with ``SALT`` and the hot-key table) the facts are
+    copied to every salt of their key and joined on (key, salt), keeping
+    the roster's partitioning; otherwise they are joined on the key.
+    """
+    if hot is not None and SALT in df.columns:
+        return df.join(with_salts(facts, hot), [EMP_KEY, SALT], "left")
+    return df.join(facts, EMP_KEY, "left")
+
+
+def flag_in(df: DataFrame, keys: DataFrame, flag: str, hot: DataFrame | None = None) -> DataFrame:
     """Left join a key set; missing keys give false.  Never adds rows."""
-    return df.join(keys, EMP_KEY, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return join_facts(df, keys, hot).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 # ---------------------------------------------------------------------------
@@ -155,6 +167,7 @@ def payable_days(
     vacations: DataFrame,
     leave: DataFrame,
     policy: BenefitPolicy = DEFAULT_BENEFIT_POLICY,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``days = max(d - vacation - (base if on leave else 0), 0)``.
 
@@ -164,10 +177,10 @@ def payable_days(
     Adds ``base_days``, ``vacation_sum``, ``on_leave``, ``days``.
     """
     df = with_base_days(validated, working_days)
-    df = df.join(vacation_sums(vacations).drop("vacation_rows"), EMP_KEY, "left").withColumn(
+    df = join_facts(df, vacation_sums(vacations).drop("vacation_rows"), hot).withColumn(
         "vacation_sum", F.coalesce("vacation_sum", F.lit(0)).cast("bigint")
     )
-    df = flag_in(df, key_set(leave, "leave", "on_leave"), "on_leave")
+    df = flag_in(df, key_set(leave, "leave", "on_leave"), "on_leave", hot)
     base = F.col("base_days")
     d = F.when(F.col("termination_date").isNotNull(), F.floor(base / 2)).otherwise(base)
     vac = F.col("vacation_sum") if policy.deduct_vacation else F.lit(0)
@@ -180,6 +193,7 @@ def apply_termination_rule(
     terminations: DataFrame,
     scope: DataFrame,
     policy: BenefitPolicy = DEFAULT_BENEFIT_POLICY,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Notified-termination cutoff for in-scope employees.
 
@@ -189,9 +203,9 @@ def apply_termination_rule(
     the first termination facts, ``days_before_rule`` and ``termination_reason``.
     """
     scope_empty = ~scope.exists()
-    df = flag_in(df, key_set(scope, "scope", "in_scope_list"), "in_scope_list")
+    df = flag_in(df, key_set(scope, "scope", "in_scope_list"), "in_scope_list", hot)
     df = df.withColumn("in_scope", F.col("in_scope_list") | scope_empty).drop("in_scope_list")
-    df = df.join(first_terminations(terminations), EMP_KEY, "left")
+    df = join_facts(df, first_terminations(terminations), hot)
     days = F.col("days")
     applies = F.col("in_scope") & F.coalesce(F.col("term_notice_ok"), F.lit(False)) & F.col("term_date").isNotNull()
     early = applies & (F.dayofmonth("term_date") <= policy.cutoff_day)
@@ -328,6 +342,7 @@ def report_rows(df: DataFrame, period: str, policy: BenefitPolicy = DEFAULT_BENE
     split = split_cost(df.withColumn("notes", notes(policy.cutoff_day)), policy.employer_share)
     return split.select(
         EMP_KEY,
+        SALT,
         "employee_id",
         format_report_date("hire_date").alias("hire_date"),
         ustrip("union_name").alias("union_name"),

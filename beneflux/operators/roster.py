@@ -7,12 +7,18 @@ rows, and rows without an id never match anything.
 
 Plan shape: instead of chaining full outer joins (each one loses the hash
 partitioning, so every join re-shuffles the growing intermediate), the merge
-builds a *key spine* (the distinct keys of all four sheets, one shuffle of
-narrow key rows) and left-joins each sheet onto it.  A left join keeps the
-spine's hash partitioning, so each sheet is shuffled exactly once and the
-wide intermediate is never re-shuffled.  The same key (``EMP_KEY``) is kept
-on the roster so that later per-employee joins (vacation sums, leave list,
-scope list, first termination) are co-partitioned with it as well.
+builds a *key spine* (one aggregation over the keys of all four sheets,
+which also counts each key's rows per sheet) and left-joins each sheet onto
+it.  A left join keeps the spine's hash partitioning, so each sheet is
+shuffled exactly once and the wide intermediate is never re-shuffled.
+
+Hot keys: a key with more rows on one sheet than one task should handle is
+split over several salts (``merge_extracts``), so even a key holding a
+large share of an extract spreads its product over many tasks.  The roster
+keeps ``EMP_KEY`` and ``SALT``; one-row-per-key tables joined to it later
+(vacation sums, leave list, scope list, first termination) are copied to
+each salt of their key (``with_salts``), so those joins stay co-partitioned
+with the roster and a hot key stays split to the end.
 
 Null ids get a unique, side-tagged sentinel key instead of null: they still
 match nothing, but they spread across partitions rather than landing in the
@@ -203,18 +209,98 @@ def keyed(df: DataFrame, side: str, id_col: str = "employee_id") -> DataFrame:
     return df.withColumn(EMP_KEY, employee_key(id_col, side))
 
 
-def merge_extracts(sides: list[tuple[str, DataFrame]]) -> DataFrame:
+# Rows of one employee key on one sheet that a single task handles; a key
+# with more rows is split over several salts so its product is built by
+# several tasks in parallel.
+HOT_KEY_ROWS = 100_000
+# Hot-key table broadcast only up to this many keys (at most rows / HOT_KEY_ROWS).
+MAX_HOT_KEYS = 100_000
+SALT = "_emp_salt"
+
+
+def key_spine(sides: list[tuple[str, DataFrame]], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Every key of the keyed sheets with its salt count and its largest sheet.
+
+    One aggregation (partial counts before the shuffle) gives each key's row
+    count per sheet; a key with more than ``hot_key_rows`` rows on a sheet
+    gets ``ceil(max / hot_key_rows)`` salts, every other key one.
+    Output: ``EMP_KEY, _split`` (index of the largest sheet), ``_salts``.
+    """
+    tagged = reduce(
+        DataFrame.unionAll, [df.select(EMP_KEY, F.lit(i).alias("_side")) for i, (_, df) in enumerate(sides)]
+    )
+    n = len(sides)
+    counts = tagged.groupBy(EMP_KEY).agg(*[F.count_if(F.col("_side") == i).alias(f"_n{i}") for i in range(n)])
+    top = F.greatest(*[F.col(f"_n{i}") for i in range(n)])
+    split_side = F.coalesce(*[F.when(F.col(f"_n{i}") == top, F.lit(i)) for i in range(n)])
+    salts = F.when(top > hot_key_rows, F.ceil(top / F.lit(hot_key_rows))).otherwise(F.lit(1)).cast("int")
+    return counts.select(EMP_KEY, split_side.alias("_split"), salts.alias("_salts"))
+
+
+def hot_keys(spine: DataFrame) -> DataFrame:
+    """Keys split over several salts; broadcast when their count is checked to be small.
+
+    There are at most (rows of the largest sheet / hot_key_rows) such keys.
+    """
+    hot = spine.where(F.col("_salts") > 1)
+    if hot.limit(MAX_HOT_KEYS + 1).count() <= MAX_HOT_KEYS:
+        hot = F.broadcast(hot)
+    return hot
+
+
+def with_salts(facts: DataFrame, hot: DataFrame) -> DataFrame:
+    """Per-key facts copied to every salt of their key (one copy for ordinary keys).
+
+    Lets one-row-per-key tables join the salted roster on (key, salt), so
+    the roster keeps its partitioning and a hot key stays split.
+    """
+    salts = F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)
+    return facts.join(hot.select(EMP_KEY, "_salts"), EMP_KEY, "left").select(
+        *facts.columns, F.explode(salts).alias(SALT)
+    )
+
+
+def merge_extracts(
+    sides: list[tuple[str, DataFrame]],
+    hot_key_rows: int = HOT_KEY_ROWS,
+    spine: DataFrame | None = None,
+    hot: DataFrame | None = None,
+) -> DataFrame:
     """Full-outer merge of several keyed sheets on ``EMP_KEY``, duplicates multiplying.
 
     ``sides`` is ``[(name, df), ...]`` where each df already has ``EMP_KEY``
-    and side-prefixed payload columns.  Output: ``EMP_KEY`` plus every
-    payload column; sheets lacking the key contribute one all-null row.
+    and side-prefixed payload columns.  Output: ``EMP_KEY``, ``SALT`` and
+    every payload column; sheets lacking the key contribute one all-null row.
+
+    Each key's rows on its largest sheet are spread over its salts by a row
+    hash, its rows on the other sheets are copied to every salt, and the
+    sheets are left-joined onto the spine on (key, salt).  Each salt holds
+    one slice of the key's product, so the union over salts is exactly the
+    product, built by several tasks when the key is hot.
     """
-    spine = reduce(DataFrame.unionAll, [df.select(EMP_KEY) for _, df in sides]).distinct()
-    out = spine
-    for _, df in sides:
-        out = out.join(df, EMP_KEY, "left")
-    return out
+    names = [name for name, _ in sides]
+    spine = key_spine(sides, hot_key_rows) if spine is None else spine
+    hot = hot_keys(spine) if hot is None else hot
+    out = spine.select(EMP_KEY, "_split", "_salts", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias(SALT))
+    for i, (_, df) in enumerate(sides):
+        payload = [c for c in df.columns if c != EMP_KEY]
+        salt = (
+            F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
+            .when(
+                F.col("_split") == i,
+                F.array(F.pmod(F.xxhash64(*payload), F.col("_salts").cast("long")).cast("int")),
+            )
+            .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
+        )
+        salted = df.join(hot, EMP_KEY, "left").select(
+            EMP_KEY, *payload, F.lit(True).alias(f"_p{i}"), F.explode(salt).alias(SALT)
+        )
+        out = out.join(salted, [EMP_KEY, SALT], "left")
+    # A hot key always has rows on its largest sheet; a salt that received
+    # none of them would only add a padded row, so it is dropped.
+    split_present = F.coalesce(*[F.when(F.col("_split") == i, F.col(f"_p{i}")) for i in range(len(names))])
+    keep = (F.col("_salts") == 1) | F.coalesce(split_present, F.lit(False))
+    return out.where(keep).drop("_split", "_salts", *[f"_p{i}" for i in range(len(names))])
 
 
 SIDE_PREFIX = {"active": "a_", "vacations": "v_", "terminations": "t_", "hires": "h_"}
@@ -230,18 +316,27 @@ def _side(df: DataFrame, side: str, payload: tuple[str, ...]) -> DataFrame:
     )
 
 
-def merged_extracts(
+def extract_sides(
     active: DataFrame, vacations: DataFrame, terminations: DataFrame, hires: DataFrame
+) -> list[tuple[str, DataFrame]]:
+    """The four HR sheets keyed, with side-prefixed payload columns (a_, v_, t_, h_)."""
+    return [
+        ("active", _side(active, "active", ("job_title", "status", "union_name", "uf", "state", "city"))),
+        ("vacations", _side(vacations, "vacations", ("status", "vacation_days"))),
+        ("terminations", _side(terminations, "terminations", ("termination_date", "termination_notice"))),
+        ("hires", _side(hires, "hires", ("hire_date", "job_title"))),
+    ]
+
+
+def merged_extracts(
+    active: DataFrame,
+    vacations: DataFrame,
+    terminations: DataFrame,
+    hires: DataFrame,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """The four HR sheets merged on canonical id (side-prefixed columns a_, v_, t_, h_)."""
-    return merge_extracts(
-        [
-            ("active", _side(active, "active", ("job_title", "status", "union_name", "uf", "state", "city"))),
-            ("vacations", _side(vacations, "vacations", ("status", "vacation_days"))),
-            ("terminations", _side(terminations, "terminations", ("termination_date", "termination_notice"))),
-            ("hires", _side(hires, "hires", ("hire_date", "job_title"))),
-        ]
-    )
+    return merge_extracts(extract_sides(active, vacations, terminations, hires), hot_key_rows)
 
 
 def merge_lineage(merged: DataFrame) -> DataFrame:
@@ -288,16 +383,23 @@ def coalesce_by_priority(merged: DataFrame) -> DataFrame:
 
 
 def build_roster(
-    active: DataFrame, vacations: DataFrame, terminations: DataFrame, hires: DataFrame
+    active: DataFrame,
+    vacations: DataFrame,
+    terminations: DataFrame,
+    hires: DataFrame,
+    hot_key_rows: int = HOT_KEY_ROWS,
+    spine: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Unified roster (keeps ``EMP_KEY`` for co-partitioned downstream joins).
+    """Unified roster; keeps ``EMP_KEY`` and ``SALT`` for the per-employee joins downstream.
 
     Shared fields are coalesced by sheet priority; hire dates are parsed;
     text is kept exactly as read.
     """
-    m = merged_extracts(active, vacations, terminations, hires)
+    m = merge_extracts(extract_sides(active, vacations, terminations, hires), hot_key_rows, spine, hot)
     return m.select(
         EMP_KEY,
+        SALT,
         id_of_key().alias("employee_id"),
         repair_date("h_hire_date").alias("hire_date"),
         F.coalesce("a_job_title", "h_job_title").alias("job_title"),
@@ -314,4 +416,4 @@ def build_roster(
 
 def public(df: DataFrame) -> DataFrame:
     """Drop hidden helper columns before handing a table to a user."""
-    return df.drop(EMP_KEY)
+    return df.drop(EMP_KEY, SALT)

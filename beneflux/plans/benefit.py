@@ -32,7 +32,16 @@ from beneflux.operators.eligibility import (
     validate_roster,
 )
 from beneflux.operators.rates import RateLookup
-from beneflux.operators.roster import EMP_KEY, UNIFIED_ORDER, build_roster
+from beneflux.operators.roster import (
+    EMP_KEY,
+    HOT_KEY_ROWS,
+    SALT,
+    UNIFIED_ORDER,
+    build_roster,
+    extract_sides,
+    hot_keys,
+    key_spine,
+)
 from beneflux.sources.tables import Tables
 
 DEFAULT_PERIOD = "05/2025"
@@ -77,16 +86,30 @@ class BenefitJob:
     period: str = DEFAULT_PERIOD
     eligibility: EligibilityPolicy = DEFAULT_POLICY
     policy: B.BenefitPolicy = field(default_factory=B.BenefitPolicy)
+    hot_key_rows: int = HOT_KEY_ROWS
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, **kw) -> "BenefitJob":
         return cls(BenefitInputs.from_folder(spark, root), **kw)
 
     # -- roster --------------------------------------------------------------
+    @functools.cached_property
+    def spine(self) -> DataFrame:
+        """Every employee key with its salt count (see ``operators.roster``)."""
+        i = self.inputs
+        return key_spine(extract_sides(i.active, i.vacations, i.terminations, i.hires), self.hot_key_rows)
+
+    @functools.cached_property
+    def hot(self) -> DataFrame:
+        """Keys split over several salts (size-checked broadcast)."""
+        return hot_keys(self.spine)
+
     @functools.cached_property
     def roster(self) -> DataFrame:
         i = self.inputs
-        return build_roster(i.active, i.vacations, i.terminations, i.hires)
+        return build_roster(
+            i.active, i.vacations, i.terminations, i.hires, self.hot_key_rows, self.spine, self.hot
+        )
 
     @functools.cached_property
     def flagged(self) -> DataFrame:
@@ -111,12 +134,12 @@ class BenefitJob:
     @functools.cached_property
     def with_days(self) -> DataFrame:
         i = self.inputs
-        return B.payable_days(self.validated, i.working_days, i.vacations, i.leave, self.policy)
+        return B.payable_days(self.validated, i.working_days, i.vacations, i.leave, self.policy, self.hot)
 
     @functools.cached_property
     def after_rule(self) -> DataFrame:
         i = self.inputs
-        return B.apply_termination_rule(self.with_days, i.terminations, i.scope, self.policy)
+        return B.apply_termination_rule(self.with_days, i.terminations, i.scope, self.policy, self.hot)
 
     @functools.cached_property
     def priced(self) -> DataFrame:
@@ -165,7 +188,7 @@ class BenefitJob:
         )
 
     def report(self) -> DataFrame:
-        return B.report_rows(self.with_daily_rate, self.period, self.policy).drop(EMP_KEY)
+        return B.report_rows(self.with_daily_rate, self.period, self.policy).drop(EMP_KEY, SALT)
 
     def audit(self) -> DataFrame:
         return B.audit_trail(self.full)

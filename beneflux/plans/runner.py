@@ -37,7 +37,7 @@ from beneflux.operators.eligibility import (
     validate_roster,
 )
 from beneflux.operators.rates import RateLookup
-from beneflux.operators.roster import EMP_KEY, UNIFIED_ORDER, build_roster
+from beneflux.operators.roster import EMP_KEY, SALT, UNIFIED_ORDER, build_roster, extract_sides, hot_keys, key_spine
 from beneflux.plans.benefit import BenefitInputs
 from beneflux.sources.sinks import write_report_by_period, write_semicolon_csv, write_stage_logs
 
@@ -90,7 +90,11 @@ def run_monthly_benefit_job(
     store = StageStore(spark, out, [], [])
     i = inputs
 
-    roster = store.stage("roster", lambda: build_roster(i.active, i.vacations, i.terminations, i.hires))
+    spine = key_spine(extract_sides(i.active, i.vacations, i.terminations, i.hires))
+    hot = hot_keys(spine)
+    roster = store.stage(
+        "roster", lambda: build_roster(i.active, i.vacations, i.terminations, i.hires, spine=spine, hot=hot)
+    )
     validated = store.stage("validated", lambda: validate_roster(roster, eligibility))
     if "validated" in store.computed:
         exclusion_summary(flag_eligibility(roster, eligibility)).write.mode("overwrite").parquet(
@@ -102,8 +106,8 @@ def run_monthly_benefit_job(
         write_semicolon_csv(roster.select(*UNIFIED_ORDER), os.path.join(out, "exports", "roster"))
         write_semicolon_csv(validated.select(*UNIFIED_ORDER), os.path.join(out, "exports", "validated"))
 
-    days = store.stage("days", lambda: B.payable_days(validated, i.working_days, i.vacations, i.leave, policy))
-    rule = store.stage("termination", lambda: B.apply_termination_rule(days, i.terminations, i.scope, policy))
+    days = store.stage("days", lambda: B.payable_days(validated, i.working_days, i.vacations, i.leave, policy, hot))
+    rule = store.stage("termination", lambda: B.apply_termination_rule(days, i.terminations, i.scope, policy, hot))
     lookup = RateLookup.from_sheet(i.rates)
     priced = store.stage("pricing", lambda: B.price(rule, lookup).withColumn("priced_total", F.col("total")))
 
@@ -112,7 +116,7 @@ def run_monthly_benefit_job(
     )
     full = full.withColumn("daily_rate_rounded", F.col("daily_rate")).withColumn("total_rounded", F.col("total"))
 
-    report = B.report_rows(B.daily_rate(priced, lookup), period, policy).drop(EMP_KEY)
+    report = B.report_rows(B.daily_rate(priced, lookup), period, policy).drop(EMP_KEY, SALT)
     report_path = report_root or os.path.join(out, "report")
     write_report_by_period(report, report_path)
     write_semicolon_csv(report, os.path.join(out, "exports", "report"), headers=B.REPORT_HEADERS)

@@ -93,3 +93,12 @@ def test_rate_gaps_match_model(job, folder):
             groups[(r["union_name"], r["reason"])].append(r)
     want = {k: (len(v), len({x["employee_id"] for x in v}), sum(x["days"] for x in v)) for k, v in groups.items()}
     assert got == want
+
+
+def test_hot_key_salting_keeps_results(spark, folder):
+    """Every repeated key treated as hot (split over salts) gives the same roster and report."""
+    salted = BenefitJob.from_folder(spark, folder, hot_key_rows=1)
+    cols = list(UNIFIED_ORDER)
+    assert spark_multiset(salted.roster_table(), cols) == model.multiset(model.roster(folder), cols)
+    rcols = ["employee_id", "hire_date", "union_name", "days", "daily_rate", "total", "notes"]
+    assert spark_multiset(salted.report(), rcols) == model.multiset(model.report(folder), rcols)

@@ -51,10 +51,14 @@ def test_report_shuffles_each_input_once(spark, data_dir):
     import re
 
     plan = _large_table_plan(spark, hr.monthly_report(spark, os.path.join(data_dir, "sf0.01")))
-    keys = re.findall(r"Exchange hashpartitioning\(([a-z_]+)#", plan)
-    # spine, four extracts, vacation sums, leave list, scope list, first terminations, working days
-    assert sorted(set(keys)) == ["_emp_key", "union_key"]
-    assert len(keys) == 10
+    keys = [tuple(k.split("#")[0] for k in ks.split(", ")) for ks in
+            re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", plan)]
+    # the spine and the one-row-per-key facts are exchanged by key; the sheets,
+    # the spine's salts and the facts' salt copies by (key, salt); the working
+    # days by union key.  Nothing re-shuffles the merged roster.
+    assert set(keys) == {("_emp_key",), ("_emp_key", "_emp_salt"), ("union_key",)}
+    sheets_and_facts = [k for k in keys if k == ("_emp_key", "_emp_salt")]
+    assert len(sheets_and_facts) == 1 + 4 + 4
     assert "CartesianProduct" not in plan
 
 
