@@ -45,10 +45,16 @@ def _class_range(lo: int, hi: int) -> str:
     return f"\\x{{{lo:X}}}-\\x{{{hi:X}}}"
 
 
+@functools.lru_cache(maxsize=None)
+def whitespace_chars() -> str:
+    """Every character ``str.isspace`` treats as white space (tab, NBSP, line breaks...)."""
+    return "".join(chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace())
+
+
 @functools.lru_cache(maxsize=None)
 def whitespace_class() -> str:
-    """Regex class of every character ``str.isspace`` treats as white space."""
-    return "[" + _ranges_to_class([cp for cp in range(sys.maxunicode + 1) if chr(cp).isspace()]) + "]"
+    """The same white space as a regex character class."""
+    return "[" + _ranges_to_class([ord(c) for c in whitespace_chars()]) + "]"
 
 
 @functools.lru_cache(maxsize=None)
@@ -86,14 +92,22 @@ def _col(c: Column | str) -> Column:
 
 
 def ustrip(c: Column | str) -> Column:
-    """Trim Unicode white space at both ends (Python ``str.strip`` semantics)."""
-    ws = whitespace_class()
-    return F.regexp_replace(_col(c), f"^{ws}+|{ws}+\\z", "")
+    """Trim Unicode white space at both ends (Python ``str.strip`` semantics).
+
+    ``trim`` with an explicit character set checks only the characters at
+    the two ends, unlike a regex, which would test a class at every position.
+    """
+    return F.trim(_col(c), F.lit(whitespace_chars()))
 
 
 def collapse_spaces(c: Column | str) -> Column:
-    """Replace every run of Unicode white space by one ASCII space."""
-    return F.regexp_replace(_col(c), whitespace_class() + "+", " ")
+    """Replace every run of Unicode white space by one ASCII space.
+
+    White space is first mapped to ' ' with ``translate`` (a hash lookup per
+    character), then runs of spaces are collapsed with a plain pattern.
+    """
+    ws = whitespace_chars()
+    return F.regexp_replace(F.translate(_col(c), ws, " " * len(ws)), "  +", " ")
 
 
 def strip_upper(c: Column | str) -> Column:

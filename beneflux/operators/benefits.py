@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from beneflux.functions.dates import format_report_date, repair_date
 from beneflux.functions.money import RATE_TYPE, round_cents
 from beneflux.functions.text import strip_upper, ustrip
-from beneflux.operators.rates import RateLookup
+from beneflux.operators.rates import KEY_COLUMNS, RateLookup
 from beneflux.operators.roster import EMP_KEY, SALT, keyed, with_salts
 
 # Largest lookup sheet broadcast to every task; larger sheets are joined by shuffle.
@@ -225,18 +225,21 @@ def apply_termination_rule(
     )
 
 
-def price(df: DataFrame, lookup: RateLookup) -> DataFrame:
-    """Daily rate and reason from the pricing cascade; ``total = rate * days`` (exact)."""
+def price(df: DataFrame, lookup: RateLookup, keep_keys: bool = False) -> DataFrame:
+    """Daily rate and reason from the pricing cascade; ``total = rate * days`` (exact).
+
+    ``keep_keys`` leaves the rows' match keys in place for ``daily_rate``,
+    so they are computed once for both cascades.
+    """
     keyed_df = lookup.with_keys(df)
-    hit = lookup.resolve()
-    out = keyed_df.withColumn("_hit", hit).withColumns(
+    out = keyed_df.withColumn("_hit", lookup.resolve()).withColumns(
         {
             "rate": F.col("_hit.rate").cast(RATE_TYPE),
             "reason": F.col("_hit.reason"),
             "total": (F.col("_hit.rate") * F.col("days")).cast(RATE_TYPE),
         }
-    )
-    return lookup.drop_keys(out.drop("_hit"))
+    ).drop("_hit")
+    return out if keep_keys else lookup.drop_keys(out)
 
 
 def daily_rate(df: DataFrame, lookup: RateLookup) -> DataFrame:
@@ -244,10 +247,12 @@ def daily_rate(df: DataFrame, lookup: RateLookup) -> DataFrame:
 
     Adds ``daily_rate``, ``method`` and replaces ``total`` (``rate * days``,
     which is 0, for rows without days).  For rows with days ``total / days``
-    is exactly the row's rate, so the rate is used without dividing.
+    is exactly the row's rate, so the rate is used without dividing.  Match
+    keys already on the rows (see ``price``) are reused.
     """
     has_days = F.col("days") > 0
-    keyed_df = lookup.with_keys(df).withColumn("_disp", F.when(~has_days, lookup.resolve_display()))
+    keyed_df = df if set(KEY_COLUMNS).issubset(df.columns) else lookup.with_keys(df)
+    keyed_df = keyed_df.withColumn("_disp", F.when(~has_days, lookup.resolve_display()))
     rate = F.when(has_days, F.col("rate")).otherwise(F.col("_disp.rate")).cast(RATE_TYPE)
     out = keyed_df.withColumns(
         {

@@ -237,15 +237,20 @@ def key_spine(sides: list[tuple[str, DataFrame]], hot_key_rows: int = HOT_KEY_RO
     return counts.select(EMP_KEY, split_side.alias("_split"), salts.alias("_salts"))
 
 
-def hot_keys(spine: DataFrame) -> DataFrame:
-    """Keys split over several salts; broadcast when their count is checked to be small.
-
-    There are at most (rows of the largest sheet / hot_key_rows) such keys.
+def hot_keys(spine: DataFrame, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Keys split over several salts, computed once and broadcast.
+
+    There are at most (rows of the largest sheet / hot_key_rows) such keys,
+    and usually none.  Up to ``max_keys`` they are collected once and
+    broadcast as a small local table, so the eight joins that use them do
+    not recompute the spine; beyond that the table is checkpointed to the
+    session's checkpoint folder and joined by shuffle.
     """
-    hot = spine.where(F.col("_salts") > 1)
-    if hot.limit(MAX_HOT_KEYS + 1).count() <= MAX_HOT_KEYS:
-        hot = F.broadcast(hot)
-    return hot
+    hot = spine.where(F.col("_salts") > 1).select(EMP_KEY, "_split", "_salts")
+    rows = hot.limit(max_keys + 1).collect()
+    if len(rows) <= max_keys:
+        return F.broadcast(spine.sparkSession.createDataFrame(rows, hot.schema))
+    return hot.checkpoint(eager=True)
 
 
 def with_salts(facts: DataFrame, hot: DataFrame) -> DataFrame:

@@ -141,13 +141,17 @@ class BenefitJob:
         i = self.inputs
         return B.apply_termination_rule(self.with_days, i.terminations, i.scope, self.policy, self.hot)
 
+    @functools.cached_property
+    def priced_with_keys(self) -> DataFrame:
+        return B.price(self.after_rule, self.rate_lookup, keep_keys=True).withColumn("priced_total", F.col("total"))
+
     @functools.cached_property
     def priced(self) -> DataFrame:
-        return B.price(self.after_rule, self.rate_lookup).withColumn("priced_total", F.col("total"))
+        return self.rate_lookup.drop_keys(self.priced_with_keys)
 
     @functools.cached_property
     def with_daily_rate(self) -> DataFrame:
-        return B.daily_rate(self.priced, self.rate_lookup)
+        return B.daily_rate(self.priced_with_keys, self.rate_lookup)
 
     @functools.cached_property
     def full(self) -> DataFrame:

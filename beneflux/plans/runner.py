@@ -39,6 +39,7 @@ from beneflux.operators.eligibility import (
 from beneflux.operators.rates import RateLookup
 from beneflux.operators.roster import EMP_KEY, SALT, UNIFIED_ORDER, build_roster, extract_sides, hot_keys, key_spine
 from beneflux.plans.benefit import BenefitInputs
+from beneflux.session import checkpoint_root
 from beneflux.sources.sinks import write_report_by_period, write_semicolon_csv, write_stage_logs
 
 STAGES = ("roster", "validated", "days", "termination", "pricing")
@@ -90,6 +91,7 @@ def run_monthly_benefit_job(
     store = StageStore(spark, out, [], [])
     i = inputs
 
+    checkpoint_root(spark)
     spine = key_spine(extract_sides(i.active, i.vacations, i.terminations, i.hires))
     hot = hot_keys(spine)
     roster = store.stage(
