@@ -34,13 +34,15 @@ class BenefitPolicy:
     zeroes the days, a later one halves them.  ``employer_share`` of the
     rounded total is the employer's cost.  ``deduct_vacation=False`` keeps
     vacation days from reducing payable days; ``halve_once=True`` skips the
-    second halving of late notified terminations.
+    second halving of late notified terminations; ``whole_word_rates=True``
+    lets the substring tier of the rate cascade match whole words only.
     """
 
     cutoff_day: int = 15
     employer_share: Decimal = Decimal("0.8")
     deduct_vacation: bool = True
     halve_once: bool = False
+    whole_word_rates: bool = False
 
 
 DEFAULT_BENEFIT_POLICY = BenefitPolicy()

@@ -10,6 +10,7 @@ range/equality predicates so they reach the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,13 +65,22 @@ def search_rows(
     day: dt.date | None = None,
     tax_id: str | None = None,
     number: int | None = None,
+    text: str | None = None,
+    text_columns: tuple[str, ...] = ("issuer_name", "recipient_name"),
 ) -> DataFrame:
-    """Headers matching every given parameter; no parameter keeps every row.
+    """Rows matching every given parameter; no parameter keeps every row.
 
     The day is a half-open timestamp range on ``issued_at`` so the Parquet
-    scan can skip row groups; the tax id matches recipient or issuer.
+    scan can skip row groups; the tax id matches recipient or issuer; the
+    text matches any of ``text_columns`` ignoring case, accents and spacing
+    (use ``("description",)`` on the line table).
     """
     cond: Column = F.lit(True)
+    if text is not None:
+        needle = normalize_key(F.lit(text))
+        cond = cond & F.coalesce(
+            reduce(lambda a, b: a | b, [F.instr(normalize_key(c), needle) > 0 for c in text_columns]), F.lit(False)
+        )
     if day is not None:
         start = dt.datetime.combine(day, dt.time())
         cond = cond & (F.col("issued_at") >= F.lit(start)) & (F.col("issued_at") < F.lit(start + dt.timedelta(days=1)))
@@ -226,3 +236,23 @@ def reconcile(invoices: DataFrame, lines: DataFrame) -> DataFrame:
         diff.alias("difference"),
         status.alias("status"),
     )
+
+
+def summarize(
+    df: DataFrame,
+    by: tuple[str, ...] | list[str],
+    sums: tuple[str, ...] = (),
+    means: tuple[str, ...] = (),
+    where: Column | None = None,
+) -> DataFrame:
+    """General filter, group and aggregate over either invoice table.
+
+    Rows are filtered by ``where`` (pushed to the scan when it only touches
+    stored columns), grouped by ``by`` and reduced to a row count, exact
+    sums of ``sums`` and means (exact sum / non-null count) of ``means``.
+    """
+    rows = df if where is None else df.where(where)
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs += [F.sum(c).alias(f"sum_{c}") for c in sums]
+    aggs += [(F.sum(c).cast("double") / F.count(c)).alias(f"avg_{c}") for c in means]
+    return rows.groupBy(*by).agg(*aggs)

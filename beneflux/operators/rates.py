@@ -117,10 +117,19 @@ class RateLookup:
     per lookup and shared by every expression that probes it.
     """
 
-    def __init__(self, raw: dict[str, Decimal], norm: dict[str, Decimal], norm_order: tuple[str, ...]):
+    def __init__(
+        self,
+        raw: dict[str, Decimal],
+        norm: dict[str, Decimal],
+        norm_order: tuple[str, ...],
+        whole_word: bool = False,
+    ):
         self.raw = raw
         self.norm = norm
         self.norm_order = norm_order
+        # Substring tier: plain containment (so 'PR' matches inside 'EMPRESAS'),
+        # or, with whole_word, only keys standing as whole words of the name.
+        self.whole_word = whole_word
         self._cols: dict[str, Column] = {}
 
     @classmethod
@@ -142,8 +151,10 @@ class RateLookup:
         return cls(raw, {k: v for _, k, v in norm}, tuple(k for _, k, _ in norm))
 
     @classmethod
-    def from_sheet(cls, rates: DataFrame, lo: int = 10, hi: int = 100) -> "RateLookup":
-        return cls.from_dimension(build_rate_dimension(rates, lo, hi))
+    def from_sheet(cls, rates: DataFrame, lo: int = 10, hi: int = 100, whole_word: bool = False) -> "RateLookup":
+        lookup = cls.from_dimension(build_rate_dimension(rates, lo, hi))
+        lookup.whole_word = whole_word
+        return lookup
 
     # -- literal expressions -------------------------------------------------
     def _literal_map(self, name: str, d: dict) -> Column:
@@ -239,8 +250,9 @@ class RateLookup:
         One CASE expression over the ordered keys (written as SQL text, so it
         is built with a single call however many keys the sheet has).
         """
+        haystack = f"concat(' ', {UNION_NORM}, ' ')" if self.whole_word else UNION_NORM
         branches = [
-            f"WHEN instr({UNION_NORM}, {sql_string(key)}) > 0 THEN named_struct('rate', "
+            f"WHEN instr({haystack}, {sql_string(' ' + key + ' ' if self.whole_word else key)}) > 0 THEN named_struct('rate', "
             f"CAST({self.norm[key]} AS {RATE_TYPE}), 'reason', {sql_string(prefix + ':' + key)})"
             for key in self.norm_order
             if key

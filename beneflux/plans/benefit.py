@@ -129,7 +129,7 @@ class BenefitJob:
     # -- stages --------------------------------------------------------------
     @functools.cached_property
     def rate_lookup(self) -> RateLookup:
-        return RateLookup.from_sheet(self.inputs.rates)
+        return RateLookup.from_sheet(self.inputs.rates, whole_word=self.policy.whole_word_rates)
 
     @functools.cached_property
     def with_days(self) -> DataFrame:

@@ -110,7 +110,7 @@ def run_monthly_benefit_job(
 
     days = store.stage("days", lambda: B.payable_days(validated, i.working_days, i.vacations, i.leave, policy, hot))
     rule = store.stage("termination", lambda: B.apply_termination_rule(days, i.terminations, i.scope, policy, hot))
-    lookup = RateLookup.from_sheet(i.rates)
+    lookup = RateLookup.from_sheet(i.rates, whole_word=policy.whole_word_rates)
     priced = store.stage("pricing", lambda: B.price(rule, lookup).withColumn("priced_total", F.col("total")))
 
     full = B.split_cost(

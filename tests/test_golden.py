@@ -112,3 +112,10 @@ def test_excluded_staff_are_counted(inputs):
     summary = BenefitJob(inputs).exclusion_summary().first()
     assert (summary.input_rows, summary.by_role, summary.by_status, summary.by_abroad, summary.removed, summary.kept) == (
         14, 1, 1, 1, 3, 11)
+
+
+def test_whole_word_rates(inputs):
+    job = BenefitJob(inputs, policy=BenefitPolicy(whole_word_rates=True))
+    reasons = {r.employee_id: r.reason for r in job.pricing_table().collect()}
+    assert reasons["9"] == "no_match"
+    assert reasons["6"] == "match_substring_norm:RIO DE JANEIRO"

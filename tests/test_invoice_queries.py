@@ -36,3 +36,45 @@ def test_matches_sql(spark, data_dir, folder, name):
     path = os.path.join(data_dir, folder)
     got, want = compare(fn(spark, path), path, sql)
     assert got == want, {"only_spark": list((got - want).items())[:5], "only_sql": list((want - got).items())[:5]}
+
+
+def test_search_by_text_and_number(spark, data_dir):
+    from beneflux.operators.invoices import search_rows
+    from beneflux.sources.tables import Tables
+    import datetime as dt
+
+    t = Tables(spark, os.path.join(data_dir, "sf0.01"))
+    heads = t.invoices
+    any_row = heads.where("issuer_name IS NOT NULL AND issued_at IS NOT NULL").orderBy("access_key").first()
+    word = any_row.issuer_name.split()[0].upper()
+    got = search_rows(heads, day=any_row.issued_at.date(), number=any_row.invoice_number, text=f"  {word} ")
+    assert any_row.access_key in {r.access_key for r in got.collect()}
+    assert search_rows(heads, day=dt.date(1990, 1, 1)).count() == 0
+    lines = search_rows(t.invoice_lines, text="xyz-no-such-product", text_columns=("description",))
+    assert lines.count() == 0
+
+
+def test_summarize_matches_item_totals(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from beneflux.operators.invoices import summarize
+    from beneflux.sources.tables import Tables
+
+    lines = Tables(spark, os.path.join(data_dir, "odd")).invoice_lines
+    got = summarize(lines, ["category"], sums=("item_total",), means=("quantity",), where=F.col("item_total") > 0)
+    total = sum(r.sum_item_total for r in got.collect())
+    assert total == lines.where("item_total > 0").agg(F.sum("item_total")).first()[0]
+    assert sum(r.rows for r in got.collect()) == lines.where("item_total > 0").count()
+
+
+def test_whole_word_substring_matching(spark):
+    from beneflux.operators.rates import RateLookup
+
+    # made-up rate sheet and union names for the test
+    rates = spark.createDataFrame([("Paraná", "35", 1)], "rate_key string, rate_text string, src_row bigint")
+    staff = spark.createDataFrame([("SIND EMPRESAS",), ("SIND PR LESTE",)], "union_name string")
+    for whole, want in ((False, ["match_substring_norm:PR", "match_uf_in_sindicato:PR"]),
+                        (True, ["no_match", "match_uf_in_sindicato:PR"])):
+        lk = RateLookup.from_sheet(rates, whole_word=whole)
+        got = [r.reason for r in lk.with_keys(staff, state=None, uf=None).select(lk.resolve().reason.alias("reason")).collect()]
+        assert got == want
