@@ -1,24 +1,29 @@
 """Persisted, restartable run of the monthly benefit job.
 
-Each stage is written once as Parquet under ``<out>/stages/<name>`` and
-read back for the next stage, which cuts the lineage (a lost executor
-recomputes at most one stage) and lets a stopped run resume: a stage whose
-folder holds a ``_SUCCESS`` marker (written by Spark only after the whole
-job committed) is reused instead of recomputed.
+Each stage is written once as Parquet under
+``<out>/stages/<name>/attempt-<time>-<id>`` and read back for the next
+stage, which cuts the lineage (a lost executor recomputes at most one
+stage) and lets a stopped run resume: the newest attempt whose folder holds
+a ``_SUCCESS`` marker (written by Spark only after the whole job committed)
+is reused instead of recomputed.  Nothing already on disk is deleted or
+overwritten; every write goes to a new folder.
 
-Outputs under ``<out>``:
+Outputs of one invocation under ``<out>/runs/<time>-<id>/``:
 
-* ``stages/<name>``          — roster, validated, days, termination, pricing
 * ``checks/exclusion_summary`` and ``checks/quality_profile``
-* ``exports/roster`` and ``exports/validated`` — semicolon CSV with BOM
-* ``report``                 — month-partitioned report (a rerun replaces its month)
-* ``exports/report``         — the report as semicolon CSV with the Portuguese headers
-* ``logs/stage=<name>``      — one text log per stage, one message per line
+* ``exports/roster``, ``exports/validated`` — semicolon CSV with BOM
+* ``exports/report`` — the report as semicolon CSV with the Portuguese headers
+* ``logs/stage=<name>`` — one text log per stage, one message per line
+
+The report itself goes to the month-partitioned folder ``report_root``
+(default ``<out>/report``), where a rerun replaces only its own month.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from dataclasses import dataclass
 from typing import Callable
 
@@ -45,11 +50,32 @@ from beneflux.sources.sinks import write_report_by_period, write_semicolon_csv,
 STAGES = ("roster", "validated", "days", "termination", "pricing")
 
 
-def _committed(path: str) -> bool:
+def _fs(path: str):
+    from pyarrow import fs
+
+    uri = path if "://" in path or path.startswith("file:") else "file://" + path
+    return fs.FileSystem.from_uri(uri)
+
+
+def _committed_attempts(path: str) -> list[str]:
+    """Attempt folders under ``path`` that hold a ``_SUCCESS`` marker, oldest first."""
     from pyarrow import fs
 
-    filesystem, inner = fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else "file://" + path)
-    return filesystem.get_file_info(inner.rstrip("/") + "/_SUCCESS").type == fs.FileType.File
+    filesystem, inner = _fs(path)
+    if filesystem.get_file_info(inner).type != fs.FileType.Directory:
+        return []
+    attempts = [
+        info.base_name
+        for info in filesystem.get_file_info(fs.FileSelector(inner))
+        if info.type == fs.FileType.Directory and info.base_name.startswith("attempt-")
+    ]
+    done = [a for a in sorted(attempts) if filesystem.get_file_info(f"{inner}/{a}/_SUCCESS").type == fs.FileType.File]
+    return done
+
+
+def new_label() -> str:
+    """A sortable, unique folder label for one write."""
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass
@@ -62,11 +88,14 @@ class StageStore:
     computed: list[str]
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        path = os.path.join(self.root, "stages", name)
-        if _committed(path):
+        base = os.path.join(self.root, "stages", name)
+        done = _committed_attempts(base)
+        if done:
             self.reused.append(name)
+            path = os.path.join(base, done[-1])
         else:
-            build().write.mode("overwrite").parquet(path)
+            path = os.path.join(base, f"attempt-{new_label()}")
+            build().write.mode("errorifexists").parquet(path)
             self.computed.append(name)
         return self.spark.read.parquet(path)
 
@@ -74,6 +103,7 @@ class StageStore:
 @dataclass
 class RunResult:
     report_path: str
+    run_path: str
     reused: list[str]
     computed: list[str]
 
@@ -89,6 +119,7 @@ def run_monthly_benefit_job(
 ) -> RunResult:
     """Run (or resume) the job for one month; returns where the report was written."""
     store = StageStore(spark, out, [], [])
+    run_path = os.path.join(out, "runs", new_label())
     i = inputs
 
     checkpoint_root(spark)
@@ -98,29 +129,27 @@ def run_monthly_benefit_job(
         "roster", lambda: build_roster(i.active, i.vacations, i.terminations, i.hires, spine=spine, hot=hot)
     )
     validated = store.stage("validated", lambda: validate_roster(roster, eligibility))
-    if "validated" in store.computed:
-        exclusion_summary(flag_eligibility(roster, eligibility)).write.mode("overwrite").parquet(
-            os.path.join(out, "checks", "exclusion_summary")
-        )
-        quality_profile(parse_termination(filter_eligible(roster, True, eligibility)), eligibility).write.mode(
-            "overwrite"
-        ).parquet(os.path.join(out, "checks", "quality_profile"))
-        write_semicolon_csv(roster.select(*UNIFIED_ORDER), os.path.join(out, "exports", "roster"))
-        write_semicolon_csv(validated.select(*UNIFIED_ORDER), os.path.join(out, "exports", "validated"))
+    exclusion_summary(flag_eligibility(roster, eligibility)).write.parquet(
+        os.path.join(run_path, "checks", "exclusion_summary")
+    )
+    quality_profile(parse_termination(filter_eligible(roster, True, eligibility)), eligibility).write.parquet(
+        os.path.join(run_path, "checks", "quality_profile")
+    )
+    write_semicolon_csv(roster.select(*UNIFIED_ORDER), os.path.join(run_path, "exports", "roster"))
+    write_semicolon_csv(validated.select(*UNIFIED_ORDER), os.path.join(run_path, "exports", "validated"))
 
     days = store.stage("days", lambda: B.payable_days(validated, i.working_days, i.vacations, i.leave, policy, hot))
     rule = store.stage("termination", lambda: B.apply_termination_rule(days, i.terminations, i.scope, policy, hot))
     lookup = RateLookup.from_sheet(i.rates, whole_word=policy.whole_word_rates)
     priced = store.stage("pricing", lambda: B.price(rule, lookup).withColumn("priced_total", F.col("total")))
 
-    full = B.split_cost(
-        B.daily_rate(priced, lookup).withColumn("notes", B.notes(policy.cutoff_day)), policy.employer_share
-    )
+    with_rate = B.daily_rate(priced, lookup)
+    full = B.split_cost(with_rate.withColumn("notes", B.notes(policy.cutoff_day)), policy.employer_share)
     full = full.withColumn("daily_rate_rounded", F.col("daily_rate")).withColumn("total_rounded", F.col("total"))
 
-    report = B.report_rows(B.daily_rate(priced, lookup), period, policy).drop(EMP_KEY, SALT)
+    report = B.report_rows(with_rate, period, policy).drop(EMP_KEY, SALT)
     report_path = report_root or os.path.join(out, "report")
     write_report_by_period(report, report_path)
-    write_semicolon_csv(report, os.path.join(out, "exports", "report"), headers=B.REPORT_HEADERS)
-    write_stage_logs(B.audit_trail(full), os.path.join(out, "logs"))
-    return RunResult(report_path, store.reused, store.computed)
+    write_semicolon_csv(report, os.path.join(run_path, "exports", "report"), headers=B.REPORT_HEADERS)
+    write_stage_logs(B.audit_trail(full), os.path.join(run_path, "logs"))
+    return RunResult(report_path, run_path, store.reused, store.computed)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beneflux.session import scratch_dir
 from beneflux.sources.tables import schema_of, table_path
-from beneflux.streaming.invoices import start_daily_totals, start_header_ingest
+from beneflux.streaming.invoices import read_daily_totals, start_daily_totals, start_header_ingest
 from beneflux.operators.invoices import HEADER_COLUMNS
 
 
@@ -44,4 +44,4 @@ def daily_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     out = os.path.join(work, "daily_totals")
     q = start_daily_totals(spark, headers, out, os.path.join(work, "totals-checkpoint"))
     q.awaitTermination()
-    return spark.read.schema("issue_date date, invoices bigint, total decimal(28,2)").parquet(out)
+    return read_daily_totals(spark, out)

@@ -19,7 +19,7 @@ def write_semicolon_csv(
     path: str,
     headers: tuple[str, ...] | None = None,
     bom: bool = True,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write ';'-separated UTF-8 CSV with a header row (BOM first) and no index.
 
@@ -87,7 +87,12 @@ def period_key(period: str | F.Column) -> F.Column:
 
 
 def write_report_by_period(report: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write report rows into ``path`` partitioned by month; only the written months are replaced."""
+    """Write report rows into ``path`` partitioned by month; only the written months are replaced.
+
+    Replacing the months present in ``report`` is the purpose of this sink
+    (a rerun of a month supersedes it); other months' folders are untouched,
+    and Spark swaps a month in only after the whole write has committed.
+    """
     (
         report.withColumn(PERIOD_KEY, period_key(F.col("period")))
         .write.mode("overwrite")
@@ -114,7 +119,7 @@ def _key(period: str) -> str:
     return f"{period[3:7]}-{period[0:2]}"
 
 
-def write_stage_logs(audit: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_stage_logs(audit: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One plain-text log folder per stage (``stage=<name>``), one message per line."""
     audit.select("stage", "message").write.mode(mode).partitionBy("stage").text(path)
 

@@ -11,7 +11,9 @@ Two queries, both exactly-once with checkpoints:
    same reason: the batch's keys are already in the table.
 2. ``start_daily_totals`` reads the deduplicated table as a file stream and
    keeps a stateful per-issue-day count and sum (complete mode), so a late
-   header lands in its issue day and nothing is ever counted twice.
+   header lands in its issue day and nothing is ever counted twice.  Each
+   epoch's complete result is written to its own folder (nothing is
+   overwritten); ``read_daily_totals`` returns the newest committed one.
 """
 
 from __future__ import annotations
@@ -86,13 +88,47 @@ def daily_totals(headers: DataFrame) -> DataFrame:
     )
 
 
-def _overwrite(out_path: str):
+def _epoch_path(out_path: str, epoch_id: int) -> str:
+    return f"{out_path.rstrip('/')}/epoch={epoch_id:012d}"
+
+
+def _committed_epochs(out_path: str) -> list[str]:
+    """Epoch folders of the totals table holding a ``_SUCCESS`` marker, oldest first."""
+    from pyarrow import fs
+
+    uri = out_path if "://" in out_path or out_path.startswith("file:") else "file://" + out_path
+    filesystem, inner = fs.FileSystem.from_uri(uri)
+    if filesystem.get_file_info(inner).type != fs.FileType.Directory:
+        return []
+    epochs = sorted(
+        info.base_name
+        for info in filesystem.get_file_info(fs.FileSelector(inner))
+        if info.type == fs.FileType.Directory and info.base_name.startswith("epoch=")
+    )
+    return [e for e in epochs if filesystem.get_file_info(f"{inner}/{e}/_SUCCESS").type == fs.FileType.File]
+
+
+def _write_epoch(out_path: str):
+    """Each epoch's complete totals go to their own folder; a replayed epoch is skipped."""
+
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        target = _epoch_path(out_path, epoch_id)
+        if target.rsplit("/", 1)[-1] in _committed_epochs(out_path):
+            return
+        batch.write.mode("errorifexists").parquet(target)
 
     return write_batch
 
 
+def read_daily_totals(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest committed totals written by ``start_daily_totals``."""
+    epochs = _committed_epochs(out_path)
+    if not epochs:
+        raise ValueError(f"no committed daily totals under {out_path}")
+    schema = "issue_date date, invoices bigint, total decimal(28,2)"
+    return spark.read.schema(schema).parquet(f"{out_path.rstrip('/')}/{epochs[-1]}")
+
+
 def start_daily_totals(
     spark: SparkSession,
     headers_path: str,
@@ -105,7 +141,7 @@ def start_daily_totals(
     writer = (
         daily_totals(stream)
         .writeStream.outputMode("complete")
-        .foreachBatch(_overwrite(out_path))
+        .foreachBatch(_write_epoch(out_path))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

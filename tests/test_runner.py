@@ -33,10 +33,11 @@ def test_run_resume_and_rerun(spark, data_dir, workdir):
     expected = bag(job.report())
     assert bag(sinks.read_report_by_period(spark, report_root, REPORT_SCHEMA, ["05/2025"])) == expected
 
-    # a stop after the days stage: later stages are gone, earlier ones are reused
-    shutil.rmtree(os.path.join(out, "stages", "termination"))
-    shutil.rmtree(os.path.join(out, "stages", "pricing"))
-    second = run_monthly_benefit_job(spark, job.inputs, out, "05/2025", report_root=report_root)
+    # a stop after the days stage: later stages never committed, earlier ones are reused
+    stopped = os.path.join(workdir, "stopped")
+    for name in ("roster", "validated", "days"):
+        shutil.copytree(os.path.join(out, "stages", name), os.path.join(stopped, "stages", name))
+    second = run_monthly_benefit_job(spark, job.inputs, stopped, "05/2025", report_root=report_root)
     assert second.reused == ["roster", "validated", "days"]
     assert second.computed == ["termination", "pricing"]
     assert bag(sinks.read_report_by_period(spark, report_root, REPORT_SCHEMA, ["05/2025"])) == expected
@@ -47,10 +48,12 @@ def test_run_resume_and_rerun(spark, data_dir, workdir):
     everything = sinks.read_report_by_period(spark, report_root, REPORT_SCHEMA)
     assert everything.count() == 2 * sum(expected.values())
 
-    export = sinks.read_semicolon_export(spark, os.path.join(out, "exports", "report"), REPORT_SCHEMA, REPORT_COLUMNS)
+    export_dir = os.path.join(first.run_path, "exports", "report")
+    export = sinks.read_semicolon_export(spark, export_dir, REPORT_SCHEMA, REPORT_COLUMNS)
     assert bag(export) == expected
-    with open(next(p for p in (os.path.join(out, "exports", "report", f) for f in os.listdir(os.path.join(out, "exports", "report"))) if p.endswith(".csv")), encoding="utf-8") as fh:
+    csv_file = next(os.path.join(export_dir, f) for f in sorted(os.listdir(export_dir)) if f.endswith(".csv"))
+    with open(csv_file, encoding="utf-8") as fh:
         assert fh.readline().startswith("\ufeffMatricula;Admissão;Sindicato do Colaborador;Competência;Dias;")
-    logs = sinks.read_stage_logs(spark, os.path.join(out, "logs"))
+    logs = sinks.read_stage_logs(spark, os.path.join(first.run_path, "logs"))
     assert {r.stage for r in logs.select("stage").distinct().collect()} <= {"days", "termination", "pricing", "report"}
     assert logs.count() == job.audit().count()

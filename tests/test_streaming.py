@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from beneflux.operators.invoices import total_by_day
 from beneflux.sources.tables import schema_of
-from beneflux.streaming.invoices import start_daily_totals, start_header_ingest
+from beneflux.streaming.invoices import read_daily_totals, start_daily_totals, start_header_ingest
 
 
 def header(key, issued, received, total):
@@ -52,7 +52,7 @@ def test_ingest_dedups_across_batches_and_restarts(spark, workdir):
     q.awaitTermination()
     q = start_daily_totals(spark, out, totals_out, os.path.join(workdir, "totals-ckpt"))
     q.awaitTermination()
-    totals = sorted(tuple(r) for r in spark.read.parquet(totals_out).collect())
+    totals = sorted(tuple(r) for r in read_daily_totals(spark, totals_out).collect())
     assert totals == [(dt.date(2023, 12, 30), 1, Decimal("0.00")), (dt.date(2024, 1, 1), 2, Decimal("30.00"))]
 
 
