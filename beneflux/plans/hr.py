@@ -649,3 +649,139 @@ FROM (
 ) t(employee_id_raw, termination_date, termination_notice, src_file, src_row, employee_id, rn)
 WHERE rn = 1 AND employee_id IS NOT NULL
 """
+
+
+# -- the roster pipeline as DuckDB SQL ------------------------------------------------------
+
+def _sheet(table: str, cols: str) -> str:
+    return f"(SELECT {canon_id('employee_id')} AS id, {cols}, src_file, src_row FROM {table})"
+
+
+_MERGED = f"""
+    SELECT coalesce(a.id, v.id, t.id, h.id) AS employee_id,
+           a.src_file AS active_file, a.src_row AS active_row, v.src_file AS vacation_file, v.src_row AS vacation_row,
+           t.src_file AS termination_file, t.src_row AS termination_row, h.src_file AS hire_file, h.src_row AS hire_row,
+           a.job_title AS a_job_title, a.status AS a_status, a.union_name, a.uf, a.state, a.city,
+           v.status AS v_status, v.vacation_days, t.termination_date, t.termination_notice,
+           h.hire_date AS h_hire_date, h.job_title AS h_job_title
+    FROM {_sheet('staff_active', 'job_title, status, union_name, uf, state, city')} a
+    FULL JOIN {_sheet('staff_vacations', 'status, vacation_days')} v ON a.id = v.id
+    FULL JOIN {_sheet('staff_terminations', 'termination_date, termination_notice')} t ON coalesce(a.id, v.id) = t.id
+    FULL JOIN {_sheet('staff_hires', 'hire_date, job_title')} h ON coalesce(a.id, v.id, t.id) = h.id
+"""
+
+# The four extracts fully outer joined on canonical id, naming each side's source row.
+MERGE_EXTRACTS_SQL = f"""
+SELECT employee_id, active_file, active_row, vacation_file, vacation_row, termination_file, termination_row,
+       hire_file, hire_row
+FROM ({_MERGED})
+"""
+
+# Title and status after the merge, first non-null by sheet order, with the supplying sheet.
+COALESCE_BY_PRIORITY_SQL = f"""
+SELECT employee_id, active_row, vacation_row, termination_row, hire_row, active_file, vacation_file,
+       termination_file, hire_file,
+       coalesce(a_job_title, h_job_title) AS job_title,
+       CASE WHEN a_job_title IS NOT NULL THEN 'active' WHEN h_job_title IS NOT NULL THEN 'hires' END AS job_title_from,
+       coalesce(a_status, v_status) AS status,
+       CASE WHEN a_status IS NOT NULL THEN 'active' WHEN v_status IS NOT NULL THEN 'vacations' END AS status_from
+FROM ({_MERGED})
+"""
+
+_ROSTER = f"""
+    SELECT employee_id, {repair_date_sql(trim_ws('h_hire_date'))} AS hire_date,
+           coalesce(a_job_title, h_job_title) AS job_title, coalesce(a_status, v_status) AS status,
+           vacation_days, union_name, termination_date, termination_notice, uf, state, city
+    FROM ({_MERGED})
+"""
+
+# The unified roster.
+ROSTER_BUILD_SQL = f"SELECT * FROM ({_ROSTER})"
+
+# The unified roster's eight fixed columns.
+PROJECT_ROSTER_SQL = (
+    "SELECT employee_id, hire_date, job_title, status, vacation_days, union_name, termination_date, "
+    f"termination_notice FROM ({_ROSTER})"
+)
+
+_FLAGS = f"""
+    SELECT *, {_any_of(_TITLE, ("diretor", "estagiário", "estagiario", "aprendiz"))} AS excluded_role,
+           {_any_of("lower(status)", ("afast", "licen"))} AS on_leave_status,
+           {_any_of(_TITLE, ("exterior",))} AS abroad
+    FROM ({_ROSTER})
+"""
+
+# Roster rows with the three exclusion flags.
+FILTER_ELIGIBLE_SQL = f"""
+SELECT employee_id, job_title, status, excluded_role, on_leave_status, abroad,
+       NOT (excluded_role OR on_leave_status OR abroad) AS kept
+FROM ({_FLAGS})
+"""
+
+# Input rows, hits per rule, removed and kept rows.
+EXCLUSION_SUMMARY_SQL = f"""
+SELECT count(*) AS input_rows, count_if(excluded_role) AS by_role, count_if(on_leave_status) AS by_status,
+       count_if(abroad) AS by_abroad, count_if(excluded_role OR on_leave_status OR abroad) AS removed,
+       count_if(NOT (excluded_role OR on_leave_status OR abroad)) AS kept
+FROM ({_FLAGS})
+"""
+
+_NI = "'NÃO INFORMADO'"
+_VALIDATED = f"""
+    SELECT coalesce(employee_id, {_NI}) AS employee_id, hire_date, coalesce(job_title, {_NI}) AS job_title,
+           coalesce(status, {_NI}) AS status,
+           CASE WHEN coalesce(vacation_days, 0) BETWEEN 0 AND 60 THEN coalesce(vacation_days, 0) ELSE 0 END
+               AS vacation_days,
+           coalesce(union_name, {_NI}) AS union_name, {repair_date_sql(trim_ws('termination_date'))} AS termination_date,
+           coalesce(termination_notice, {_NI}) AS termination_notice, coalesce(uf, {_NI}) AS uf,
+           coalesce(state, {_NI}) AS state, coalesce(city, {_NI}) AS city, employee_id AS _id
+    FROM ({_FLAGS})
+    WHERE NOT (excluded_role OR on_leave_status OR abroad)
+"""
+
+_VALIDATED_COLUMNS = (
+    "employee_id, hire_date, job_title, status, vacation_days, union_name, termination_date, termination_notice, "
+    "uf, state, city"
+)
+
+# Eligible roster rows, dates repaired, missing values filled, vacations reset.
+ROSTER_VALIDATION_SQL = f"SELECT {_VALIDATED_COLUMNS} FROM ({_VALIDATED})"
+
+_DAYS = f"""
+    SELECT r.*, CAST(coalesce(d.base_days, 0) AS INTEGER) AS base,
+           coalesce(vs.vac, 0) AS vac, lv.id IS NOT NULL AS on_leave
+    FROM ({_VALIDATED}) r
+    LEFT JOIN ({KEEP_LAST_PER_KEY_SQL}) d ON upper({trim_ws('r.union_name')}) = d.union_key
+    LEFT JOIN (SELECT {canon_id('employee_id')} AS id, sum(vacation_days) AS vac FROM staff_vacations
+               WHERE {canon_id('employee_id')} IS NOT NULL GROUP BY 1) vs ON r._id = vs.id
+    LEFT JOIN (SELECT DISTINCT {canon_id('employee_id')} AS id FROM staff_leave) lv ON r._id = lv.id
+"""
+
+_WITH_DAYS = f"""
+    SELECT *, CAST(greatest((CASE WHEN termination_date IS NOT NULL THEN floor(base / 2) ELSE base END)
+                            - vac - (CASE WHEN on_leave THEN base ELSE 0 END), 0) AS INTEGER) AS days
+    FROM ({_DAYS})
+"""
+
+# Validated roster rows with their payable days.
+PAYABLE_DAYS_STAGE_SQL = f"SELECT {_VALIDATED_COLUMNS}, days FROM ({_WITH_DAYS})"
+
+# Payable days after the notified-termination cutoff rule.
+TERMINATION_RULE_STAGE_SQL = f"""
+WITH ft AS (
+    SELECT id, {repair_date_sql(trim_ws('termination_date'))} AS d,
+           coalesce(upper({trim_ws('termination_notice')}) = 'OK', false) AS ok
+    FROM (SELECT {canon_id('employee_id')} AS id, termination_date, termination_notice,
+                 row_number() OVER (PARTITION BY {canon_id('employee_id')} ORDER BY src_file, src_row) AS rn
+          FROM staff_terminations)
+    WHERE rn = 1 AND id IS NOT NULL
+), scope AS (SELECT DISTINCT {canon_id('employee_id')} AS id FROM rule_scope)
+SELECT {_VALIDATED_COLUMNS},
+       CAST(CASE WHEN in_scope AND ft.ok AND ft.d IS NOT NULL AND day(ft.d) <= 15 THEN 0
+                 WHEN in_scope AND ft.ok AND ft.d IS NOT NULL THEN floor(days / 2)
+                 ELSE days END AS INTEGER) AS days
+FROM (SELECT w.*, (w._id IN (SELECT id FROM scope WHERE id IS NOT NULL)) IS TRUE
+                  OR NOT EXISTS (SELECT 1 FROM rule_scope) AS in_scope
+      FROM ({_WITH_DAYS}) w) x
+LEFT JOIN ft ON x._id = ft.id
+"""

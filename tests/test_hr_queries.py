@@ -30,6 +30,15 @@ PAIRS = {
     "repair_dates": (Q.termination_dates, Q.REPAIR_DATES_SQL),
     "report_dates": (Q.hire_date_texts, Q.FORMAT_REPORT_DATES_SQL),
     "first_termination": (Q.first_termination, Q.LOOKUP_FIRST_TERMINATION_SQL),
+    "merge": (Q.merged_lineage, Q.MERGE_EXTRACTS_SQL),
+    "priority": (Q.priority_fields, Q.COALESCE_BY_PRIORITY_SQL),
+    "roster": (Q.roster, Q.ROSTER_BUILD_SQL),
+    "project_roster": (Q.roster_columns, Q.PROJECT_ROSTER_SQL),
+    "filter_eligible": (Q.eligibility_flags, Q.FILTER_ELIGIBLE_SQL),
+    "exclusion_summary": (Q.exclusion_counts, Q.EXCLUSION_SUMMARY_SQL),
+    "validated": (Q.validated_roster, Q.ROSTER_VALIDATION_SQL),
+    "payable_days": (Q.payable_days_stage, Q.PAYABLE_DAYS_STAGE_SQL),
+    "termination_rule": (Q.termination_rule_stage, Q.TERMINATION_RULE_STAGE_SQL),
 }
 
 
