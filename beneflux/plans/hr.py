@@ -785,3 +785,171 @@ FROM (SELECT w.*, (w._id IN (SELECT id FROM scope WHERE id IS NOT NULL)) IS TRUE
       FROM ({_WITH_DAYS}) w) x
 LEFT JOIN ft ON x._id = ft.id
 """
+
+
+# -- the rate dimension and cascades as DuckDB SQL ------------------------------------------
+
+_STATE_ROWS = ", ".join(
+    f"('{c}', '{n}')" for c, n in (
+        ("AC", "ACRE"), ("AL", "ALAGOAS"), ("AP", "AMAPA"), ("AM", "AMAZONAS"), ("BA", "BAHIA"), ("CE", "CEARA"),
+        ("DF", "DISTRITO FEDERAL"), ("ES", "ESPIRITO SANTO"), ("GO", "GOIAS"), ("MA", "MARANHAO"),
+        ("MT", "MATO GROSSO"), ("MS", "MATO GROSSO DO SUL"), ("MG", "MINAS GERAIS"), ("PA", "PARA"),
+        ("PB", "PARAIBA"), ("PR", "PARANA"), ("PE", "PERNAMBUCO"), ("PI", "PIAUI"), ("RJ", "RIO DE JANEIRO"),
+        ("RN", "RIO GRANDE DO NORTE"), ("RS", "RIO GRANDE DO SUL"), ("RO", "RONDONIA"), ("RR", "RORAIMA"),
+        ("SC", "SANTA CATARINA"), ("SP", "SAO PAULO"), ("SE", "SERGIPE"), ("TO", "TOCANTINS"),
+    )
+)
+
+_RATE = (
+    "CAST(CASE WHEN a > 0 AND a BETWEEN 10 AND 100 THEN a WHEN a > 0 AND a BETWEEN 100 AND 1000 THEN a / 10 "
+    "WHEN a > 0 AND a BETWEEN 1000 AND 10000 THEN a / 100 WHEN a > 0 AND a BETWEEN 10000 AND 100000 THEN a / 1000 "
+    "ELSE a END AS DECIMAL(18,6))"
+)
+
+_DIMENSION = f"""
+    states(code, name) AS (VALUES {_STATE_ROWS}),
+    vals AS (
+        SELECT upper({trim_ws('rate_key')}) AS raw_key, src_row, {_RATE} AS rate
+        FROM (SELECT rate_key, src_row, {_AMOUNT} AS a FROM union_rates)
+        WHERE nullif({trim_ws('rate_key')}, '') IS NOT NULL
+    ),
+    keyed AS (SELECT raw_key, {norm_key('raw_key')} AS norm_key, src_row, rate FROM vals),
+    rawk AS (SELECT raw_key AS k, arg_max(rate, src_row) AS rate, min(src_row) AS first_row FROM keyed GROUP BY 1),
+    normk AS (SELECT norm_key AS k, arg_max(rate, src_row) AS rate, min(src_row) AS first_row FROM keyed GROUP BY 1),
+    alias AS (SELECT s.code AS k, n.rate, n.first_row AS alias_order FROM normk n JOIN states s ON n.k = s.name),
+    dim0 AS (
+        SELECT 'raw' AS kind, coalesce(r.k, a.k) AS k, coalesce(a.rate, r.rate) AS rate,
+               CASE WHEN r.k IS NOT NULL THEN 0 ELSE 1 END AS g, coalesce(r.first_row, a.alias_order) AS o
+        FROM rawk r FULL JOIN alias a ON r.k = a.k
+        UNION ALL
+        SELECT 'norm', coalesce(n.k, a.k), coalesce(a.rate, n.rate),
+               CASE WHEN n.k IS NOT NULL THEN 0 ELSE 1 END, coalesce(n.first_row, a.alias_order)
+        FROM normk n FULL JOIN alias a ON n.k = a.k
+    ),
+    dim AS (
+        SELECT kind, k AS lookup_key, CAST(rate AS DECIMAL(18,6)) AS rate,
+               CAST(row_number() OVER (PARTITION BY kind ORDER BY g, o) AS INTEGER) AS position
+        FROM dim0
+    )
+"""
+
+# The daily-rate lookup under raw and normalized keys with state-code aliases.
+BUILD_RATE_DIMENSION_SQL = f"WITH {_DIMENSION} SELECT kind, lookup_key, rate, position FROM dim"
+
+_STAFF = f"""
+    staff AS (
+        SELECT src_file, src_row, union_name, state, uf,
+               nullif(upper({trim_ws('union_name')}), '') AS u, {norm_key('union_name')} AS n
+        FROM staff_active
+    ),
+    exact AS (
+        SELECT s.src_file, s.src_row, r.rate AS raw_rate, nr.rate AS norm_rate
+        FROM staff s
+        LEFT JOIN dim r ON r.kind = 'raw' AND r.lookup_key = s.u
+        LEFT JOIN dim nr ON nr.kind = 'norm' AND nr.lookup_key = s.n AND s.u IS NOT NULL
+    ),
+    place AS (
+        SELECT src_file, src_row, 0 AS ci, upper({trim_ws('state')}) AS r FROM staff WHERE state IS NOT NULL
+        UNION ALL
+        SELECT src_file, src_row, 1, upper({trim_ws('uf')}) FROM staff WHERE uf IS NOT NULL
+    ),
+    place_cands AS (
+        SELECT src_file, src_row, ci, 0 AS cj, r AS k FROM place
+        UNION ALL SELECT src_file, src_row, ci, 1, {norm_key('r')} FROM place
+        UNION ALL SELECT p.src_file, p.src_row, p.ci, 2, s.name FROM place p JOIN states s ON s.code = p.r
+    ),
+    by_state AS (
+        SELECT src_file, src_row,
+               arg_min(d.rate, [c.ci, c.cj, CASE WHEN d.kind = 'raw' THEN 0 ELSE 1 END]) AS rate,
+               arg_min('_estado_column' || CASE WHEN d.kind = 'raw' THEN '' ELSE '_norm' END || ':'
+                       || CASE WHEN c.ci = 0 THEN 'ESTADO' ELSE 'UF' END,
+                       [c.ci, c.cj, CASE WHEN d.kind = 'raw' THEN 0 ELSE 1 END]) AS reason
+        FROM place_cands c JOIN dim d ON d.lookup_key = c.k
+        GROUP BY src_file, src_row
+    ),
+    toks AS (
+        SELECT src_file, src_row, unnest(t) AS tok, generate_subscripts(t, 1) AS p FROM (
+            SELECT src_file, src_row,
+                   list_filter(regexp_split_to_array(upper({trim_ws('union_name')}), '[^\\p{{L}}\\p{{N}}_]+'),
+                               lambda w: length(w) = 2 AND list_contains({_CODE_LIST}, w)) AS t
+            FROM staff WHERE n <> '')
+    ),
+    tok_cands AS (
+        SELECT src_file, src_row, p, tok, 0 AS cj, tok AS k FROM toks
+        UNION ALL SELECT t.src_file, t.src_row, t.p, t.tok, 1, s.name FROM toks t JOIN states s ON s.code = t.tok
+    ),
+    by_token AS (
+        SELECT src_file, src_row,
+               arg_min(c.tok, [c.p, c.cj, CASE WHEN d.kind = 'raw' THEN 0 ELSE 1 END]) AS token,
+               arg_min(d.rate, [c.p, c.cj, CASE WHEN d.kind = 'raw' THEN 0 ELSE 1 END]) AS rate,
+               arg_min('_uf_in_sindicato' || CASE WHEN d.kind = 'raw' THEN '' ELSE '_norm' END || ':' || c.tok,
+                       [c.p, c.cj, CASE WHEN d.kind = 'raw' THEN 0 ELSE 1 END]) AS reason
+        FROM tok_cands c JOIN dim d ON d.lookup_key = c.k
+        GROUP BY src_file, src_row
+    ),
+    by_sub AS (
+        SELECT s.src_file, s.src_row, arg_min(d.lookup_key, d.position) AS matched_key,
+               arg_min(d.rate, d.position) AS rate
+        FROM staff s JOIN dim d ON d.kind = 'norm' AND d.lookup_key <> '' AND s.n <> '' AND contains(s.n, d.lookup_key)
+        GROUP BY s.src_file, s.src_row
+    )
+"""
+
+# Rate of each staff row by exact union name, raw and normalized.
+MATCH_RATE_EXACT_SQL = f"""
+WITH {_DIMENSION}, {_STAFF}
+SELECT s.src_file, s.src_row, s.union_name, e.raw_rate, e.norm_rate
+FROM staff s JOIN exact e USING (src_file, src_row)
+"""
+
+# Rate of each staff row from its state name or code columns.
+MATCH_RATE_BY_STATE_SQL = f"""
+WITH {_DIMENSION}, {_STAFF}
+SELECT s.src_file, s.src_row, s.state, s.uf, b.rate, 'match' || b.reason AS reason
+FROM staff s LEFT JOIN by_state b USING (src_file, src_row)
+"""
+
+# Rate from the leftmost state code in the union name that has a rate.
+MATCH_RATE_BY_TOKEN_SQL = f"""
+WITH {_DIMENSION}, {_STAFF}
+SELECT s.src_file, s.src_row, s.union_name, b.token, b.rate, 'match' || b.reason AS reason
+FROM staff s LEFT JOIN by_token b USING (src_file, src_row)
+"""
+
+# Rate from the first normalized rate key contained in the normalized union name.
+MATCH_RATE_BY_SUBSTRING_SQL = f"""
+WITH {_DIMENSION}, {_STAFF}
+SELECT s.src_file, s.src_row, s.union_name, b.matched_key, b.rate, 'match_substring_norm:' || b.matched_key AS reason
+FROM staff s LEFT JOIN by_sub b USING (src_file, src_row)
+"""
+
+# The pricing cascade over staff rows.
+RESOLVE_RATE_SQL = f"""
+WITH {_DIMENSION}, {_STAFF}
+SELECT s.src_file, s.src_row, s.union_name,
+       CAST(CASE WHEN e.raw_rate IS NOT NULL THEN e.raw_rate WHEN bs.rate IS NOT NULL THEN bs.rate
+                 WHEN bt.rate IS NOT NULL THEN bt.rate WHEN sb.rate IS NOT NULL THEN sb.rate ELSE 0 END
+            AS DECIMAL(18,6)) AS rate,
+       CASE WHEN e.raw_rate IS NOT NULL THEN 'match_exact_sindicato' WHEN bs.rate IS NOT NULL THEN 'match' || bs.reason
+            WHEN bt.rate IS NOT NULL THEN 'match' || bt.reason
+            WHEN sb.rate IS NOT NULL THEN 'match_substring_norm:' || sb.matched_key ELSE 'no_match' END AS reason
+FROM staff s JOIN exact e USING (src_file, src_row)
+LEFT JOIN by_state bs USING (src_file, src_row) LEFT JOIN by_token bt USING (src_file, src_row)
+LEFT JOIN by_sub sb USING (src_file, src_row)
+"""
+
+# The report-stage cascade over staff rows.
+RESOLVE_DISPLAY_RATE_SQL = f"""
+WITH {_DIMENSION}, {_STAFF}
+SELECT s.src_file, s.src_row, {trim_ws('s.union_name')} AS union_name,
+       CAST(CASE WHEN e.raw_rate IS NOT NULL THEN e.raw_rate WHEN e.norm_rate IS NOT NULL THEN e.norm_rate
+                 WHEN bs.rate IS NOT NULL THEN bs.rate WHEN bt.rate IS NOT NULL THEN bt.rate
+                 WHEN sb.rate IS NOT NULL THEN sb.rate ELSE 0 END AS DECIMAL(18,6)) AS rate,
+       CASE WHEN e.raw_rate IS NOT NULL THEN 'fallback_by_sindicato_raw'
+            WHEN e.norm_rate IS NOT NULL THEN 'fallback_by_sindicato_norm'
+            WHEN bs.rate IS NOT NULL THEN 'fallback' || bs.reason WHEN bt.rate IS NOT NULL THEN 'fallback' || bt.reason
+            WHEN sb.rate IS NOT NULL THEN 'fallback_substring_norm:' || sb.matched_key ELSE 'no_valor_found' END AS reason
+FROM staff s JOIN exact e USING (src_file, src_row)
+LEFT JOIN by_state bs USING (src_file, src_row) LEFT JOIN by_token bt USING (src_file, src_row)
+LEFT JOIN by_sub sb USING (src_file, src_row)
+"""

@@ -39,6 +39,13 @@ PAIRS = {
     "validated": (Q.validated_roster, Q.ROSTER_VALIDATION_SQL),
     "payable_days": (Q.payable_days_stage, Q.PAYABLE_DAYS_STAGE_SQL),
     "termination_rule": (Q.termination_rule_stage, Q.TERMINATION_RULE_STAGE_SQL),
+    "rate_dimension": (Q.rate_dimension, Q.BUILD_RATE_DIMENSION_SQL),
+    "match_exact": (Q.exact_union_rates, Q.MATCH_RATE_EXACT_SQL),
+    "match_state": (Q.state_column_rates, Q.MATCH_RATE_BY_STATE_SQL),
+    "match_token": (Q.token_rates, Q.MATCH_RATE_BY_TOKEN_SQL),
+    "match_substring": (Q.substring_rates, Q.MATCH_RATE_BY_SUBSTRING_SQL),
+    "resolve_rate": (Q.resolved_rates, Q.RESOLVE_RATE_SQL),
+    "resolve_display": (Q.display_rates, Q.RESOLVE_DISPLAY_RATE_SQL),
 }
 
 
