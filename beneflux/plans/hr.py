@@ -766,26 +766,30 @@ _WITH_DAYS = f"""
 # Validated roster rows with their payable days.
 PAYABLE_DAYS_STAGE_SQL = f"SELECT {_VALIDATED_COLUMNS}, days FROM ({_WITH_DAYS})"
 
-# Payable days after the notified-termination cutoff rule.
-TERMINATION_RULE_STAGE_SQL = f"""
-WITH ft AS (
+_FIRST_TERMINATION = f"""
     SELECT id, {repair_date_sql(trim_ws('termination_date'))} AS d,
            coalesce(upper({trim_ws('termination_notice')}) = 'OK', false) AS ok
     FROM (SELECT {canon_id('employee_id')} AS id, termination_date, termination_notice,
                  row_number() OVER (PARTITION BY {canon_id('employee_id')} ORDER BY src_file, src_row) AS rn
           FROM staff_terminations)
     WHERE rn = 1 AND id IS NOT NULL
-), scope AS (SELECT DISTINCT {canon_id('employee_id')} AS id FROM rule_scope)
-SELECT {_VALIDATED_COLUMNS},
-       CAST(CASE WHEN in_scope AND ft.ok AND ft.d IS NOT NULL AND day(ft.d) <= 15 THEN 0
-                 WHEN in_scope AND ft.ok AND ft.d IS NOT NULL THEN floor(days / 2)
-                 ELSE days END AS INTEGER) AS days
-FROM (SELECT w.*, (w._id IN (SELECT id FROM scope WHERE id IS NOT NULL)) IS TRUE
-                  OR NOT EXISTS (SELECT 1 FROM rule_scope) AS in_scope
-      FROM ({_WITH_DAYS}) w) x
-LEFT JOIN ft ON x._id = ft.id
 """
 
+_SCOPE_IDS = f"SELECT DISTINCT {canon_id('employee_id')} AS id FROM rule_scope WHERE {canon_id('employee_id')} IS NOT NULL"
+
+_AFTER_RULE = f"""
+    SELECT {_VALIDATED_COLUMNS},
+           CAST(CASE WHEN in_scope AND ft.ok AND ft.d IS NOT NULL AND day(ft.d) <= 15 THEN 0
+                     WHEN in_scope AND ft.ok AND ft.d IS NOT NULL THEN floor(days / 2)
+                     ELSE days END AS INTEGER) AS days
+    FROM (SELECT w.*, (w._id IN ({_SCOPE_IDS})) IS TRUE OR NOT EXISTS (SELECT 1 FROM rule_scope) AS in_scope
+          FROM ({_WITH_DAYS}) w) x
+    LEFT JOIN ({_FIRST_TERMINATION}) ft ON x._id = ft.id
+"""
+
+# Payable days after the notified-termination cutoff rule.
+TERMINATION_RULE_STAGE_SQL = f"SELECT * FROM ({_AFTER_RULE})"
+
 
 # -- the rate dimension and cascades as DuckDB SQL ------------------------------------------
 
@@ -836,6 +840,11 @@ _DIMENSION = f"""
 # The daily-rate lookup under raw and normalized keys with state-code aliases.
 BUILD_RATE_DIMENSION_SQL = f"WITH {_DIMENSION} SELECT kind, lookup_key, rate, position FROM dim"
 
+def _cascade_ctes(source: str) -> str:
+    """CTEs matching each row of ``source`` (src_file, src_row, union_name, state, uf) against ``dim``."""
+    return _STAFF.replace("FROM staff_active\n", f"FROM {source}\n")
+
+
 _STAFF = f"""
     staff AS (
         SELECT src_file, src_row, union_name, state, uf,
@@ -953,3 +962,114 @@ FROM staff s JOIN exact e USING (src_file, src_row)
 LEFT JOIN by_state bs USING (src_file, src_row) LEFT JOIN by_token bt USING (src_file, src_row)
 LEFT JOIN by_sub sb USING (src_file, src_row)
 """
+
+
+# -- the benefit stages after pricing as DuckDB SQL -------------------------------------------
+
+_PRICED = f"""
+WITH {_DIMENSION},
+    stage AS MATERIALIZED (SELECT *, 'row' AS src_file, row_number() OVER () AS src_row FROM ({_AFTER_RULE})),
+    {_cascade_ctes("stage")},
+    priced AS (
+        SELECT st.*,
+               CAST(CASE WHEN e.raw_rate IS NOT NULL THEN e.raw_rate WHEN bs.rate IS NOT NULL THEN bs.rate
+                         WHEN bt.rate IS NOT NULL THEN bt.rate WHEN sb.rate IS NOT NULL THEN sb.rate ELSE 0 END
+                    AS DECIMAL(18,6)) AS rate,
+               CASE WHEN e.raw_rate IS NOT NULL THEN 'match_exact_sindicato'
+                    WHEN bs.rate IS NOT NULL THEN 'match' || bs.reason WHEN bt.rate IS NOT NULL THEN 'match' || bt.reason
+                    WHEN sb.rate IS NOT NULL THEN 'match_substring_norm:' || sb.matched_key ELSE 'no_match' END AS reason,
+               CAST(CASE WHEN e.raw_rate IS NOT NULL THEN e.raw_rate WHEN e.norm_rate IS NOT NULL THEN e.norm_rate
+                         WHEN bs.rate IS NOT NULL THEN bs.rate WHEN bt.rate IS NOT NULL THEN bt.rate
+                         WHEN sb.rate IS NOT NULL THEN sb.rate ELSE 0 END AS DECIMAL(18,6)) AS display_rate,
+               CASE WHEN e.raw_rate IS NOT NULL THEN 'fallback_by_sindicato_raw'
+                    WHEN e.norm_rate IS NOT NULL THEN 'fallback_by_sindicato_norm'
+                    WHEN bs.rate IS NOT NULL THEN 'fallback' || bs.reason WHEN bt.rate IS NOT NULL THEN 'fallback' || bt.reason
+                    WHEN sb.rate IS NOT NULL THEN 'fallback_substring_norm:' || sb.matched_key
+                    ELSE 'no_valor_found' END AS display_reason
+        FROM stage st JOIN exact e USING (src_file, src_row)
+        LEFT JOIN by_state bs USING (src_file, src_row) LEFT JOIN by_token bt USING (src_file, src_row)
+        LEFT JOIN by_sub sb USING (src_file, src_row)
+    ),
+    rated AS (
+        SELECT *, CAST(rate * days AS DECIMAL(18,6)) AS total,
+               CASE WHEN days > 0 THEN rate ELSE display_rate END AS daily_rate,
+               CASE WHEN days > 0 THEN 'calc_from_total' ELSE display_reason END AS method,
+               CAST(CASE WHEN days > 0 THEN rate * days ELSE display_rate * days END AS DECIMAL(18,6)) AS day_total
+        FROM priced
+    ),
+    noted AS (
+        SELECT *, concat_ws(' | ',
+            CASE WHEN {trim_ws('union_name')} = '' OR lower({trim_ws('union_name')}) = 'nan'
+                 THEN 'Sindicato não informado' END,
+            CASE WHEN days = 0 THEN 'Sem dias úteis no período' END,
+            CASE WHEN method = 'no_valor_found' THEN 'Valor unitário do sindicato/estado não encontrado' END,
+            CASE WHEN starts_with(method, 'fallback_') AND (contains(method, 'estado_column')
+                                                             OR contains(method, 'uf_in_sindicato'))
+                      THEN 'Valor diário obtido por fallback (UF/Estado)'
+                 WHEN starts_with(method, 'fallback_') AND contains(method, 'substring')
+                      THEN 'Valor diário obtido por fallback (substring)'
+                 WHEN starts_with(method, 'fallback_') THEN 'Valor diário obtido por fallback' END,
+            CASE WHEN upper({trim_ws('termination_notice')}) = 'OK' AND termination_date IS NOT NULL
+                      AND day(termination_date) <= 15 THEN 'Desligamento comunicado até dia 15'
+                 WHEN upper({trim_ws('termination_notice')}) = 'OK' AND termination_date IS NOT NULL
+                      THEN 'Desligamento após dia 15 (proporcional)' END) AS notes,
+               CAST(round(daily_rate, 2) AS DECIMAL(18,2)) AS rate_cents,
+               CAST(round(day_total, 2) AS DECIMAL(18,2)) AS total_cents
+        FROM rated
+    ),
+    split AS (
+        SELECT *, CAST(round(total_cents * 0.8, 2) AS DECIMAL(18,2)) AS employer_cost,
+               CAST(round(total_cents * 0.2, 2) AS DECIMAL(18,2)) AS employee_deduction
+        FROM noted
+    )
+"""
+
+# Pricing stage: stage rows with the cascade's rate, the exact total and the reason.
+BENEFIT_PRICING_STAGE_SQL = _PRICED + f"SELECT {_VALIDATED_COLUMNS}, days, rate, total, reason FROM rated"
+
+# Report-stage daily rate and method.
+DAILY_RATE_SQL = _PRICED + (
+    "SELECT employee_id, union_name, days, CAST(daily_rate AS DECIMAL(18,6)) AS daily_rate, "
+    "day_total AS total, method FROM rated"
+)
+
+# Cents rounding and the 80/20 split.
+SPLIT_COST_SQL = _PRICED + (
+    "SELECT employee_id, rate_cents AS daily_rate, total_cents AS total, employer_cost, employee_deduction FROM split"
+)
+
+# Remarks of each report row.
+ANNOTATE_NOTES_SQL = _PRICED + "SELECT employee_id, days, method, notes FROM noted"
+
+# The monthly report for 05/2025.
+MONTHLY_BENEFIT_REPORT_SQL = _PRICED + f"""
+SELECT employee_id, coalesce(strftime(hire_date, '%d/%m/%Y'), '') AS hire_date, {trim_ws('union_name')} AS union_name,
+       '05/2025' AS period, days, rate_cents AS daily_rate, total_cents AS total, employer_cost, employee_deduction,
+       notes
+FROM split
+"""
+
+# Report totals per period and union.
+BENEFIT_COST_SUMMARY_SQL = f"""
+SELECT period, union_name, count(*) AS row_count, count(DISTINCT employee_id) AS employees,
+       CAST(sum(days) AS BIGINT) AS days, CAST(sum(total) AS DECIMAL(28,2)) AS total,
+       CAST(sum(employer_cost) AS DECIMAL(28,2)) AS employer_cost,
+       CAST(sum(employee_deduction) AS DECIMAL(28,2)) AS employee_deduction
+FROM ({MONTHLY_BENEFIT_REPORT_SQL}) GROUP BY period, union_name
+"""
+
+# Priced rows per cascade reason.
+RATE_RESOLUTION_AUDIT_SQL = f"""
+SELECT reason, split_part(reason, ':', 1) AS tier, count(*) AS row_count, count(DISTINCT union_name) AS unions,
+       CAST(sum(days) AS BIGINT) AS days, CAST(sum(total) AS DECIMAL(28,6)) AS total
+FROM ({BENEFIT_PRICING_STAGE_SQL}) GROUP BY reason
+"""
+
+# Unions priced by substring or not at all.
+RATE_SHEET_GAPS_SQL = f"""
+SELECT union_name, reason, count(*) AS row_count, count(DISTINCT employee_id) AS employees,
+       CAST(sum(days) AS BIGINT) AS days, CAST(sum(total) AS DECIMAL(28,6)) AS total
+FROM ({BENEFIT_PRICING_STAGE_SQL})
+WHERE split_part(reason, ':', 1) IN ('match_substring_norm', 'no_match')
+GROUP BY union_name, reason
+"""

@@ -46,6 +46,14 @@ PAIRS = {
     "match_substring": (Q.substring_rates, Q.MATCH_RATE_BY_SUBSTRING_SQL),
     "resolve_rate": (Q.resolved_rates, Q.RESOLVE_RATE_SQL),
     "resolve_display": (Q.display_rates, Q.RESOLVE_DISPLAY_RATE_SQL),
+    "pricing_stage": (Q.benefit_pricing_stage, Q.BENEFIT_PRICING_STAGE_SQL),
+    "daily_rate": (Q.report_daily_rates, Q.DAILY_RATE_SQL),
+    "split_cost": (Q.cost_split, Q.SPLIT_COST_SQL),
+    "notes": (Q.report_notes, Q.ANNOTATE_NOTES_SQL),
+    "report": (Q.monthly_report, Q.MONTHLY_BENEFIT_REPORT_SQL),
+    "cost_summary": (Q.cost_summary, Q.BENEFIT_COST_SUMMARY_SQL),
+    "rate_audit": (Q.rate_audit, Q.RATE_RESOLUTION_AUDIT_SQL),
+    "rate_gaps": (Q.rate_gaps, Q.RATE_SHEET_GAPS_SQL),
 }
 
 
