@@ -23,6 +23,10 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # The benefit stages spend CPU per row (two rate cascades, remarks), so
+    # small shuffles are not coalesced below 64 KB per partition and keep
+    # several tasks busy; large shuffles are unaffected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
