@@ -8,6 +8,7 @@ when it is missing (local runs and tests).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -64,6 +65,21 @@ def _local_path(uri: str) -> str:
     return uri
 
 
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """URI of a new folder under the session's checkpoint folder, which executors and driver share.
+
+    Only a local session may lack ``spark.checkpoint.dir``; on a cluster a
+    machine's own temp folder would not be seen by the others.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if configured is None and not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="beneflux-ckpt-"))
+    return f"{sc.getCheckpointDir()}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint root for one run's files."""
     root = checkpoint_root(spark)
