@@ -49,7 +49,7 @@ LAYOUTS = (
     Layout("prompted messages", (("=system", "system"), ("=user", "prompt"), ("=assistant", "response"))),
 )
 
-# Other names that data sets use for the same roles.
+# Names that records of who a message is from use for the same roles.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 # Strings that steer a model when they stand in a prompt: an opening, a word and its closing.
@@ -81,6 +81,8 @@ def _turns(layout: Layout, record: str = "") -> Column:
 
     def turn(get, position: Column, pair: tuple[str, str]) -> Column:
         role = F.lit(pair[0][1:]) if pair[0][0] == "=" else get(pair[0]).cast("string")
+        if pair[0] == "from":
+            role = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for names in ROLE_NAMES.items() for x in names]), role), role)
         return F.struct(position.cast("long").alias("position"), role.alias("role"), get(pair[1]).cast("string").alias("text"))
 
     if layout.each:
@@ -135,11 +137,7 @@ def canonical_json_turns(chats: DataFrame, key: str, record: str) -> DataFrame:
 
 
 def _exploded(chats: DataFrame, key: Column, name: str, turns: Column) -> DataFrame:
-    role = F.col("t.role")
-    for other, usual in ROLE_NAMES.items():
-        role = F.when(F.col("t.role") == other, usual).otherwise(role)
-    rows = chats.select(key.alias(name), F.explode_outer(turns).alias("t"))
-    return rows.select(name, F.col("t.position").alias("position"), role.alias("role"), F.col("t.text").alias("text"))
+    return chats.select(key.alias(name), F.explode_outer(turns).alias("t")).select(name, "t.position", "t.role", "t.text")
 
 
 def escaped(text: Column) -> Column:
