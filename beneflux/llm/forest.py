@@ -137,27 +137,29 @@ def neighbours(nodes: DataFrame, least: float) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "a long, b long").distinct()
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets have at least this Jaccard similarity.
-
-    ``texts`` has node and text; a text that doesn't belong to its node, as
-    with repeated document ids, is passed over.
-    """
-
-    def sets(nodes: np.ndarray, column: pa.Array) -> dict[int, np.ndarray]:
-        distinct, first = np.unique(nodes, return_index=True)
-        out: dict[int, np.ndarray] = {}
-        for chunk in chunks(column.take(pa.array(first))):
+def shingle_sets(nodes: np.ndarray, texts: pa.Array, words: int) -> dict[int, np.ndarray]:
+    """The shingle set of each node; a text that doesn't belong to its node, as with repeated document ids, is passed over."""
+    out: dict[int, np.ndarray] = {}
+    left = np.arange(len(nodes))
+    while len(left):  # once, but for nodes with several texts
+        distinct, first = np.unique(nodes[left], return_index=True)
+        for chunk in chunks(texts.take(pa.array(left[first]))):
             hashes, starts = shingles(split(chunk), words)
             own = fingerprints(hashes, starts) == distinct[chunk.first : chunk.first + chunk.rows]
             for row in np.flatnonzero(own).tolist():
                 out[int(distinct[chunk.first + row])] = hashes[starts[row] : starts[row + 1]]
-        return out
+        left = np.delete(left, first)
+        left = left[~np.isin(nodes[left], np.fromiter(out, np.int64, len(out)))]
+    return out
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets have at least this Jaccard similarity; ``texts`` has node and text."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = np.asarray(batch.column(0)), np.asarray(batch.column(1))
-            one, other = sets(a, batch.column(2)), sets(b, batch.column(3))
+            one, other = shingle_sets(a, batch.column(2), words), shingle_sets(b, batch.column(3), words)
             alike = np.zeros(len(a), bool)
             for row, (i, j) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
                 x, y = one.get(i), other.get(j)
@@ -173,12 +175,14 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return joined.mapInArrow(confirm, "a long, b long")
 
 
-def still_apart(nodes: DataFrame, regions: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) within a region but in different classes that agree well enough.
+def links_across(texts: DataFrame, regions: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between nodes of a region that are in different classes so far.
 
-    ``regions`` and ``classes`` have (node, root).  The largest class of each
-    region is compared with the others, and these with each other, in blocks
-    of bounded size whatever the size of the region.
+    ``regions`` and ``classes`` have (node, root), ``texts`` node and text.
+    Outside the largest class of a region, every node is compared on full
+    sets with all nodes of its region, in blocks of bounded size whatever the
+    size of the region.  Only links leave a comparison, one for each node and
+    class that it reaches.
     """
     members = (
         regions.select("node", F.col("root").alias("region"))
@@ -186,7 +190,7 @@ def still_apart(nodes: DataFrame, regions: DataFrame, classes: DataFrame, least:
         .select("node", "region", F.coalesce("class", "node").alias("class"))
     )
     sizes = members.groupBy("region", "class").agg(F.count("*").alias("n"))
-    regions = (
+    apart = (
         sizes.groupBy("region").agg(F.sum("n").alias("size"), F.count("*").alias("classes"), F.max(F.struct("n", "class")).alias("main"))
         .where("classes > 1 and size > 2")
         .select(
@@ -195,24 +199,32 @@ def still_apart(nodes: DataFrame, regions: DataFrame, classes: DataFrame, least:
             F.ceil((F.col("size") - F.col("main.n")) / WINDOW).cast("int").alias("stray_blocks"),
         )
     )
-    open_ = saved(members.join(regions, F.col("region") == F.col("of")).join(nodes.select("node", "signature"), "node"), "apart")
+    open_ = saved(members.join(apart, F.col("region") == F.col("of")).join(texts, "node"), "apart")
     block = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    stray = open_.where(F.col("class") != F.col("main")).select("region", "class", "node", "signature", block("stray_blocks").alias("i"), every("blocks").alias("j"))
-    other = open_.select("region", "class", "node", "signature", every("stray_blocks").alias("i"), block("blocks").alias("j"))
+    stray = open_.where(F.col("class") != F.col("main")).select("region", "class", "node", "text", block("stray_blocks").alias("i"), every("blocks").alias("j"))
+    other = open_.select("region", "class", "node", "text", every("stray_blocks").alias("i"), block("blocks").alias("j"))
 
     def compare(strays: pa.Table, others: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        a, b = [], []
         if len(strays) and len(others):
-            columns = [[t[c].combine_chunks() for c in ("class", "node", "signature")] for t in (strays, others)]
-            (c, a, s), (d, b, t) = [(np.asarray(x), np.asarray(y), _matrix(z, SIGNATURE)) for x, y, z in columns]
-            i, j = np.nonzero((agreement(s, t) >= least) & (c[:, None] != d))
-            found.append((np.minimum(a[i], b[j]), np.maximum(a[i], b[j])))
-        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-        return pa.table({"a": a, "b": b})
+            one, many = (shingle_sets(np.asarray(t["node"]), t["text"].combine_chunks(), words) for t in (strays, others))
+            class_of = dict(zip(strays["node"].to_pylist() + others["node"].to_pylist(), strays["class"].to_pylist() + others["class"].to_pylist(), strict=True))
+            names = np.array(list(many))
+            if len(names):
+                sizes, owners = np.array([len(x) for x in many.values()]), np.array([class_of[n] for n in many])
+                everything, starts = np.concatenate(list(many.values())), np.cumsum(sizes) - sizes
+                for node, own in one.items():
+                    at = np.minimum(np.searchsorted(own, everything), len(own) - 1)
+                    shared = np.add.reduceat((own[at] == everything).astype(np.int64), starts)
+                    linked = (100 * shared >= percent * (len(own) + sizes - shared)) & (owners != class_of[node])
+                    reached = np.unique(owners[linked], return_index=True)[1]
+                    a += [node] * len(reached)
+                    b += names[linked][reached].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     keys = ("region", "i", "j")
-    return stray.groupBy(*keys).cogroup(other.groupBy(*keys)).applyInArrow(compare, "a long, b long").distinct()
+    return stray.groupBy(*keys).cogroup(other.groupBy(*keys)).applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -232,8 +244,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     wanted = regions.select("node").join(nodes.select("node", "key"), "node")
     texts = saved(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).join(wanted, "key").select("node", "text"), "texts")
     links = saved(confirmed(pairs, texts, words, percent), "links")
-    more = still_apart(nodes, regions, components(links), least).join(pairs, ["a", "b"], "left_anti")
-    classes = components(links.unionByName(confirmed(more, texts, words, percent)))
+    classes = components(links.unionByName(links_across(texts, regions, components(links), words, percent)))
     named = nodes.select("node", "key").join(classes, "node", "left").select("node", "key", F.coalesce("root", "node").alias("root"))
     smallest = named.groupBy("root").agg(F.min("key").alias("component_id"))
     named = named.join(smallest, "root").select("node", "component_id")

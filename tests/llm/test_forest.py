@@ -66,6 +66,13 @@ def test_one_of_each_group_stays(spark):
     assert without_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_ids_keep_their_own_texts(spark):
+    one, other = " ".join("abcdefghijklmnopqrst"), " ".join("0123456789abcdef")
+    rows = [(7, one), (7, other), (8, one + " u"), (9, other + " g")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(7, 7), (7, 7), (8, 7), (9, 7)]
+
+
 def test_components_of_chains_and_stars(spark):
     rnd = random.Random(4)
     nodes = [rnd.getrandbits(62) for _ in range(300)]
