@@ -205,6 +205,7 @@ def pack(pieces: DataFrame, length: str, order: list[str], size: int = SEQUENCE_
 
 @lru_cache(maxsize=1)
 def _words(tokenizer_json: str) -> WordIds:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and each thread takes memory
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)

@@ -15,7 +15,8 @@ import pandas as pd
 
 from beneflux.llm.words import Chunk, WHITE_SPACE, span_hashes
 
-REMEMBERED_WORDS = 1_500_000  # bounds the memory of a worker; the memory is emptied beyond it
+REMEMBERED_WORDS = 400_000  # bounds the memory of a worker; the words are forgotten beyond it
+ENCODED_WORDS = 5_000  # words given to the tokenizer at a time
 
 
 class WordIds:
@@ -33,7 +34,7 @@ class WordIds:
         self.used = 0
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        ids = self.encode(words)
+        ids = [x for i in range(0, len(words), ENCODED_WORDS) for x in self.encode(words[i : i + ENCODED_WORDS])]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter((i for word in ids for i in word), np.uint32, int(lengths.sum()))
         if self.used + len(flat) > len(self.pool):

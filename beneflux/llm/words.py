@@ -3,7 +3,7 @@
 Texts are cut at ASCII white space (space and the control characters tab to
 carriage return).  Every word gets a 64-bit hash of its bytes with A-Z folded
 to a-z, so that equal words can be found without making Python strings.  The
-work is done a few megabytes at a time, which bounds the memory of a task
+work is done half a megabyte at a time, which bounds the memory of a task
 whatever the size of an Arrow batch; one text is never split.
 """
 
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES, CHUNK_ROWS = 1 << 19, 1_000
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -31,7 +31,7 @@ _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint6
 _FOLDED_VALUES = _BYTE_VALUES[FOLD]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base, np.uint64)
     steps[0] = 1
@@ -73,16 +73,15 @@ class Words:
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """Cut a string column into runs of whole texts of about ``limit`` bytes; null counts as empty."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if not len(texts):
-        return
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    first = 0
-    while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
-        yield Chunk(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
-        first = last
+    for begin in range(0, len(texts), CHUNK_ROWS):
+        part = pc.fill_null(texts.slice(begin, CHUNK_ROWS).cast(pa.large_string()), "")
+        offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
+        data = np.frombuffer(part.buffers()[2] or b"", np.uint8)
+        first = 0
+        while first < len(part):
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+            yield Chunk(begin + first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+            first = last
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = False) -> np.ndarray:
