@@ -15,6 +15,7 @@ Hand-typed spreadsheet text needs three kinds of cleaning:
 from __future__ import annotations
 
 import functools
+import json
 import sys
 import unicodedata
 
@@ -66,8 +67,7 @@ def fold_table() -> tuple[str, str]:
     character ('Á' -> 'A', 'º' -> 'o', full-width 'Ａ' -> 'A').  Every code
     point with a non-zero canonical combining class comes last with no
     replacement, which ``translate`` treats as a deletion.  Code points that
-    expand to several characters (ligatures, fractions, Hangul syllables)
-    are left unchanged.  A single ``translate`` is a hash lookup per
+    expand to several characters are those of ``expansions``.  A single ``translate`` is a hash lookup per
     character, far cheaper than matching a large regex class.
     """
     src: list[str] = []
@@ -87,6 +87,20 @@ def fold_table() -> tuple[str, str]:
     return "".join(src) + "".join(marks), "".join(dst)
 
 
+@functools.lru_cache(maxsize=None)
+def expansions() -> str:
+    """Latin letters, signs and numbers that NFKD writes as several ('ﬁ', '½', 'Ⅳ', '…'), as a JSON object.
+
+    Characters of other scripts stay whole.
+    """
+    found = {}
+    for cp in (*range(0x80, 0x250), *range(0x2000, 0x2190), *range(0xFB00, 0xFB07)):
+        folded = "".join(c for c in unicodedata.normalize("NFKD", chr(cp)) if not unicodedata.combining(c))
+        if len(folded) > 1:
+            found[chr(cp)] = folded
+    return json.dumps(found, ensure_ascii=False)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -116,20 +130,25 @@ def strip_upper(c: Column | str) -> Column:
 
 
 def fold_accents(c: Column | str) -> Column:
-    """NFKD-fold characters and drop combining marks."""
-    src, dst = fold_table()
-    return F.translate(_col(c), src, dst)
+    """NFKD-fold characters and drop combining marks.
+
+    Most text is ASCII after the one-to-one folding; only where it isn't are
+    characters looked up that become several.
+    """
+    folded = F.translate(_col(c), *fold_table())
+    several = F.from_json(F.lit(expansions()), "map<string,string>")
+    whole = F.array_join(F.transform(F.split(folded, ""), lambda x: F.coalesce(F.try_element_at(several, x), x)), "")
+    return F.when(F.octet_length(folded) == F.length(folded), folded).otherwise(whole)
 
 
 def normalize_key(c: Column | str) -> Column:
     """Accent-, case- and spacing-insensitive key; null becomes ''.
 
-    strip -> upper -> NFKD fold -> drop combining marks -> upper again ->
-    collapse white space runs to one space.  Punctuation is kept.  The
-    second upper-casing keeps the key idempotent: a few compatibility
-    characters fold to lower-case letters ('º' -> 'o').
+    strip -> upper -> NFKD fold -> drop combining marks -> collapse white
+    space runs to one space.  Punctuation is kept.  Upper-casing comes before
+    folding, so 'nº' gives 'No'.
     """
-    return F.coalesce(collapse_spaces(F.upper(fold_accents(strip_upper(c)))), F.lit(""))
+    return F.coalesce(collapse_spaces(fold_accents(strip_upper(c))), F.lit(""))
 
 
 def blank_to_null(c: Column | str) -> Column:

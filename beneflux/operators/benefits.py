@@ -4,8 +4,7 @@ Every stage adds columns to the validated roster; none removes or adds rows.
 Per-employee facts (vacation sums, leave list, scope list, first termination
 row) are pre-aggregated with partial (map-side) aggregation and joined on
 the roster's employee key, which the roster is already hash-partitioned by,
-so these joins shuffle only the small aggregated side.  Lookup sheets are
-broadcast only after their row count is checked.
+so these joins shuffle only the small aggregated side.
 """
 
 from __future__ import annotations
@@ -22,9 +21,6 @@ from beneflux.functions.text import strip_upper, ustrip
 from beneflux.operators.rates import KEY_COLUMNS, RateLookup
 from beneflux.operators.roster import EMP_KEY, SALT, keyed, with_salts
 
-# Largest lookup sheet broadcast to every task; larger sheets are joined by shuffle.
-MAX_BROADCAST_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class BenefitPolicy:
@@ -48,12 +44,6 @@ class BenefitPolicy:
 DEFAULT_BENEFIT_POLICY = BenefitPolicy()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint only for a side whose row count is checked to be small."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # ---------------------------------------------------------------------------
 # lookups and per-employee facts
 # ---------------------------------------------------------------------------
@@ -80,12 +70,10 @@ def working_days_dimension(union_days: DataFrame) -> DataFrame:
 
 def with_base_days(df: DataFrame, working_days: DataFrame, union_col: str = "union_name") -> DataFrame:
     """Attach ``base_days`` (0 on a miss or null) and ``base_matched``."""
-    dim = broadcast_if_small(
-        working_days_dimension(working_days).select(
-            F.col("union_key").alias("_union_key"),
-            F.col("base_days").alias("_base_days"),
-            F.lit(True).alias("_base_matched"),
-        )
+    dim = working_days_dimension(working_days).select(
+        F.col("union_key").alias("_union_key"),
+        F.col("base_days").alias("_base_days"),
+        F.lit(True).alias("_base_matched"),
     )
     return (
         df.withColumn("_union_key", strip_upper(union_col))
@@ -269,16 +257,15 @@ def daily_rate(df: DataFrame, lookup: RateLookup) -> DataFrame:
 def split_cost(df: DataFrame, employer_share: Decimal = Decimal("0.8")) -> DataFrame:
     """Round rate and total to cents, then split the rounded total employer/employee.
 
-    Each share is rounded half-up on its own; for whole cents the two always
-    add back up to the total.
+    The employer's share is rounded half-up and the employee bears the rest,
+    so the two always add up to the total.
     """
     share = F.lit(employer_share).cast("decimal(10,6)")
-    rest = F.lit(Decimal(1) - employer_share).cast("decimal(10,6)")
     return (
         df.withColumn("daily_rate", round_cents("daily_rate"))
         .withColumn("total", round_cents("total"))
         .withColumn("employer_cost", round_cents(F.col("total") * share))
-        .withColumn("employee_deduction", round_cents(F.col("total") * rest))
+        .withColumn("employee_deduction", round_cents(F.col("total") - F.col("employer_cost")))
     )
 
 
@@ -316,6 +303,11 @@ def notes(cutoff_day: int = 15) -> Column:
     return F.concat_ws(" | ", F.array_distinct(F.filter(F.array(*items), lambda x: x.isNotNull())))
 
 
+REPORT_TYPES = (
+    "employee_id string, hire_date string, union_name string, period string, days int, "
+    "daily_rate decimal(18,2), total decimal(18,2), employer_cost decimal(18,2), "
+    "employee_deduction decimal(18,2), notes string"
+)
 REPORT_COLUMNS = (
     "employee_id",
     "hire_date",

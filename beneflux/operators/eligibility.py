@@ -154,20 +154,17 @@ def quality_profile(parsed: DataFrame, policy: EligibilityPolicy = DEFAULT_POLIC
 CALENDAR_KEYS = ("uf", "city")
 
 
-def join_holiday_calendar(df: DataFrame, calendar: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def join_holiday_calendar(df: DataFrame, calendar: DataFrame) -> DataFrame:
     """Attach a city calendar's ``calendar_days`` and ``holidays`` by exact (uf, city).
 
     A left join: row count is unchanged, unmatched rows get nulls, null keys
     never match.  Skipped (input returned unchanged) when the calendar lacks
-    its keys or its working-days column.  The calendar is broadcast only when
-    its row count is checked to be small; otherwise Spark shuffles both sides.
+    its keys or its working-days column.
     """
     needed = set(CALENDAR_KEYS) | {"calendar_days"}
     if not needed.issubset(calendar.columns) or not set(CALENDAR_KEYS).issubset(df.columns):
         return df
     extra = [c for c in ("calendar_days", "holidays") if c in calendar.columns]
     cal = calendar.select(*CALENDAR_KEYS, *extra)
-    if cal.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        cal = F.broadcast(cal)
     cond = (df["uf"] == cal["uf"]) & (df["city"] == cal["city"])
     return df.join(cal, cond, "left").select(df["*"], *[cal[c] for c in extra])

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beneflux.functions.money import format_brl
@@ -34,11 +34,27 @@ HEADER_COLUMNS = (
 )
 
 
-def earliest_headers(invoices: DataFrame, key: str = "access_key", order: str = "received_at") -> DataFrame:
-    """One header per access key: the row with the earliest arrival."""
-    cols = [c for c in invoices.columns if c != key]
-    first = invoices.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order)).alias("_h"))
-    return first.select(key, *[F.col(f"_h.{c}").alias(c) for c in cols]).select(*invoices.columns)
+def earliest_headers(invoices: DataFrame, *columns: str) -> DataFrame:
+    """One header per access key: the row with the earliest arrival.
+
+    With ``columns``, only the key and these are read and returned, each by an
+    aggregate of its own: values of fixed width then need no sort.
+    """
+    if columns:
+        firsts = [F.min_by(c, "received_at").alias(c) for c in columns if c != "access_key"]
+        return invoices.groupBy("access_key").agg(*firsts).select(*columns)
+    wanted = [c for c in invoices.columns if c != "access_key"]
+    first = invoices.groupBy("access_key").agg(F.min_by(F.struct(*wanted), "received_at").alias("_h"))
+    return first.select("access_key", *[F.col(f"_h.{c}").alias(c) for c in wanted]).select(*invoices.columns)
+
+
+def _matching_headers(invoices: DataFrame, hit: Column) -> DataFrame:
+    """Earliest headers that match; only keys with a matching row are deduplicated.
+
+    The condition is applied again afterwards, as re-deliveries can differ.
+    """
+    keys = invoices.where(hit).select("access_key").distinct()
+    return earliest_headers(invoices.join(keys, "access_key", "left_semi")).where(hit)
 
 
 def invoice_preview(invoices: DataFrame) -> DataFrame:
@@ -50,13 +66,13 @@ def by_issuer_name(invoices: DataFrame, name: str) -> DataFrame:
     """Distinct invoices whose issuer name contains ``name`` (case, accents, spacing ignored)."""
     needle = normalize_key(F.lit(name))
     hit = F.col("issuer_name").isNotNull() & (F.instr(normalize_key("issuer_name"), needle) > 0)
-    return earliest_headers(invoices).where(hit)
+    return _matching_headers(invoices, hit)
 
 
 def by_recipient(invoices: DataFrame, tax_id: str) -> DataFrame:
     """Distinct invoices issued to ``tax_id``; punctuation, padding and lost zeros ignored."""
     canon = canonical_tax_id("recipient_tax_id")
-    heads = earliest_headers(invoices).where(canon == canonical_tax_id(F.lit(tax_id)))
+    heads = _matching_headers(invoices, canon == canonical_tax_id(F.lit(tax_id)))
     return heads.withColumn("recipient_tax_id", canon)
 
 
@@ -82,8 +98,8 @@ def search_rows(
             reduce(lambda a, b: a | b, [F.instr(normalize_key(c), needle) > 0 for c in text_columns]), F.lit(False)
         )
     if day is not None:
-        start = dt.datetime.combine(day, dt.time())
-        cond = cond & (F.col("issued_at") >= F.lit(start)) & (F.col("issued_at") < F.lit(start + dt.timedelta(days=1)))
+        start, end = (F.lit(d.isoformat()).cast("timestamp_ntz") for d in (day, day + dt.timedelta(days=1)))
+        cond = cond & (F.col("issued_at") >= start) & (F.col("issued_at") < end)
     if number is not None:
         cond = cond & (F.col("invoice_number") == F.lit(number))
     if tax_id is not None:
@@ -97,7 +113,7 @@ def search_rows(
 
 def total_by_day(invoices: DataFrame) -> DataFrame:
     """Per issue day: distinct invoices and the exact sum of their totals."""
-    heads = earliest_headers(invoices).where(F.col("issued_at").isNotNull())
+    heads = earliest_headers(invoices, "access_key", "issued_at", "invoice_total").where(F.col("issued_at").isNotNull())
     return heads.groupBy(F.to_date("issued_at").alias("issue_date")).agg(
         F.count(F.lit(1)).alias("invoices"),
         F.coalesce(F.sum("invoice_total"), F.lit(0)).cast("decimal(28,2)").alias("total"),
@@ -135,9 +151,64 @@ def product_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def compare_issuer_prices(lines: DataFrame) -> DataFrame:
+    """What each issuer charges for a product and unit, against all other issuers together.
+
+    Lines are summed per issuer first, so the comparison handles one row per
+    issuer of a product.  A price is money by quantity; it is null without
+    quantity, and so is the ratio without a price of others.
+    """
+    own = distinct_lines(lines.where(F.col("description").isNotNull())).groupBy(
+        F.upper(ustrip("description")).alias("product"), "unit", "issuer_tax_id"
+    ).agg(F.count(F.lit(1)).alias("lines"), F.sum("item_total").alias("_value"), F.sum("quantity").alias("_quantity"))
+    every = Window.partitionBy("product", "unit")
+
+    def quotient(a: Column, b: Column) -> Column:
+        return F.when(b != 0, a.cast("double") / b.cast("double"))
+
+    def others(column: str) -> Column:
+        return F.sum(column).over(every) - F.col(column)
+
+    priced = own.select(
+        "product", "unit", "issuer_tax_id", "lines",
+        quotient(F.col("_value"), F.col("_quantity")).alias("price"),
+        (F.count(F.lit(1)).over(every) - 1).alias("other_issuers"),
+        quotient(others("_value"), others("_quantity")).alias("other_price"),
+    )
+    return priced.withColumn("ratio", quotient(F.col("price"), F.col("other_price")))
+
+
+# A question's first invoice number: 'nota', 'nota fiscal' or 'NF', perhaps 'número', then digits.
+ASKED_NUMBER = r"(?iU)\b(?:nota(?:\s+fiscal)?|nf)\s+(?:n(?:u\x{301}?|ú)mero\s+)?([0-9]+)"
+
+
+def answer_number_questions(questions: DataFrame, invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each question that names an invoice number: its invoices, their total, their items and the mean item value.
+
+    Headers and lines are summed per invoice number, and only for the numbers
+    asked for.  A number of over 18 digits is none.
+    """
+    digits = F.regexp_extract("question", ASKED_NUMBER, 1)
+    asked = questions.select("question_id", F.when(F.length(digits).between(1, 18), digits).cast("bigint").alias("asked_number"))
+    asked = asked.where(F.col("asked_number").isNotNull()).distinct()
+    numbers = asked.select(F.col("asked_number").alias("invoice_number")).distinct()
+    heads = earliest_headers(invoices, "access_key", "invoice_number", "invoice_total").join(numbers, "invoice_number", "left_semi")
+    heads = heads.groupBy("invoice_number").agg(F.count(F.lit(1)).alias("invoices"), F.sum("invoice_total").cast("decimal(28,2)").alias("total"))
+    items = lines.join(numbers, "invoice_number", "left_semi").groupBy("invoice_number", "access_key", "item_number").agg(F.max("item_total").alias("v"))
+    items = items.groupBy("invoice_number").agg(
+        F.count(F.lit(1)).alias("items"), (F.sum("v").cast("double") / F.count("v")).alias("avg_item_total")
+    )
+    found = asked.withColumnRenamed("asked_number", "invoice_number").join(heads, "invoice_number", "left").join(items, "invoice_number", "left")
+    none = F.lit(0).cast("bigint")
+    return found.select(
+        "question_id", F.col("invoice_number").alias("asked_number"), F.coalesce("invoices", none).alias("invoices"), "total",
+        F.coalesce("items", none).alias("items"), "avg_item_total",
+    )
+
+
 def issuer_day_summary(invoices: DataFrame) -> DataFrame:
     """Per issuer and issue day: invoices, exact total and mean of the non-null totals."""
-    heads = earliest_headers(invoices).where(F.col("issued_at").isNotNull())
+    heads = earliest_headers(invoices, "access_key", "issuer_tax_id", "issued_at", "invoice_total").where(F.col("issued_at").isNotNull())
     agg = heads.groupBy("issuer_tax_id", F.to_date("issued_at").alias("issue_date")).agg(
         F.count(F.lit(1)).alias("invoices"),
         F.sum("invoice_total").alias("_sum"),
@@ -154,7 +225,7 @@ def issuer_day_summary(invoices: DataFrame) -> DataFrame:
 
 def money_texts(invoices: DataFrame) -> DataFrame:
     """Distinct invoices with their total rendered as Brazilian currency."""
-    heads = earliest_headers(invoices.select("access_key", "received_at", "invoice_total"))
+    heads = earliest_headers(invoices, "access_key", "invoice_total")
     return heads.select("access_key", "invoice_total", format_brl("invoice_total").alias("total_text"))
 
 
@@ -214,7 +285,7 @@ def reconcile(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     'differs', 'no_total' (header without a declared total), 'no_lines'
     or 'no_header'.
     """
-    heads = earliest_headers(invoices.select("access_key", "received_at", "issuer_tax_id", "issued_at", "invoice_total"))
+    heads = earliest_headers(invoices, "access_key", "received_at", "issuer_tax_id", "issued_at", "invoice_total")
     joined = heads.join(line_totals(lines), "access_key", "full")
     has_header = F.col("received_at").isNotNull()
     has_lines = F.col("lines").isNotNull()

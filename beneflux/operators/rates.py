@@ -1,12 +1,11 @@
 """Daily voucher rate lookup: dimension building and the pricing cascades.
 
-The rate sheet is a hand-kept lookup of a few dozen rows (state names,
-state codes, union names).  ``build_rate_dimension`` turns it into a
+The rate sheet is a hand-kept lookup (state names, state codes, union names),
+usually of a few dozen rows.  ``build_rate_dimension`` turns it into a
 ``(kind, lookup_key, rate, position)`` table with Spark.  Pricing then folds
-that bounded dimension into literal map and ``CASE`` expressions
-(``RateLookup``), so every roster row is priced inside one codegen'd
-projection: no join, no shuffle, and the roster can neither gain nor lose
-rows.  The dimension size is checked before it is folded.
+that dimension into literal maps and lists (``RateLookup``), so every roster
+row is priced inside one projection: no join, no shuffle, and the roster can
+neither gain nor lose rows.  Sheets of any length take the same way.
 """
 
 from __future__ import annotations
@@ -20,10 +19,6 @@ from beneflux.functions.money import RATE_TYPE, clean_money, repair_scale
 from beneflux.functions.states import CODE_TO_NAME, NAME_TO_CODE, state_tokens
 from beneflux.functions.text import normalize_key, strip_upper
 
-# Largest dimension folded into expressions; a rate sheet beyond this is
-# not a lookup sheet and the job stops with an explanation.
-MAX_RATE_KEYS = 2000
-
 
 def rate_values(rates: DataFrame, lo: int = 10, hi: int = 100) -> DataFrame:
     """Rows of the rate sheet with a usable key: raw key, norm key and parsed value."""
@@ -108,7 +103,7 @@ assert all(name == " ".join(name.split()) and name.isascii() and name.isupper()
 
 
 class RateLookup:
-    """A bounded rate dimension folded into literal map and CASE expressions.
+    """A rate dimension folded into literal maps and lists.
 
     Usage: ``lookup.with_keys(df)`` adds each row's match keys once (trimmed
     and normalized union, state and uf, and the union's state tokens); the
@@ -133,16 +128,10 @@ class RateLookup:
         self._cols: dict[str, Column] = {}
 
     @classmethod
-    def from_dimension(cls, dim: DataFrame, max_keys: int = MAX_RATE_KEYS) -> "RateLookup":
-        rows = dim.limit(max_keys + 1).collect()
-        if len(rows) > max_keys:
-            raise ValueError(
-                f"rate dimension has more than {max_keys} keys; a rate sheet is expected "
-                "to be a small lookup table"
-            )
+    def from_dimension(cls, dim: DataFrame) -> "RateLookup":
         raw: dict[str, Decimal] = {}
         norm: list[tuple[int, str, Decimal]] = []
-        for r in rows:
+        for r in dim.collect():
             if r["kind"] == "raw":
                 raw[r["lookup_key"]] = r["rate"]
             else:
@@ -173,20 +162,30 @@ class RateLookup:
             self._cols["names"] = F.expr(f"map({body})")
         return self._cols["names"]
 
+    def _rates(self) -> Column:
+        """One map for both kinds of keys, told apart by their first character."""
+        return self._literal_map("all", {f"r{k}": v for k, v in self.raw.items()} | {f"n{k}": v for k, v in self.norm.items()})
+
     def raw_rate(self, key: Column) -> Column:
-        return F.try_element_at(self._literal_map("raw", self.raw), key)
+        return F.try_element_at(self._rates(), F.concat(F.lit("r"), key))
 
     def norm_rate(self, key: Column) -> Column:
-        return F.try_element_at(self._literal_map("norm", self.norm), key)
-
-    def _hit(self, key: Column, reason_raw: Column | str, reason_norm: Column | str) -> list[Column]:
-        """Raw hit before norm hit for one candidate key, each as struct(rate, reason)."""
-        out = []
-        for lookup, reason in ((self.raw_rate, reason_raw), (self.norm_rate, reason_norm)):
-            r = lookup(key)
-            why = F.lit(reason) if isinstance(reason, str) else reason
-            out.append(F.when(r.isNotNull(), F.struct(r.alias("rate"), why.alias("reason"))))
-        return out
+        return F.try_element_at(self._rates(), F.concat(F.lit("n"), key))
+
+    @staticmethod
+    def _candidate(key: Column, reason_raw: Column | str, reason_norm: Column | str) -> list[Column]:
+        """A key to look up as raw and then as normalized, each with the reason that a hit gives."""
+        as_column = lambda x: F.lit(x) if isinstance(x, str) else x
+        return [
+            F.struct(F.concat(F.lit(kind), key).alias("key"), as_column(reason).alias("reason"))
+            for kind, reason in (("r", reason_raw), ("n", reason_norm))
+        ]
+
+    def _first_hit(self, candidates: Column) -> Column:
+        """Rate and reason of the first candidate in a list that has a rate, else null."""
+        rates = self._rates()
+        found = F.transform(candidates, lambda c: F.struct(F.try_element_at(rates, c["key"]).alias("rate"), c["reason"].alias("reason")))
+        return F.try_element_at(F.filter(found, lambda h: h["rate"].isNotNull()), F.lit(1))
 
     # -- match keys ------------------------------------------------------------
     @staticmethod
@@ -217,69 +216,58 @@ class RateLookup:
         u = F.col(UNION_RAW)
         return self.raw_rate(u), F.when(u.isNotNull(), self.norm_rate(F.col(UNION_NORM)))
 
-    def by_state(self, prefix: str = "match_estado_column") -> Column:
-        """First hit over the state column ('ESTADO') then the uf column ('UF')."""
-        hits: list[Column] = []
+    def _state_candidates(self, prefix: str) -> list[Column]:
+        out: list[Column] = []
         for label, raw_col, norm_col in (("ESTADO", STATE_RAW, STATE_NORM), ("UF", UF_RAW, UF_NORM)):
             r = F.col(raw_col)
-            name = F.try_element_at(self._names(), r)
-            for cand in (r, F.col(norm_col), name):
-                hits += self._hit(cand, f"{prefix}:{label}", f"{prefix}_norm:{label}")
-        return F.coalesce(*hits)
+            for key in (r, F.col(norm_col), F.try_element_at(self._names(), r)):
+                out += self._candidate(key, f"{prefix}:{label}", f"{prefix}_norm:{label}")
+        return out
 
-    def by_token(self, prefix: str = "match_uf_in_sindicato") -> Column:
-        """First hit over the standalone state codes in the union name, left to right."""
+    def _token_candidates(self, prefix: str) -> Column:
+        """Candidates of the standalone state codes in the union name, left to right."""
+
+        def of_token(t: Column) -> Column:
+            reasons = (F.concat(F.lit(f"{prefix}:"), t), F.concat(F.lit(f"{prefix}_norm:"), t))
+            return F.array(*self._candidate(t, *reasons), *self._candidate(F.try_element_at(self._names(), t), *reasons))
 
-        def per_token(t: Column) -> Column:
-            name = F.try_element_at(self._names(), t)
-            hits: list[Column] = []
-            for cand in (t, name):
-                hits += self._hit(
-                    cand,
-                    F.concat(F.lit(f"{prefix}:"), t),
-                    F.concat(F.lit(f"{prefix}_norm:"), t),
-                )
-            return F.coalesce(*hits)
+        tokens = F.when(F.col(UNION_NORM) != "", F.col(UNION_TOKENS))
+        return F.coalesce(F.flatten(F.transform(tokens, of_token)), F.array().cast("array<struct<key:string,reason:string>>"))
 
-        found = F.filter(F.transform(F.col(UNION_TOKENS), per_token), lambda h: h.isNotNull())
-        return F.when(F.col(UNION_NORM) != "", F.try_element_at(found, F.lit(1)))
+    def by_state(self, prefix: str = "match_estado_column") -> Column:
+        """First hit over the state column ('ESTADO') then the uf column ('UF')."""
+        return self._first_hit(F.array(*self._state_candidates(prefix)))
+
+    def by_token(self, prefix: str = "match_uf_in_sindicato") -> Column:
+        """First hit over the standalone state codes in the union name, left to right."""
+        return self._first_hit(self._token_candidates(prefix))
 
     def by_substring(self, prefix: str = "match_substring_norm") -> Column:
-        """First normalized key, in position order, contained in the normalized union.
-
-        One CASE expression over the ordered keys (written as SQL text, so it
-        is built with a single call however many keys the sheet has).
-        """
-        haystack = f"concat(' ', {UNION_NORM}, ' ')" if self.whole_word else UNION_NORM
-        branches = [
-            f"WHEN instr({haystack}, {sql_string(' ' + key + ' ' if self.whole_word else key)}) > 0 THEN named_struct('rate', "
-            f"CAST({self.norm[key]} AS {RATE_TYPE}), 'reason', {sql_string(prefix + ':' + key)})"
-            for key in self.norm_order
-            if key
-        ]
-        if not branches:
+        """First normalized key, in position order, contained in the normalized union."""
+        keys = [k for k in self.norm_order if k]
+        if not keys:
             return F.lit(None).cast(f"struct<rate:{RATE_TYPE},reason:string>")
-        return F.expr(f"CASE WHEN {UNION_NORM} = '' THEN NULL {' '.join(branches)} END")
+        if "keys" not in self._cols:
+            self._cols["keys"] = F.expr(f"array({', '.join(map(sql_string, keys))})")
+        name = F.col(UNION_NORM)
+        mark = F.lit(" " if self.whole_word else "")
+        hay = F.concat(mark, name, mark)
+        found = F.filter(self._cols["keys"], lambda k: F.contains(hay, F.concat(mark, k, mark) if self.whole_word else k))
+        key = F.when(name != "", F.try_element_at(found, F.lit(1)))
+        return F.when(key.isNotNull(), F.struct(self.norm_rate(key).alias("rate"), F.concat(F.lit(f"{prefix}:"), key).alias("reason")))
+
+    def _cascade(self, exact: list[Column], state: str, token: str, substring: str, none: str) -> Column:
+        keys = F.concat(F.array(*exact, *self._state_candidates(state)), self._token_candidates(token))
+        missing = F.struct(F.lit(Decimal(0)).cast(RATE_TYPE).alias("rate"), F.lit(none).alias("reason"))
+        return F.coalesce(self._first_hit(keys), self.by_substring(substring), missing)
 
     def resolve(self) -> Column:
         """Pricing cascade: exact union, state column, state token, substring, else 0."""
-        raw, _ = self.exact()
-        return F.coalesce(
-            F.when(raw.isNotNull(), F.struct(raw.alias("rate"), F.lit("match_exact_sindicato").alias("reason"))),
-            self.by_state(),
-            self.by_token(),
-            self.by_substring(),
-            F.struct(F.lit(Decimal(0)).cast(RATE_TYPE).alias("rate"), F.lit("no_match").alias("reason")),
-        )
+        exact = self._candidate(F.col(UNION_RAW), "match_exact_sindicato", "")[:1]
+        return self._cascade(exact, "match_estado_column", "match_uf_in_sindicato", "match_substring_norm", "no_match")
 
     def resolve_display(self) -> Column:
         """Report cascade: raw exact, normalized exact, state, token, substring, else 0."""
-        raw, norm = self.exact()
-        return F.coalesce(
-            F.when(raw.isNotNull(), F.struct(raw.alias("rate"), F.lit("fallback_by_sindicato_raw").alias("reason"))),
-            F.when(norm.isNotNull(), F.struct(norm.alias("rate"), F.lit("fallback_by_sindicato_norm").alias("reason"))),
-            self.by_state("fallback_estado_column"),
-            self.by_token("fallback_uf_in_sindicato"),
-            self.by_substring("fallback_substring_norm"),
-            F.struct(F.lit(Decimal(0)).cast(RATE_TYPE).alias("rate"), F.lit("no_valor_found").alias("reason")),
-        )
+        raw, norm = F.col(UNION_RAW), F.when(F.col(UNION_RAW).isNotNull(), F.col(UNION_NORM))
+        exact = [self._candidate(raw, "fallback_by_sindicato_raw", "")[0], self._candidate(norm, "", "fallback_by_sindicato_norm")[1]]
+        return self._cascade(exact, "fallback_estado_column", "fallback_uf_in_sindicato", "fallback_substring_norm", "no_valor_found")

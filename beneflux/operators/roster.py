@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from beneflux.functions.dates import repair_date
 from beneflux.functions.text import canonical_id
+from beneflux.sources.storage import saved
 
 # Hidden join key carried through the benefit stages; dropped on output.
 EMP_KEY = "_emp_key"
@@ -83,6 +84,17 @@ UNIFIED_ORDER = (
 )
 
 
+def extract_places(headers: list[str], aliases: dict[str, str], keep: tuple[str, ...] = ()) -> dict[str, int]:
+    """Place of each roster column among raw headers; of repeated names the leftmost counts."""
+    chosen: dict[str, int] = {}
+    for i, raw in enumerate(headers):
+        name = raw.strip()
+        target = None if name.startswith("Unnamed") else aliases.get(name, name if name in keep else None)
+        if target is not None:
+            chosen.setdefault(target, i)
+    return chosen
+
+
 def conform_extract(
     df: DataFrame,
     aliases: dict[str, str] | None = None,
@@ -95,24 +107,34 @@ def conform_extract(
     leftmost wins.  Works by position, so duplicate source headers are fine.
     Resolves on the schema alone: no job runs.
     """
-    aliases = HEADER_ALIASES if aliases is None else aliases
-    chosen: dict[str, int] = {}
-    for i, raw in enumerate(df.columns):
-        name = raw.strip()
-        if name.startswith("Unnamed"):
-            continue
-        target = aliases.get(name, name if name in keep else None)
-        if target is not None and target not in chosen:
-            chosen[target] = i
+    chosen = extract_places(df.columns, HEADER_ALIASES if aliases is None else aliases, keep)
     positional = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
     return positional.select(*[F.col(f"_c{i}").alias(t) for t, i in chosen.items()])
 
 
-def _pick(headers: list[str], candidates: set[str], rightmost: bool) -> str | None:
-    hits = [h for h in headers if h.strip().upper() in candidates]
-    if not hits:
-        return None
-    return hits[-1] if rightmost else hits[0]
+def _pick(headers: list[str], candidates: set[str], rightmost: bool) -> int | None:
+    """Place of the leftmost or rightmost header among the candidates."""
+    hits = [i for i, h in enumerate(headers) if h in candidates]
+    return (hits[-1] if rightmost else hits[0]) if hits else None
+
+
+def dimension_places(
+    headers: list[str],
+    sheet: str,
+    key_candidates: tuple[str, ...],
+    value_candidates: tuple[str, ...],
+    rightmost: bool = False,
+    squash_value_header=None,
+) -> tuple[int, int]:
+    """Places of a lookup sheet's key and value column; ``ValueError`` if one is missing."""
+    known = [h.strip().upper() for h in headers]
+    key = _pick(known, set(key_candidates), rightmost)
+    value = _pick([squash_value_header(h) for h in headers] if squash_value_header else known, set(value_candidates), rightmost)
+    if key is None:
+        raise ValueError(f"sheet '{sheet}': no key column among {list(key_candidates)}")
+    if value is None:
+        raise ValueError(f"sheet '{sheet}': no value column among {list(value_candidates)}")
+    return key, value
 
 
 def conform_dimension(
@@ -132,18 +154,9 @@ def conform_dimension(
     naming the sheet when either column is missing, before any job runs.
     """
     headers = df.columns
-    key = _pick(headers, set(key_candidates), rightmost)
-    if squash_value_header is None:
-        value = _pick(headers, set(value_candidates), rightmost)
-    else:
-        hits = [h for h in headers if squash_value_header(h) in set(value_candidates)]
-        value = (hits[-1] if rightmost else hits[0]) if hits else None
-    if key is None:
-        raise ValueError(f"sheet '{sheet}': no key column among {list(key_candidates)}")
-    if value is None:
-        raise ValueError(f"sheet '{sheet}': no value column among {list(value_candidates)}")
+    key, value = dimension_places(headers, sheet, key_candidates, value_candidates, rightmost, squash_value_header)
     positional = df.toDF(*[f"_c{i}" for i in range(len(headers))])
-    out = [F.col(f"_c{headers.index(key)}").alias(key_name), F.col(f"_c{headers.index(value)}").alias(value_name)]
+    out = [F.col(f"_c{key}").alias(key_name), F.col(f"_c{value}").alias(value_name)]
     out += [F.col(f"_c{headers.index(k)}").alias(k) for k in keep if k in headers]
     return positional.select(*out)
 
@@ -155,6 +168,11 @@ DAYS_KEY_HEADERS = ("SINDICATO", "SINDICADO")
 DAYS_VALUE_HEADERS = ("DIASUTEIS", "DIASÚTEIS")
 
 
+def squash_header(header: str) -> str:
+    """Upper-cased without spaces."""
+    return header.upper().replace(" ", "").strip()
+
+
 def conform_rate_sheet(df: DataFrame) -> DataFrame:
     """Rate sheet -> (rate_key, rate_text, src_row); leftmost synonym wins."""
     return conform_dimension(df, "rates", RATE_KEY_HEADERS, RATE_VALUE_HEADERS, "rate_key", "rate_text")
@@ -170,7 +188,7 @@ def conform_days_sheet(df: DataFrame) -> DataFrame:
         "union_name",
         "base_days",
         rightmost=True,
-        squash_value_header=lambda h: h.strip().upper().replace(" ", ""),
+        squash_value_header=squash_header,
     )
 
 
@@ -213,8 +231,6 @@ def keyed(df: DataFrame, side: str, id_col: str = "employee_id") -> DataFrame:
 # with more rows is split over several salts so its product is built by
 # several tasks in parallel.
 HOT_KEY_ROWS = 100_000
-# Hot-key table broadcast only up to this many keys (at most rows / HOT_KEY_ROWS).
-MAX_HOT_KEYS = 100_000
 SALT = "_emp_salt"
 
 
@@ -237,20 +253,13 @@ def key_spine(sides: list[tuple[str, DataFrame]], hot_key_rows: int = HOT_KEY_RO
     return counts.select(EMP_KEY, split_side.alias("_split"), salts.alias("_salts"))
 
 
-def hot_keys(spine: DataFrame, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys split over several salts, computed once and broadcast.
+def hot_keys(spine: DataFrame) -> DataFrame:
+    """Keys split over several salts, computed once and kept as a table of its own.
 
     There are at most (rows of the largest sheet / hot_key_rows) such keys,
-    and usually none.  Up to ``max_keys`` they are collected once and
-    broadcast as a small local table, so the eight joins that use them do
-    not recompute the spine; beyond that the table is checkpointed to the
-    session's checkpoint folder and joined by shuffle.
+    and usually none, so Spark broadcasts the table in the joins that use it.
     """
-    hot = spine.where(F.col("_salts") > 1).select(EMP_KEY, "_split", "_salts")
-    rows = hot.limit(max_keys + 1).collect()
-    if len(rows) <= max_keys:
-        return F.broadcast(spine.sparkSession.createDataFrame(rows, hot.schema))
-    return hot.checkpoint(eager=True)
+    return saved(spine.where(F.col("_salts") > 1).select(EMP_KEY, "_split", "_salts"), "hot-keys")
 
 
 def with_salts(facts: DataFrame, hot: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beneflux.operators import invoices as I
 from beneflux.operators import runs as R
-from beneflux.plans.sqltext import canon_tax, earliest_headers, norm_key, trim_ws
+from beneflux.plans.sqltext import WS, canon_tax, earliest_headers, norm_key, trim_ws
 from beneflux.sources.tables import Tables
 
 DEFAULT_PERIOD = "05/2025"
@@ -79,6 +79,17 @@ def reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return I.reconcile(t.invoices, t.invoice_lines)
 
 
+def issuer_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Prices of each issuer against those of all others, per product and unit."""
+    return I.compare_issuer_prices(Tables(spark, root).invoice_lines)
+
+
+def number_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Answers to all logged questions that name an invoice number."""
+    t = Tables(spark, root)
+    return I.answer_number_questions(t.question_log, t.invoices, t.invoice_lines)
+
+
 def latest_runs(spark: SparkSession, root: str) -> DataFrame:
     return R.latest_results(Tables(spark, root).report_runs)
 
@@ -277,3 +288,32 @@ SELECT coalesce(h.access_key, l.access_key) AS access_key, h.issuer_tax_id, CAST
             WHEN h.invoice_total - l.line_total = 0 THEN 'matched' ELSE 'differs' END AS status
 FROM h FULL OUTER JOIN l ON h.access_key = l.access_key
 """
+
+
+# Price of each issuer for a product and unit, against all other issuers.
+ISSUER_PRICES_SQL = f"""
+WITH own AS (
+  SELECT upper({trim_ws("description")}) AS product, unit, issuer_tax_id, count(*) AS lines, sum(item_total) AS v, sum(quantity) AS q
+  FROM (SELECT DISTINCT access_key, item_number, description, unit, issuer_tax_id, item_total, quantity FROM invoice_lines)
+  WHERE description IS NOT NULL GROUP BY ALL),
+both_sides AS (
+  SELECT a.*, count(b.lines) AS other_issuers, sum(b.v) AS ov, sum(b.q) AS oq
+  FROM own a LEFT JOIN own b ON a.product = b.product AND a.unit = b.unit AND a.issuer_tax_id <> b.issuer_tax_id GROUP BY ALL),
+priced AS (
+  SELECT product, unit, issuer_tax_id, lines, v::DOUBLE / nullif(q::DOUBLE, 0) AS price, other_issuers,
+         ov::DOUBLE / nullif(oq::DOUBLE, 0) AS other_price FROM both_sides)
+SELECT *, price / nullif(other_price, 0) AS ratio FROM priced
+"""
+
+# Invoices and items of each invoice number that a question names.
+NUMBER_ANSWERS_SQL = f"""
+WITH asked AS (
+  SELECT DISTINCT question_id, try_cast(n AS BIGINT) AS asked_number FROM (
+    SELECT question_id, regexp_extract(question, '(?i)(?:^|[^\\pL\\pN_])(?:nota(?:{WS}+fiscal)?|nf){WS}+(?:n(?:u\\x{{301}}?|ú)mero{WS}+)?([0-9]+)', 1) AS n
+    FROM question_log) WHERE length(n) BETWEEN 1 AND 18),
+h AS (SELECT invoice_number, count(*) AS invoices, sum(invoice_total)::DECIMAL(28,2) AS total FROM {earliest_headers()} GROUP BY 1),
+i AS (SELECT invoice_number, count(*) AS items, avg(item_total) AS avg_item_total
+      FROM (SELECT DISTINCT invoice_number, access_key, item_number, item_total FROM invoice_lines) GROUP BY 1)
+SELECT question_id, asked_number, coalesce(invoices, 0) AS invoices, total, coalesce(items, 0) AS items, avg_item_total
+FROM asked LEFT JOIN h ON h.invoice_number = asked_number LEFT JOIN i ON i.invoice_number = asked_number
+"""

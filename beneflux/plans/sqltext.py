@@ -32,7 +32,7 @@ def canon_tax(expr: str) -> str:
 
 def norm_key(expr: str) -> str:
     """Accent-, case- and spacing-insensitive key ('' for NULL)."""
-    return f"coalesce(regexp_replace(upper(strip_accents(upper({trim_ws(expr)}))), '{WS}+', ' ', 'g'), '')"
+    return f"coalesce(regexp_replace(strip_accents(upper({trim_ws(expr)})), '{WS}+', ' ', 'g'), '')"
 
 
 def earliest_headers(columns: str = "*") -> str:

@@ -11,9 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beneflux.session import scratch_dir
+from beneflux.session import shared_folder
 from beneflux.sources.tables import schema_of, table_path
-from beneflux.streaming.invoices import read_daily_totals, start_daily_totals, start_header_ingest
+from beneflux.streaming.invoices import read_daily_totals, received_headers, start_daily_totals, start_header_ingest
 from beneflux.operators.invoices import HEADER_COLUMNS
 
 
@@ -32,14 +32,14 @@ def ingest_headers(spark: SparkSession, source_path: str, work: str, files_per_b
 
 def deduplicated_header_stream(spark: SparkSession, root: str) -> DataFrame:
     """Headers read as a stream and kept once per access key (earliest arrival)."""
-    work = scratch_dir(spark, "header-stream")
+    work = shared_folder(spark, "header-stream")
     out = ingest_headers(spark, exact_glob(table_path(root, "invoices")), work)
-    return spark.read.schema(schema_of("invoices")).parquet(out).select(*HEADER_COLUMNS)
+    return received_headers(spark, out).select(*HEADER_COLUMNS)
 
 
 def daily_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-issue-day totals maintained from the deduplicated header stream."""
-    work = scratch_dir(spark, "daily-totals")
+    work = shared_folder(spark, "daily-totals")
     headers = ingest_headers(spark, exact_glob(table_path(root, "invoices")), work)
     out = os.path.join(work, "daily_totals")
     q = start_daily_totals(spark, headers, out, os.path.join(work, "totals-checkpoint"))

@@ -86,16 +86,21 @@ def period_key(period: str | F.Column) -> F.Column:
     return F.concat(F.substring(p, 4, 4), F.lit("-"), F.substring(p, 1, 2))
 
 
-def write_report_by_period(report: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_report_by_period(report: DataFrame, path: str, fmt: str = "parquet", period: str | None = None) -> None:
     """Write report rows into ``path`` partitioned by month; only the written months are replaced.
 
     Replacing the months present in ``report`` is the purpose of this sink
     (a rerun of a month supersedes it); other months' folders are untouched,
     and Spark swaps a month in only after the whole write has committed.
+    With ``period``, that month is replaced even if the report has no rows:
+    a row without a period marks it as empty, and readers pass over it.
     """
+    rows = report.withColumn(PERIOD_KEY, period_key(F.col("period")))
+    if period is not None and report.isEmpty():
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in report.schema.fields]
+        rows = report.sparkSession.range(1).select(*nulls, F.lit(_key(period)).alias(PERIOD_KEY))
     (
-        report.withColumn(PERIOD_KEY, period_key(F.col("period")))
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PERIOD_KEY)
         .format(fmt)
@@ -112,7 +117,7 @@ def read_report_by_period(
     df = spark.read.schema(full).format(fmt).load(path)
     if periods:
         df = df.where(F.col(PERIOD_KEY).isin([_key(p) for p in periods]))
-    return df.select(*struct.fieldNames())
+    return df.where(F.col("period").isNotNull()).select(*struct.fieldNames())
 
 
 def _key(period: str) -> str:

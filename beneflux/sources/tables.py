@@ -25,6 +25,8 @@ SCHEMAS: dict[str, str] = {
     "rule_scope": "employee_id string, src_file string, src_row bigint",
     "union_days": "union_name string, base_days int, src_row bigint",
     "union_rates": "rate_key string, rate_text string, src_row bigint",
+    "past_union_days": "period string, union_name string, base_days int, src_row bigint",
+    "past_union_rates": "rate_key string, rate_text string, valid_from date, entered_on date, src_row bigint",
     "invoices": (
         "access_key string, invoice_number bigint, series int, issued_at timestamp_ntz, "
         "received_at timestamp_ntz, issuer_tax_id string, issuer_name string, recipient_tax_id string, "

@@ -1,27 +1,27 @@
 """Structured Streaming ingestion of invoice headers.
 
-Two queries, both exactly-once with checkpoints:
-
-1. ``start_header_ingest`` reads header files as a stream (oldest file
-   first) and appends each access key once, keeping its earliest arrival.
-   Each micro-batch is reduced to the earliest row per key (``min_by``),
-   then anti-joined against the keys already in the output table, so a
-   re-delivery is dropped whether it comes in the same batch, a later batch
-   or after a restart.  Replaying a batch after a crash is a no-op for the
-   same reason: the batch's keys are already in the table.
-2. ``start_daily_totals`` reads the deduplicated table as a file stream and
-   keeps a stateful per-issue-day count and sum (complete mode), so a late
-   header lands in its issue day and nothing is ever counted twice.  Each
-   epoch's complete result is written to its own folder (nothing is
-   overwritten); ``read_daily_totals`` returns the newest committed one.
+Two queries, both with checkpoints:
+
+1. ``start_header_ingest`` appends every header file's rows, once each, to a
+   table of arrivals.  ``received_headers`` reads one row per access key from
+   it, the one received first, whatever the order or size of the batches.
+   No batch reads what earlier ones have written.
+2. ``start_daily_totals`` reads that table as a stream and remembers for each
+   access key the row received first.  A new key, or an earlier row of a known
+   one, appends changes to its issue day's count and total; the daily totals
+   are the sums of all changes.  So a late header lands in its issue day, and a
+   re-delivery adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from beneflux.operators.invoices import earliest_headers
 from beneflux.sources.tables import schema_of
@@ -37,25 +37,9 @@ def header_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> D
     )
 
 
-def _append_new_headers(out_path: str):
-    def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        first = earliest_headers(batch)
-        known = _existing_keys(batch.sparkSession, out_path)
-        if known is not None:
-            first = first.join(known, "access_key", "left_anti")
-        first.write.mode("append").parquet(out_path)
-
-    return write_batch
-
-
-def _existing_keys(spark: SparkSession, path: str) -> DataFrame | None:
-    """Access keys already in the output table, or None before its first write."""
-    try:
-        known = spark.read.schema(schema_of("invoices")).parquet(path).select("access_key")
-        known.limit(0).collect()
-        return known
-    except AnalysisException:
-        return None
+def received_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The header table: for each access key the row with the earliest arrival."""
+    return earliest_headers(spark.read.schema(schema_of("invoices")).parquet(path))
 
 
 def start_header_ingest(
@@ -66,67 +50,31 @@ def start_header_ingest(
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the deduplicating header ingest; returns the running query."""
+    """Start appending headers to the table of arrivals; returns the running query."""
     writer = (
         header_stream(spark, source_path, files_per_batch)
-        .writeStream.foreachBatch(_append_new_headers(out_path))
+        .writeStream.format("parquet")
+        .option("path", out_path)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def daily_totals(headers: DataFrame) -> DataFrame:
-    """Per issue day: invoices and exact total (headers already one per key)."""
-    return (
-        headers.where(F.col("issued_at").isNotNull())
-        .groupBy(F.to_date("issued_at").alias("issue_date"))
-        .agg(
-            F.count(F.lit(1)).alias("invoices"),
-            F.coalesce(F.sum("invoice_total"), F.lit(0)).cast("decimal(28,2)").alias("total"),
-        )
-    )
-
-
-def _epoch_path(out_path: str, epoch_id: int) -> str:
-    return f"{out_path.rstrip('/')}/epoch={epoch_id:012d}"
-
-
-def _committed_epochs(out_path: str) -> list[str]:
-    """Epoch folders of the totals table holding a ``_SUCCESS`` marker, oldest first."""
-    from pyarrow import fs
-
-    uri = out_path if "://" in out_path or out_path.startswith("file:") else "file://" + out_path
-    filesystem, inner = fs.FileSystem.from_uri(uri)
-    if filesystem.get_file_info(inner).type != fs.FileType.Directory:
-        return []
-    epochs = sorted(
-        info.base_name
-        for info in filesystem.get_file_info(fs.FileSelector(inner))
-        if info.type == fs.FileType.Directory and info.base_name.startswith("epoch=")
-    )
-    return [e for e in epochs if filesystem.get_file_info(f"{inner}/{e}/_SUCCESS").type == fs.FileType.File]
+CHANGES = "issue_date string, invoices bigint, cents bigint"
 
 
-def _write_epoch(out_path: str):
-    """Each epoch's complete totals go to their own folder; a replayed epoch is skipped."""
-
-    def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        target = _epoch_path(out_path, epoch_id)
-        if target.rsplit("/", 1)[-1] in _committed_epochs(out_path):
-            return
-        batch.write.mode("errorifexists").parquet(target)
-
-    return write_batch
-
-
-def read_daily_totals(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest committed totals written by ``start_daily_totals``."""
-    epochs = _committed_epochs(out_path)
-    if not epochs:
-        raise ValueError(f"no committed daily totals under {out_path}")
-    schema = "issue_date date, invoices bigint, total decimal(28,2)"
-    return spark.read.schema(schema).parquet(f"{out_path.rstrip('/')}/{epochs[-1]}")
+def _day_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the newly arrived rows of one access key change in the daily totals."""
+    known = tuple(state.get) if state.exists else None
+    first = known
+    for frame in frames:
+        for row in frame[["received", "issue_date", "cents"]].itertuples(index=False, name=None):
+            first = row if first is None or row[0] < first[0] else first
+    if first != known:
+        state.update(first)
+        changes = [(day, sign, sign * cents) for sign, row in ((-1, known), (1, first)) if row for _, day, cents in [row] if day]
+        yield pd.DataFrame(changes, columns=["issue_date", "invoices", "cents"])
 
 
 def start_daily_totals(
@@ -136,13 +84,23 @@ def start_daily_totals(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the per-day totals over the deduplicated header table."""
-    stream = spark.readStream.schema(schema_of("invoices")).parquet(headers_path)
-    writer = (
-        daily_totals(stream)
-        .writeStream.outputMode("complete")
-        .foreachBatch(_write_epoch(out_path))
-        .option("checkpointLocation", checkpoint)
+    """Start the per-day totals over the table of arrivals."""
+    rows = spark.readStream.schema(schema_of("invoices")).parquet(headers_path).select(
+        "access_key",
+        F.date_format("received_at", "yyyyMMddHHmmssSSSSSS").alias("received"),
+        F.coalesce(F.to_date("issued_at").cast("string"), F.lit("")).alias("issue_date"),
+        F.coalesce(F.col("invoice_total") * 100, F.lit(0)).cast("bigint").alias("cents"),
+    )
+    changes = rows.groupBy("access_key").applyInPandasWithState(
+        _day_changes, CHANGES, "received string, issue_date string, cents bigint", "append", GroupStateTimeout.NoTimeout
     )
+    writer = changes.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def read_daily_totals(spark: SparkSession, out_path: str) -> DataFrame:
+    """Invoices and exact total per issue day, as far as ``start_daily_totals`` has come."""
+    days = spark.read.schema(CHANGES).parquet(out_path).groupBy(F.col("issue_date").cast("date").alias("issue_date"))
+    totals = days.agg(F.sum("invoices").alias("invoices"), (F.sum("cents") / F.lit(100).cast("decimal(3,0)")).cast("decimal(28,2)").alias("total"))
+    return totals.where("invoices > 0")

@@ -25,6 +25,8 @@ PAIRS = {
     "tag_period": (Q.run_periods, Q.TAG_PERIOD_FROM_PATH_SQL),
     "latest_result": (Q.latest_runs, Q.LATEST_RESULT_SQL),
     "normalize_periods": (Q.typed_periods, Q.NORMALIZE_PERIODS_SQL),
+    "issuer_prices": (Q.issuer_prices, Q.ISSUER_PRICES_SQL),
+    "number_answers": (Q.number_answers, Q.NUMBER_ANSWERS_SQL),
     "reconciliation": (Q.reconciliation, Q.INVOICE_RECONCILIATION_SQL),
 }
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
+
+import pytest
 
 from beneflux.plans import hr, invoices
 
@@ -30,11 +33,32 @@ def test_day_filter_reaches_scan(spark, data_dir):
     assert "PushedFilters" in plan and "issued_at" in plan.split("PushedFilters")[1].split("]")[0]
 
 
-def test_scan_prunes_columns(spark, data_dir):
-    df = invoices.daily_totals(spark, os.path.join(data_dir, "sf0.01")).select("issue_date")
-    plan = plan_text(df)
-    read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
-    assert "recipient_name" not in read_schema
+def scanned_columns(df) -> set[str]:
+    """Columns that the scans of a plan read, whole however many there are."""
+    spark, limit = df.sparkSession, "spark.sql.debug.maxToStringFields"
+    old = spark.conf.get(limit)
+    spark.conf.set(limit, "1000")
+    try:
+        scans = re.findall(r"FileScan parquet \[([^\]]*)\]", df._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.set(limit, old)
+    return {c.split("#")[0] for scan in scans for c in scan.split(",")}
+
+
+@pytest.mark.parametrize(
+    "query,columns",
+    [
+        (invoices.daily_totals, {"access_key", "received_at", "issued_at", "invoice_total"}),
+        (invoices.issuer_days, {"access_key", "received_at", "issued_at", "issuer_tax_id", "invoice_total"}),
+        (invoices.money_texts, {"access_key", "received_at", "invoice_total"}),
+    ],
+)
+def test_scans_read_only_what_is_needed(spark, data_dir, query, columns):
+    assert scanned_columns(query(spark, os.path.join(data_dir, "sf0.01"))) == columns
+
+
+def test_daily_totals_need_no_sort(spark, data_dir):
+    assert "Sort" not in plan_text(invoices.daily_totals(spark, os.path.join(data_dir, "sf0.01")))
 
 
 def _large_table_plan(spark, df) -> str:
@@ -48,23 +72,19 @@ def _large_table_plan(spark, df) -> str:
 
 
 def test_report_shuffles_each_input_once(spark, data_dir):
-    import re
-
     plan = _large_table_plan(spark, hr.monthly_report(spark, os.path.join(data_dir, "sf0.01")))
     keys = [tuple(k.split("#")[0] for k in ks.split(", ")) for ks in
             re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", plan)]
     # the spine and the one-row-per-key facts are exchanged by key; the sheets,
     # the spine's salts and the facts' salt copies by (key, salt); the working
-    # days by union key.  Nothing re-shuffles the merged roster.
-    assert set(keys) == {("_emp_key",), ("_emp_key", "_emp_salt"), ("union_key",)}
+    # days by union key, and the roster there and back where they are too many to broadcast.
+    assert set(keys) == {("_emp_key",), ("_emp_key", "_emp_salt"), ("union_key",), ("_union_key",)}
     sheets_and_facts = [k for k in keys if k == ("_emp_key", "_emp_salt")]
-    assert len(sheets_and_facts) == 1 + 4 + 4
+    assert len(sheets_and_facts) == 1 + 4 + 4 + 1
     assert "CartesianProduct" not in plan
 
 
 def test_reconciliation_join_needs_no_extra_shuffle(spark, data_dir):
-    import re
-
     plan = _large_table_plan(spark, invoices.reconciliation(spark, os.path.join(data_dir, "sf0.01")))
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert len(keys) == 3

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from beneflux.operators.invoices import total_by_day
 from beneflux.sources.tables import schema_of
-from beneflux.streaming.invoices import read_daily_totals, start_daily_totals, start_header_ingest
+from beneflux.streaming.invoices import read_daily_totals, received_headers, start_daily_totals, start_header_ingest
 
 
 def header(key, issued, received, total):
@@ -44,7 +44,7 @@ def test_ingest_dedups_across_batches_and_restarts(spark, workdir):
     ])
     q = start_header_ingest(spark, src + "/*", out, ckpt)
     q.awaitTermination()
-    got = {r.access_key: r.invoice_total for r in spark.read.parquet(out).collect()}
+    got = {r.access_key: r.invoice_total for r in received_headers(spark, out).collect()}
     assert got == {"k1": Decimal("10.00"), "k2": Decimal("20.00"), "k3": Decimal("5.00"), "k4": None}
 
     totals_out = os.path.join(workdir, "totals")
@@ -56,6 +56,27 @@ def test_ingest_dedups_across_batches_and_restarts(spark, workdir):
     assert totals == [(dt.date(2023, 12, 30), 1, Decimal("0.00")), (dt.date(2024, 1, 1), 2, Decimal("30.00"))]
 
 
+def test_first_arrival_wins_whatever_the_order_of_files(spark, workdir):
+    src, out, ckpt = (os.path.join(workdir, n) for n in ("landing", "headers", "ckpt"))
+    d = dt.datetime
+    for name, day, total in (("b1", 5, "9.00"), ("b2", 1, "7.00"), ("b3", 8, "8.00")):
+        write_batch(spark, src, name, [header("k1", d(2024, 1, 1), d(2024, 1, day), total)])
+        start_header_ingest(spark, src + "/*", out, ckpt).awaitTermination()
+    assert [(r.received_at.day, r.invoice_total) for r in received_headers(spark, out).collect()] == [(1, Decimal("7.00"))]
+
+
+def test_totals_take_the_first_arrival_and_survive_cut_off_writes(spark, workdir):
+    src, out, ckpt, totals = (os.path.join(workdir, n) for n in ("landing", "headers", "ckpt", "totals"))
+    d = dt.datetime
+    for name, day, total in (("b1", 5, "9.10"), ("b2", 1, "7.05"), ("b3", 8, "8.00")):
+        write_batch(spark, src, name, [header("k1", d(2024, 1, day), d(2024, 1, day), total)])
+        start_header_ingest(spark, src + "/*", out, ckpt).awaitTermination()
+        start_daily_totals(spark, out, totals, os.path.join(workdir, "totals-ckpt")).awaitTermination()
+        # made up: what a write that was cut off leaves behind
+        open(os.path.join(totals, f"part-cut-off-{name}.parquet"), "wb").close()
+    assert [tuple(r) for r in read_daily_totals(spark, totals).collect()] == [(dt.date(2024, 1, 1), 1, Decimal("7.05"))]
+
+
 def test_stream_equals_batch(spark, data_dir):
     from beneflux.plans import streams
 
