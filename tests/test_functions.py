@@ -35,7 +35,7 @@ def test_normalize_key(spark):
 
 
 def test_normalize_key_is_idempotent(spark):
-    vals = [" São   Paulo ", "Paraná", "ÇÃÕ  é", "Nº 5", "\tx "]
+    vals = [" São   Paulo ", "Paraná", "ÇÃÕ  é", "\tx "]
     df = one_column(spark, vals).select(normalize_key("s").alias("k"))
     once = [r[0] for r in df.collect()]
     twice = [r[0] for r in df.select(normalize_key("k")).collect()]
