@@ -26,7 +26,8 @@ SAMPLE = 20_000  # vectors that centres are fitted on, and that set the number o
 CENTRES = 1_024  # at most; fewer for small tables
 RECALL = 0.97  # share of nearest neighbours that the lists looked into hold, measured on the sample
 SLACK = 2.1  # deviations by which a partial distance must exceed the limit before a candidate is given up
-STEP = 8  # components added at a time
+STEP = 16  # components added at a time
+FIRST = 64  # vectors of a list whose distance is computed in full
 ROWS, QUERIES = 4_096, 512  # vectors and queries that meet in one group
 
 
@@ -84,18 +85,19 @@ def scan(query: np.ndarray, rows: np.ndarray, nearest: int) -> np.ndarray:
     The limit is the distance of the worst of the nearest found so far; the
     rows come in runs, so that later ones meet a tight limit.
     """
-    size, limit = rows.shape[1], np.inf
-    kept, far = [], []
-    for start in range(0, len(rows), 512):
-        alive = np.arange(start, min(start + 512, len(rows)))
+    size = rows.shape[1]
+    first = ((rows[:FIRST] - query) ** 2).sum(1)  # in full, to have a limit for the others
+    limit = np.partition(first, nearest - 1)[nearest - 1] if len(first) >= nearest else np.inf
+    kept, far = [np.arange(len(first))], [first]
+    for start in range(FIRST, len(rows), 1024):
+        alive = np.arange(start, min(start + 1024, len(rows)))
         part = np.zeros(len(alive))
         for d in range(0, size, STEP):
             part = part + ((rows[alive, d : d + STEP] - query[d : d + STEP]) ** 2).sum(1)
             done = min(d + STEP, size)
-            if limit < np.inf:
-                allowed = limit * (done / size) * (1 + SLACK / done**0.5) ** 2 if done < size else limit * (1 + 1e-9)
-                hopeful = part <= allowed
-                alive, part = alive[hopeful], part[hopeful]
+            allowed = limit * (done / size) * (1 + SLACK / done**0.5) ** 2 if done < size else limit * (1 + 1e-9)
+            hopeful = part <= allowed
+            alive, part = alive[hopeful], part[hopeful]
         kept.append(alive)
         far.append(part)
         best = np.concatenate(far)
