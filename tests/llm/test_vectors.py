@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from beneflux.llm.neighbours import nearest_vectors
@@ -40,6 +41,36 @@ def test_links_are_those_of_all_pairs(spark, kind):
     assert all(got[i].n_links == 0 and got[i].kept for i in set(got) - set(ids))
 
 
+def wrong_in_a_crowd(spark):
+    """Wrong link counts among made-up vectors with cosines of about 0.8, between which pairs of about 0.91 are hidden."""
+    rng = np.random.default_rng(5)
+    n, pairs, size = 12_000, 800, 128
+    centre = np.eye(size)[0]
+
+    def across(number):
+        x = rng.standard_normal((number, size)) * (1 - centre)
+        return x / np.linalg.norm(x, axis=1)[:, None]
+
+    own = across(n)
+    own[n - pairs :] = 0.55 * own[:pairs] + (1 - 0.55**2) ** 0.5 * across(pairs)
+    x = 0.8**0.5 * centre + 0.2**0.5 * own
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    links = np.concatenate([(x[i : i + 2000] @ x.T >= 0.9).sum(1) - 1 for i in range(0, n, 2000)])
+    assert links.sum() > pairs
+    table = pa.table({"vec_id": np.arange(n), "embedding": pa.ListArray.from_arrays(np.arange(n + 1, dtype="i4") * size, x.ravel())})
+    got = near_duplicate_vectors(spark.createDataFrame(table).repartition(8)).select("vec_id", "n_links").toArrow().sort_by("vec_id")
+    return np.flatnonzero(np.asarray(got["n_links"]) != links).tolist()
+
+
+def test_links_within_a_crowd_are_found(spark):
+    assert wrong_in_a_crowd(spark) == []
+
+
+def test_links_within_a_crowd_are_found_after_passes(spark, monkeypatch):
+    monkeypatch.setattr("beneflux.llm.projections.BLOCK", 512)  # so that passes come first
+    assert wrong_in_a_crowd(spark) == []
+
+
 def test_nearest_are_those_of_all_pairs(spark):
     rows = made_up_vectors("f4")
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, size int").repartition(4)
