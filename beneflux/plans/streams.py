@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from beneflux.session import shared_folder
+from beneflux.sources.storage import saved
 from beneflux.sources.tables import schema_of, table_path
 from beneflux.streaming.invoices import read_daily_totals, received_headers, start_daily_totals, start_header_ingest
 from beneflux.operators.invoices import HEADER_COLUMNS
@@ -31,10 +32,10 @@ def ingest_headers(spark: SparkSession, source_path: str, work: str, files_per_b
 
 
 def deduplicated_header_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Headers read as a stream and kept once per access key (earliest arrival)."""
+    """Headers read as a stream and written to a table once per access key (earliest arrival)."""
     work = shared_folder(spark, "header-stream")
     out = ingest_headers(spark, exact_glob(table_path(root, "invoices")), work)
-    return received_headers(spark, out).select(*HEADER_COLUMNS)
+    return saved(received_headers(spark, out).select(*HEADER_COLUMNS), "headers")
 
 
 def daily_totals_stream(spark: SparkSession, root: str) -> DataFrame:

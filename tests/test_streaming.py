@@ -86,6 +86,7 @@ def test_stream_equals_batch(spark, data_dir):
         os.path.join(folder, "invoices.parquet"))).collect())
     assert streamed == batch
     dedup = streams.deduplicated_header_stream(spark, folder)
+    assert spark.read.parquet(*dedup.inputFiles()).count() == dedup.count()  # the table left behind has no repeats
     n_keys = spark.read.parquet(os.path.join(folder, "invoices.parquet")).select("access_key").distinct().count()
     assert dedup.count() == n_keys
     assert dedup.groupBy("access_key").count().where(F.col("count") > 1).count() == 0
