@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from beneflux.functions.dates import format_report_date, repair_date
 from beneflux.functions.money import RATE_TYPE, round_cents
 from beneflux.functions.text import strip_upper, ustrip
-from beneflux.operators.rates import KEY_COLUMNS, RateLookup
+from beneflux.operators.rates import with_prices
 from beneflux.operators.roster import EMP_KEY, SALT, keyed, with_salts
 
 
@@ -215,43 +215,41 @@ def apply_termination_rule(
     )
 
 
-def price(df: DataFrame, lookup: RateLookup, keep_keys: bool = False) -> DataFrame:
+def price(df: DataFrame, prices: DataFrame, keep_display: bool = False) -> DataFrame:
     """Daily rate and reason from the pricing cascade; ``total = rate * days`` (exact).
 
-    ``keep_keys`` leaves the rows' match keys in place for ``daily_rate``,
-    so they are computed once for both cascades.
+    ``prices`` is the table of priced places.  ``keep_display`` leaves the
+    report's own rate on the rows for ``daily_rate``, so that they are joined
+    with their prices only once.
     """
-    keyed_df = lookup.with_keys(df)
-    out = keyed_df.withColumn("_hit", lookup.resolve()).withColumns(
+    out = with_prices(df, prices, "resolved", "displayed").withColumns(
         {
-            "rate": F.col("_hit.rate").cast(RATE_TYPE),
-            "reason": F.col("_hit.reason"),
-            "total": (F.col("_hit.rate") * F.col("days")).cast(RATE_TYPE),
+            "rate": F.col("resolved.rate").cast(RATE_TYPE),
+            "reason": F.col("resolved.reason"),
+            "total": (F.col("resolved.rate") * F.col("days")).cast(RATE_TYPE),
         }
-    ).drop("_hit")
-    return out if keep_keys else lookup.drop_keys(out)
+    ).drop("resolved")
+    return out if keep_display else out.drop("displayed")
 
 
-def daily_rate(df: DataFrame, lookup: RateLookup) -> DataFrame:
+def daily_rate(df: DataFrame, prices: DataFrame) -> DataFrame:
     """Report rate: ``total / days`` when there are days, else the report-stage fallback.
 
     Adds ``daily_rate``, ``method`` and replaces ``total`` (``rate * days``,
     which is 0, for rows without days).  For rows with days ``total / days``
-    is exactly the row's rate, so the rate is used without dividing.  Match
-    keys already on the rows (see ``price``) are reused.
+    is exactly the row's rate, so the rate is used without dividing.  The
+    report's rate may already be on the rows (see ``price``).
     """
     has_days = F.col("days") > 0
-    keyed_df = df if set(KEY_COLUMNS).issubset(df.columns) else lookup.with_keys(df)
-    keyed_df = keyed_df.withColumn("_disp", F.when(~has_days, lookup.resolve_display()))
-    rate = F.when(has_days, F.col("rate")).otherwise(F.col("_disp.rate")).cast(RATE_TYPE)
-    out = keyed_df.withColumns(
+    joined = df if "displayed" in df.columns else with_prices(df, prices, "displayed")
+    rate = F.when(has_days, F.col("rate")).otherwise(F.col("displayed.rate")).cast(RATE_TYPE)
+    return joined.withColumns(
         {
             "daily_rate": rate,
-            "method": F.when(has_days, F.lit("calc_from_total")).otherwise(F.col("_disp.reason")),
+            "method": F.when(has_days, F.lit("calc_from_total")).otherwise(F.col("displayed.reason")),
             "total": F.when(has_days, F.col("total")).otherwise(rate * F.col("days")).cast(RATE_TYPE),
         }
-    )
-    return lookup.drop_keys(out.drop("_disp"))
+    ).drop("displayed")
 
 
 def split_cost(df: DataFrame, employer_share: Decimal = Decimal("0.8")) -> DataFrame:

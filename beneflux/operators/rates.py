@@ -1,11 +1,12 @@
 """Daily voucher rate lookup: dimension building and the pricing cascades.
 
-The rate sheet is a hand-kept lookup (state names, state codes, union names),
-usually of a few dozen rows.  ``build_rate_dimension`` turns it into a
-``(kind, lookup_key, rate, position)`` table with Spark.  Pricing then folds
-that dimension into literal maps and lists (``RateLookup``), so every roster
-row is priced inside one projection: no join, no shuffle, and the roster can
-neither gain nor lose rows.  Sheets of any length take the same way.
+The rate sheet names states, state codes and unions.  ``build_rate_dimension``
+turns it into a ``(kind, lookup_key, rate, position)`` table.  A rate depends
+only on a person's place: union name, state name and state code.  There are
+few distinct places, however many people, so ``price_places`` looks up each of
+them once, by joins with the dimension, and ``with_prices`` joins the result to
+the people.  Spark broadcasts the priced places if they are small enough and
+shuffles both sides otherwise.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beneflux.functions.money import RATE_TYPE, clean_money, repair_scale
-from beneflux.functions.states import CODE_TO_NAME, NAME_TO_CODE, state_tokens
+from beneflux.functions.states import NAME_TO_CODE, state_name_of, state_tokens
 from beneflux.functions.text import normalize_key, strip_upper
+from beneflux.sources.storage import saved
 
 
 def rate_values(rates: DataFrame, lo: int = 10, hi: int = 100) -> DataFrame:
@@ -82,192 +84,126 @@ def build_rate_dimension(rates: DataFrame, lo: int = 10, hi: int = 100) -> DataF
     return merged.select("kind", "lookup_key", "rate", F.row_number().over(w).cast("int").alias("position"))
 
 
-def sql_string(value: str) -> str:
-    """A Spark SQL string literal for ``value``."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+# What the rate of a person depends on.
+PLACE = ("union_name", "state", "uf")
 
+# The ways to find a rate, in the order in which the cascades try them.
+TIERS = ("union_raw", "union_norm", "by_state", "by_token", "by_substring")
 
-# Helper columns holding each row's match keys while a cascade is evaluated.
-UNION_RAW = "_rk_union"
-UNION_NORM = "_rk_union_norm"
-UNION_TOKENS = "_rk_tokens"
-STATE_RAW = "_rk_state"
-STATE_NORM = "_rk_state_norm"
-UF_RAW = "_rk_uf"
-UF_NORM = "_rk_uf_norm"
-KEY_COLUMNS = (UNION_RAW, UNION_NORM, UNION_TOKENS, STATE_RAW, STATE_NORM, UF_RAW, UF_NORM)
 
-# State names are already unaccented, upper-case and single-spaced, so a
-# name is its own normalized key.
-assert all(name == " ".join(name.split()) and name.isascii() and name.isupper() for name in CODE_TO_NAME.values())
+def _candidates() -> Column:
+    """Every key that a place can be looked up by, except parts of its union name: (tier, kind, key, label)."""
 
+    def candidate(tier: str, kind: str, key: Column, label: Column) -> Column:
+        return F.struct(F.lit(tier).alias("tier"), F.lit(kind).alias("kind"), key.alias("key"), label.alias("label"))
 
-class RateLookup:
-    """A rate dimension folded into literal maps and lists.
+    def both(tier: str, key: Column, label: Column) -> list[Column]:
+        return [candidate(tier, kind, key, label) for kind in ("raw", "norm")]
 
-    Usage: ``lookup.with_keys(df)`` adds each row's match keys once (trimmed
-    and normalized union, state and uf, and the union's state tokens); the
-    tier methods then return expressions over those columns, and
-    ``lookup.drop_keys(df)`` removes them.  Each literal map is built once
-    per lookup and shared by every expression that probes it.
-    """
+    union = F.col("_union")
+    none = F.lit(None).cast("string")
+    fixed = [candidate("union_raw", "raw", union, none), candidate("union_norm", "norm", F.when(union.isNotNull(), F.col("_union_norm")), none)]
+    for label, column in (("ESTADO", "state"), ("UF", "uf")):
+        raw = strip_upper(column)
+        for key in (raw, F.when(F.col(column).isNotNull(), normalize_key(column)), state_name_of(raw)):
+            fixed += both("by_state", key, F.lit(label))
+    of_token = lambda t: F.array(*both("by_token", t, t), *both("by_token", state_name_of(t), t))
+    tokens = F.when(F.col("_union_norm") != "", state_tokens("union_name")).otherwise(F.array().cast("array<string>"))
+    return F.concat(F.array(*fixed), F.flatten(F.transform(tokens, of_token)))
+
+
+def keys_within(names: DataFrame, name: str, keys: DataFrame, whole_word: bool = False) -> DataFrame:
+    """For each distinct name the first key, by position, that stands anywhere inside it.
 
-    def __init__(
-        self,
-        raw: dict[str, Decimal],
-        norm: dict[str, Decimal],
-        norm_order: tuple[str, ...],
-        whole_word: bool = False,
-    ):
-        self.raw = raw
-        self.norm = norm
-        self.norm_order = norm_order
-        # Substring tier: plain containment (so 'PR' matches inside 'EMPRESAS'),
-        # or, with whole_word, only keys standing as whole words of the name.
-        self.whole_word = whole_word
-        self._cols: dict[str, Column] = {}
-
-    @classmethod
-    def from_dimension(cls, dim: DataFrame) -> "RateLookup":
-        raw: dict[str, Decimal] = {}
-        norm: list[tuple[int, str, Decimal]] = []
-        for r in dim.collect():
-            if r["kind"] == "raw":
-                raw[r["lookup_key"]] = r["rate"]
-            else:
-                norm.append((r["position"], r["lookup_key"], r["rate"]))
-        norm.sort()
-        return cls(raw, {k: v for _, k, v in norm}, tuple(k for _, k, _ in norm))
-
-    @classmethod
-    def from_sheet(cls, rates: DataFrame, lo: int = 10, hi: int = 100, whole_word: bool = False) -> "RateLookup":
-        lookup = cls.from_dimension(build_rate_dimension(rates, lo, hi))
-        lookup.whole_word = whole_word
-        return lookup
-
-    # -- literal expressions -------------------------------------------------
-    def _literal_map(self, name: str, d: dict) -> Column:
-        """The dictionary as one literal map expression (built once, as SQL text)."""
-        if name not in self._cols:
-            if not d:
-                self._cols[name] = F.create_map().cast(f"map<string,{RATE_TYPE}>")
-            else:
-                body = ", ".join(f"{sql_string(k)}, CAST({v} AS {RATE_TYPE})" for k, v in d.items())
-                self._cols[name] = F.expr(f"map({body})")
-        return self._cols[name]
-
-    def _names(self) -> Column:
-        if "names" not in self._cols:
-            body = ", ".join(f"{sql_string(code)}, {sql_string(name)}" for code, name in CODE_TO_NAME.items())
-            self._cols["names"] = F.expr(f"map({body})")
-        return self._cols["names"]
-
-    def _rates(self) -> Column:
-        """One map for both kinds of keys, told apart by their first character."""
-        return self._literal_map("all", {f"r{k}": v for k, v in self.raw.items()} | {f"n{k}": v for k, v in self.norm.items()})
-
-    def raw_rate(self, key: Column) -> Column:
-        return F.try_element_at(self._rates(), F.concat(F.lit("r"), key))
-
-    def norm_rate(self, key: Column) -> Column:
-        return F.try_element_at(self._rates(), F.concat(F.lit("n"), key))
-
-    @staticmethod
-    def _candidate(key: Column, reason_raw: Column | str, reason_norm: Column | str) -> list[Column]:
-        """A key to look up as raw and then as normalized, each with the reason that a hit gives."""
-        as_column = lambda x: F.lit(x) if isinstance(x, str) else x
-        return [
-            F.struct(F.concat(F.lit(kind), key).alias("key"), as_column(reason).alias("reason"))
-            for kind, reason in (("r", reason_raw), ("n", reason_norm))
-        ]
-
-    def _first_hit(self, candidates: Column) -> Column:
-        """Rate and reason of the first candidate in a list that has a rate, else null."""
-        rates = self._rates()
-        found = F.transform(candidates, lambda c: F.struct(F.try_element_at(rates, c["key"]).alias("rate"), c["reason"].alias("reason")))
-        return F.try_element_at(F.filter(found, lambda h: h["rate"].isNotNull()), F.lit(1))
-
-    # -- match keys ------------------------------------------------------------
-    @staticmethod
-    def with_keys(df: DataFrame, union: str = "union_name", state: str | None = "state", uf: str | None = "uf") -> DataFrame:
-        """Add each row's match keys as helper columns (computed once per row)."""
-        u = strip_upper(union)
-        cols = {
-            UNION_RAW: F.when(u != "", u),
-            UNION_NORM: normalize_key(union),
-            UNION_TOKENS: state_tokens(union),
-        }
-        for raw_name, norm_name, src in ((STATE_RAW, STATE_NORM, state), (UF_RAW, UF_NORM, uf)):
-            if src is None:
-                cols[raw_name] = F.lit(None).cast("string")
-                cols[norm_name] = F.lit(None).cast("string")
-            else:
-                cols[raw_name] = strip_upper(src)
-                cols[norm_name] = F.when(F.col(src).isNotNull(), normalize_key(src))
-        return df.withColumns(cols)
-
-    @staticmethod
-    def drop_keys(df: DataFrame) -> DataFrame:
-        return df.drop(*KEY_COLUMNS)
-
-    # -- tiers ---------------------------------------------------------------
-    def exact(self) -> tuple[Column, Column]:
-        """(raw_rate, norm_rate) for the trimmed, upper-cased union; blank gives nulls."""
-        u = F.col(UNION_RAW)
-        return self.raw_rate(u), F.when(u.isNotNull(), self.norm_rate(F.col(UNION_NORM)))
-
-    def _state_candidates(self, prefix: str) -> list[Column]:
-        out: list[Column] = []
-        for label, raw_col, norm_col in (("ESTADO", STATE_RAW, STATE_NORM), ("UF", UF_RAW, UF_NORM)):
-            r = F.col(raw_col)
-            for key in (r, F.col(norm_col), F.try_element_at(self._names(), r)):
-                out += self._candidate(key, f"{prefix}:{label}", f"{prefix}_norm:{label}")
-        return out
-
-    def _token_candidates(self, prefix: str) -> Column:
-        """Candidates of the standalone state codes in the union name, left to right."""
-
-        def of_token(t: Column) -> Column:
-            reasons = (F.concat(F.lit(f"{prefix}:"), t), F.concat(F.lit(f"{prefix}_norm:"), t))
-            return F.array(*self._candidate(t, *reasons), *self._candidate(F.try_element_at(self._names(), t), *reasons))
-
-        tokens = F.when(F.col(UNION_NORM) != "", F.col(UNION_TOKENS))
-        return F.coalesce(F.flatten(F.transform(tokens, of_token)), F.array().cast("array<struct<key:string,reason:string>>"))
-
-    def by_state(self, prefix: str = "match_estado_column") -> Column:
-        """First hit over the state column ('ESTADO') then the uf column ('UF')."""
-        return self._first_hit(F.array(*self._state_candidates(prefix)))
-
-    def by_token(self, prefix: str = "match_uf_in_sindicato") -> Column:
-        """First hit over the standalone state codes in the union name, left to right."""
-        return self._first_hit(self._token_candidates(prefix))
-
-    def by_substring(self, prefix: str = "match_substring_norm") -> Column:
-        """First normalized key, in position order, contained in the normalized union."""
-        keys = [k for k in self.norm_order if k]
-        if not keys:
-            return F.lit(None).cast(f"struct<rate:{RATE_TYPE},reason:string>")
-        if "keys" not in self._cols:
-            self._cols["keys"] = F.expr(f"array({', '.join(map(sql_string, keys))})")
-        name = F.col(UNION_NORM)
-        mark = F.lit(" " if self.whole_word else "")
-        hay = F.concat(mark, name, mark)
-        found = F.filter(self._cols["keys"], lambda k: F.contains(hay, F.concat(mark, k, mark) if self.whole_word else k))
-        key = F.when(name != "", F.try_element_at(found, F.lit(1)))
-        return F.when(key.isNotNull(), F.struct(self.norm_rate(key).alias("rate"), F.concat(F.lit(f"{prefix}:"), key).alias("reason")))
-
-    def _cascade(self, exact: list[Column], state: str, token: str, substring: str, none: str) -> Column:
-        keys = F.concat(F.array(*exact, *self._state_candidates(state)), self._token_candidates(token))
-        missing = F.struct(F.lit(Decimal(0)).cast(RATE_TYPE).alias("rate"), F.lit(none).alias("reason"))
-        return F.coalesce(self._first_hit(keys), self.by_substring(substring), missing)
-
-    def resolve(self) -> Column:
-        """Pricing cascade: exact union, state column, state token, substring, else 0."""
-        exact = self._candidate(F.col(UNION_RAW), "match_exact_sindicato", "")[:1]
-        return self._cascade(exact, "match_estado_column", "match_uf_in_sindicato", "match_substring_norm", "no_match")
-
-    def resolve_display(self) -> Column:
-        """Report cascade: raw exact, normalized exact, state, token, substring, else 0."""
-        raw, norm = F.col(UNION_RAW), F.when(F.col(UNION_RAW).isNotNull(), F.col(UNION_NORM))
-        exact = [self._candidate(raw, "fallback_by_sindicato_raw", "")[0], self._candidate(norm, "", "fallback_by_sindicato_norm")[1]]
-        return self._cascade(exact, "fallback_estado_column", "fallback_uf_in_sindicato", "fallback_substring_norm", "no_valor_found")
+    ``keys`` has lookup_key, rate and position.  The parts of a name that are
+    as long as some key are joined with the keys, so the work for a name
+    depends on its length and not on the number of keys.  With ``whole_word``
+    keys match only between spaces or the ends of the name.  Returns ``name``
+    and ``found`` (position, key, rate); names without a key are left out.
+    """
+    mark = " " if whole_word else ""
+    keys = keys.where("lookup_key <> ''").withColumn("_part", F.concat(F.lit(mark), "lookup_key", F.lit(mark)))
+    lengths = [r[0] for r in keys.select(F.length("_part")).distinct().collect()]  # no more than the longest key has characters
+    text = F.concat(F.lit(mark), F.col(name), F.lit(mark))
+
+    def of_length(n: Column) -> Column:
+        last = F.length(text) - n + 1
+        starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.substring(text, at, n))
+
+    parts = F.flatten(F.transform(F.array(*map(F.lit, sorted(lengths))).cast("array<int>"), of_length))
+    exploded = names.select(name).where(F.col(name) != "").distinct().select(name, F.explode(F.array_distinct(parts)).alias("_part"))
+    hits = exploded.join(keys, "_part")
+    return hits.groupBy(name).agg(F.min(F.struct("position", F.col("lookup_key").alias("key"), "rate")).alias("found"))
+
+
+def _hit(tier: str, prefix: str) -> Column:
+    """Rate and reason of a tier's hit, or null."""
+    found = F.col(tier)
+    if tier == "by_substring":
+        reason = F.concat(F.lit(f"{prefix}:"), found["key"])
+    elif tier.startswith("union"):
+        reason = F.lit(prefix)
+    else:
+        reason = F.concat(F.lit(prefix), F.when(found["kind"] == "norm", F.lit("_norm:")).otherwise(F.lit(":")), found["label"])
+    return F.when(found.isNotNull(), F.struct(found["rate"].alias("rate"), reason.alias("reason")))
+
+
+def price_places(places: DataFrame, rates: DataFrame, lo: int = 10, hi: int = 100, whole_word: bool = False) -> DataFrame:
+    """A table with one row for each distinct place (union_name, state, uf) and its rates.
+
+    ``union_raw`` to ``by_substring`` hold what each tier finds, or null.
+    ``resolved`` is the pricing cascade (exact union, state columns, state
+    codes in the union name, keys inside the union name, else 0) and
+    ``displayed`` the report's, which also tries the exact normalized union;
+    both have a rate and a reason.  The table is written to shared storage, so
+    that its size is known when it is joined.
+    """
+    dimension = saved(build_rate_dimension(rates, lo, hi), "rates").where(F.col("rate").isNotNull())
+    union = strip_upper("union_name")
+    keyed = places.select(*PLACE).distinct().withColumns({"_union": F.when(union != "", union), "_union_norm": normalize_key("union_name")})
+    looked_up = keyed.select(*PLACE, "_union_norm", F.posexplode(_candidates()).alias("at", "c")).select("*", "c.*").join(
+        dimension.select("kind", F.col("lookup_key").alias("key"), "rate"), ["kind", "key"], "left"
+    )
+    hit = F.when(F.col("rate").isNotNull(), F.struct("at", "rate", "kind", "label"))
+    tiers = looked_up.groupBy(*PLACE, "_union_norm").agg(*[F.min(F.when(F.col("tier") == t, hit)).alias(t) for t in TIERS[:-1]])
+    within = keys_within(keyed, "_union_norm", dimension.where("kind = 'norm'"), whole_word).withColumnRenamed("found", "by_substring")
+    found = tiers.join(within, "_union_norm", "left")
+
+    def cascade(prefixes: dict[str, str], missing: str) -> Column:
+        none = F.struct(F.lit(Decimal(0)).cast(RATE_TYPE).alias("rate"), F.lit(missing).alias("reason"))
+        return F.coalesce(*[_hit(tier, prefix) for tier, prefix in prefixes.items()], none)
+
+    priced = found.select(*PLACE, *TIERS).withColumns({
+        "resolved": cascade(RESOLVED, "no_match"),
+        "displayed": cascade(DISPLAYED, "no_valor_found"),
+    })
+    return saved(priced, "priced-places")
+
+
+# Reasons that each tier gives, in the order of the cascades.
+RESOLVED = {
+    "union_raw": "match_exact_sindicato",
+    "by_state": "match_estado_column",
+    "by_token": "match_uf_in_sindicato",
+    "by_substring": "match_substring_norm",
+}
+DISPLAYED = {
+    "union_raw": "fallback_by_sindicato_raw",
+    "union_norm": "fallback_by_sindicato_norm",
+    "by_state": "fallback_estado_column",
+    "by_token": "fallback_uf_in_sindicato",
+    "by_substring": "fallback_substring_norm",
+}
+
+
+def tier_hit(tier: str) -> Column:
+    """Rate and reason that one tier of the pricing cascade gives, or null; for rows joined with their prices."""
+    return _hit(tier, RESOLVED[tier])
+
+
+def with_prices(df: DataFrame, prices: DataFrame, *columns: str) -> DataFrame:
+    """All rows with the named columns of their place in ``prices``; never adds or drops rows."""
+    small = prices.select(*[F.col(c).alias(f"_place_{c}") for c in PLACE], *columns)
+    same = [df[c].eqNullSafe(small[f"_place_{c}"]) for c in PLACE]
+    return df.join(small, same, "left").drop(*[f"_place_{c}" for c in PLACE])

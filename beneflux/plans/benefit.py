@@ -7,7 +7,7 @@ exposes each stage as a DataFrame:
            -> daily rate -> cost split + notes -> report (+ audit trail)
 
 Nothing runs until an action; Catalyst prunes and pipelines the stages.
-The rate sheet is folded into literal expressions once per job (see
+Only the distinct places of the staff are priced ahead, once per job (see
 ``operators.rates``).  ``run_monthly_benefit_job`` in ``plans.runner``
 persists stages, logs and the report with restart support.
 """
@@ -24,14 +24,16 @@ from beneflux.operators import benefits as B
 from beneflux.operators.eligibility import (
     DEFAULT_POLICY,
     EligibilityPolicy,
+    TEXT_COLUMNS,
     exclusion_summary,
+    fill_missing,
     flag_eligibility,
     filter_eligible,
     parse_termination,
     quality_profile,
     validate_roster,
 )
-from beneflux.operators.rates import RateLookup
+from beneflux.operators.rates import PLACE, price_places
 from beneflux.operators.roster import (
     EMP_KEY,
     HOT_KEY_ROWS,
@@ -78,6 +80,15 @@ class BenefitInputs:
         )
 
 
+def staff_places(active: DataFrame) -> DataFrame:
+    """Every place that a validated roster row can have.
+
+    Only the active sheet tells places; people on other sheets alone have none.
+    """
+    nowhere = active.sparkSession.range(1).select(*[F.lit(None).cast("string").alias(c) for c in PLACE])
+    return fill_missing(active.select(*PLACE).distinct().unionByName(nowhere), TEXT_COLUMNS, ())
+
+
 @dataclass
 class BenefitJob:
     """Lazily built stages of the monthly benefit job."""
@@ -128,8 +139,9 @@ class BenefitJob:
 
     # -- stages --------------------------------------------------------------
     @functools.cached_property
-    def rate_lookup(self) -> RateLookup:
-        return RateLookup.from_sheet(self.inputs.rates, whole_word=self.policy.whole_word_rates)
+    def prices(self) -> DataFrame:
+        """The priced places of all staff."""
+        return price_places(staff_places(self.inputs.active), self.inputs.rates, whole_word=self.policy.whole_word_rates)
 
     @functools.cached_property
     def with_days(self) -> DataFrame:
@@ -142,16 +154,16 @@ class BenefitJob:
         return B.apply_termination_rule(self.with_days, i.terminations, i.scope, self.policy, self.hot)
 
     @functools.cached_property
-    def priced_with_keys(self) -> DataFrame:
-        return B.price(self.after_rule, self.rate_lookup, keep_keys=True).withColumn("priced_total", F.col("total"))
+    def priced_for_display(self) -> DataFrame:
+        return B.price(self.after_rule, self.prices, keep_display=True).withColumn("priced_total", F.col("total"))
 
     @functools.cached_property
     def priced(self) -> DataFrame:
-        return self.rate_lookup.drop_keys(self.priced_with_keys)
+        return self.priced_for_display.drop("displayed")
 
     @functools.cached_property
     def with_daily_rate(self) -> DataFrame:
-        return B.daily_rate(self.priced_with_keys, self.rate_lookup)
+        return B.daily_rate(self.priced_for_display, self.prices)
 
     @functools.cached_property
     def full(self) -> DataFrame:

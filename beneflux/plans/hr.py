@@ -23,7 +23,7 @@ from beneflux.operators.eligibility import (
     in_range_or_zero,
     leave_status,
 )
-from beneflux.operators.rates import RateLookup, build_rate_dimension
+from beneflux.operators.rates import build_rate_dimension, price_places, tier_hit, with_prices
 from beneflux.operators.roster import (
     EMP_KEY,
     ROSTER_COLUMNS,
@@ -174,73 +174,48 @@ def rate_dimension(spark: SparkSession, root: str) -> DataFrame:
     return build_rate_dimension(_t(spark, root).union_rates)
 
 
-def _lookup(spark: SparkSession, root: str) -> RateLookup:
-    return RateLookup.from_sheet(_t(spark, root).union_rates)
-
-
-def _keyed_staff(spark: SparkSession, root: str, union=None) -> tuple[RateLookup, DataFrame]:
-    lk = _lookup(spark, root)
-    a = _t(spark, root).staff_active
-    if union is not None:
-        a = a.withColumn("_union", union)
-        return lk, lk.with_keys(a, union="_union")
-    return lk, lk.with_keys(a)
+def _staff_prices(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """All active staff with what the named columns of the priced places hold for them."""
+    t = _t(spark, root)
+    return with_prices(t.staff_active, price_places(t.staff_active, t.union_rates), *columns)
 
 
 def exact_union_rates(spark: SparkSession, root: str) -> DataFrame:
     """Rate of each staff row by exact union name, raw and normalized."""
-    lk, a = _keyed_staff(spark, root)
-    raw, norm = lk.exact()
-    return a.select(*ROW_ID, "union_name", raw.alias("raw_rate"), norm.alias("norm_rate"))
+    a = _staff_prices(spark, root, "union_raw", "union_norm")
+    return a.select(*ROW_ID, "union_name", F.col("union_raw.rate").alias("raw_rate"), F.col("union_norm.rate").alias("norm_rate"))
 
 
 def state_column_rates(spark: SparkSession, root: str) -> DataFrame:
     """Rate of each staff row from its state name or code columns."""
-    lk, a = _keyed_staff(spark, root)
-    hit = lk.by_state()
-    return a.select(*ROW_ID, "state", "uf", hit.rate.alias("rate"), hit.reason.alias("reason"))
+    hit = tier_hit("by_state")
+    return _staff_prices(spark, root, "by_state").select(*ROW_ID, "state", "uf", hit.rate.alias("rate"), hit.reason.alias("reason"))
 
 
 def token_rates(spark: SparkSession, root: str) -> DataFrame:
     """Rate from the leftmost state code in the union name that has a rate."""
-    lk, a = _keyed_staff(spark, root)
-    hit = a.withColumn("_hit", lk.by_token())
-    return hit.select(
-        *ROW_ID,
-        "union_name",
-        F.split_part(F.col("_hit.reason"), F.lit(":"), F.lit(2)).alias("token"),
-        F.col("_hit.rate").alias("rate"),
-        F.col("_hit.reason").alias("reason"),
+    hit = tier_hit("by_token")
+    return _staff_prices(spark, root, "by_token").select(
+        *ROW_ID, "union_name", F.col("by_token.label").alias("token"), hit.rate.alias("rate"), hit.reason.alias("reason")
     )
 
 
 def substring_rates(spark: SparkSession, root: str) -> DataFrame:
     """Rate from the first normalized rate key contained in the normalized union name."""
-    lk, a = _keyed_staff(spark, root)
-    hit = a.withColumn("_hit", lk.by_substring())
-    return hit.select(
-        *ROW_ID,
-        "union_name",
-        F.substring(F.col("_hit.reason"), len("match_substring_norm:") + 1, 1 << 30).alias("matched_key"),
-        F.col("_hit.rate").alias("rate"),
-        F.col("_hit.reason").alias("reason"),
+    hit = tier_hit("by_substring")
+    return _staff_prices(spark, root, "by_substring").select(
+        *ROW_ID, "union_name", F.col("by_substring.key").alias("matched_key"), hit.rate.alias("rate"), hit.reason.alias("reason")
     )
 
 
 def resolved_rates(spark: SparkSession, root: str) -> DataFrame:
     """Pricing cascade over every staff row: one rate and its reason."""
-    lk, a = _keyed_staff(spark, root)
-    hit = a.withColumn("_hit", lk.resolve())
-    return hit.select(*ROW_ID, "union_name", F.col("_hit.rate").alias("rate"), F.col("_hit.reason").alias("reason"))
+    return _staff_prices(spark, root, "resolved").select(*ROW_ID, "union_name", "resolved.*")
 
 
 def display_rates(spark: SparkSession, root: str) -> DataFrame:
     """Report-stage cascade over every staff row (extra normalized exact tier)."""
-    lk, a = _keyed_staff(spark, root, union=ustrip("union_name"))
-    hit = a.withColumn("_hit", lk.resolve_display())
-    return hit.select(
-        *ROW_ID, F.col("_union").alias("union_name"), F.col("_hit.rate").alias("rate"), F.col("_hit.reason").alias("reason")
-    )
+    return _staff_prices(spark, root, "displayed").select(*ROW_ID, ustrip("union_name").alias("union_name"), "displayed.*")
 
 
 # -- roster --------------------------------------------------------------------

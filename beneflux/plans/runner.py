@@ -47,10 +47,9 @@ from beneflux.operators.eligibility import (
     quality_profile,
     validate_roster,
 )
-from beneflux.operators.rates import RateLookup
+from beneflux.operators.rates import price_places
 from beneflux.operators.roster import EMP_KEY, SALT, UNIFIED_ORDER, build_roster, extract_sides, hot_keys, key_spine
 from beneflux.plans.benefit import BenefitInputs
-from beneflux.session import checkpoint_root
 from beneflux.sources.storage import finished_writes
 from beneflux.sources.sinks import write_report_by_period, write_semicolon_csv, write_stage_logs
 
@@ -136,7 +135,6 @@ def run_monthly_benefit_job(
     run_path = os.path.join(out, "runs", new_label())
     i = inputs
 
-    checkpoint_root(spark)
     spine = key_spine(extract_sides(i.active, i.vacations, i.terminations, i.hires))
     hot = hot_keys(spine)
     roster = store.stage(
@@ -162,10 +160,10 @@ def run_monthly_benefit_job(
 
     days = store.stage("days", lambda: B.payable_days(validated, i.working_days, i.vacations, i.leave, policy, hot))
     rule = store.stage("termination", lambda: B.apply_termination_rule(days, i.terminations, i.scope, policy, hot))
-    lookup = RateLookup.from_sheet(i.rates, whole_word=policy.whole_word_rates)
-    priced = store.stage("pricing", lambda: B.price(rule, lookup).withColumn("priced_total", F.col("total")))
+    prices = price_places(validated, i.rates, whole_word=policy.whole_word_rates)
+    priced = store.stage("pricing", lambda: B.price(rule, prices).withColumn("priced_total", F.col("total")))
 
-    with_rate = B.daily_rate(priced, lookup)
+    with_rate = B.daily_rate(priced, prices)
     full = B.split_cost(with_rate.withColumn("notes", B.notes(policy.cutoff_day)), policy.employer_share)
     full = full.withColumn("daily_rate_rounded", F.col("daily_rate")).withColumn("total_rounded", F.col("total"))
 

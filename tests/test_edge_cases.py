@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from beneflux.functions.text import normalize_key
 from beneflux.operators.benefits import split_cost
 from beneflux.operators.invoices import search_rows
-from beneflux.operators.rates import RateLookup
+from beneflux.operators.rates import price_places, with_prices
 from beneflux.operators.roster import conform_days_sheet, conform_rate_sheet
 from beneflux.sources.tables import schema_of
 
@@ -45,17 +45,19 @@ def test_keys_decompose_characters_fully(spark, text, key):
     assert spark.createDataFrame([(text,)], "t string").select(normalize_key("t")).first()[0] == key
 
 
-def test_a_rate_sheet_may_have_thousands_of_keys(spark):
-    sheet = spark.range(5000).select(
+def test_a_rate_sheet_may_have_many_keys(spark):
+    sheet = spark.range(100_000).select(
         F.format_string("SIND UNIDADE %05d", "id").alias("rate_key"), F.format_string("R$ %d,00", F.col("id") % 80 + 12).alias("rate_text"),
         (F.col("id") + 2).alias("src_row"),
     )
-    lookup = RateLookup.from_sheet(sheet)
     staff = spark.createDataFrame(
-        [("sind unidade 04999", None, None), ("O SIND UNIDADE 00042 DO SUL", None, None), ("outro", None, None)], "union_name string, state string, uf string"
+        [("O SIND UNIDADE 00042 DO SUL", None, None), ("outro", None, None), ("sind unidade 04999", None, None)] * 2, "union_name string, state string, uf string"
     )
-    hits = lookup.with_keys(staff).select(lookup.resolve().alias("h")).collect()
-    assert [(int(r.h.rate), r.h.reason.split(":")[0]) for r in hits] == [(51, "match_exact_sindicato"), (54, "match_substring_norm"), (0, "no_match")]
+    priced = with_prices(staff, price_places(staff, sheet), "resolved").orderBy("union_name")
+    hits = [(int(r.resolved.rate), r.resolved.reason.split(":")[0]) for r in priced.collect()]
+    assert hits == [(54, "match_substring_norm")] * 2 + [(0, "no_match")] * 2 + [(51, "match_exact_sindicato")] * 2
+    plan = priced._jdf.queryExecution().executedPlan().toString()
+    assert "UNIDADE 0" not in plan
 
 
 def test_any_share_adds_up_to_the_total(spark):

@@ -70,13 +70,12 @@ def test_summarize_matches_item_totals(spark, data_dir):
 
 
 def test_whole_word_substring_matching(spark):
-    from beneflux.operators.rates import RateLookup
+    from beneflux.operators.rates import price_places, with_prices
 
     # made-up rate sheet and union names for the test
     rates = spark.createDataFrame([("Paraná", "35", 1)], "rate_key string, rate_text string, src_row bigint")
-    staff = spark.createDataFrame([("SIND EMPRESAS",), ("SIND PR LESTE",)], "union_name string")
+    staff = spark.createDataFrame([("SIND EMPRESAS", None, None), ("SIND PR LESTE", None, None)], "union_name string, state string, uf string")
     for whole, want in ((False, ["match_substring_norm:PR", "match_uf_in_sindicato:PR"]),
                         (True, ["no_match", "match_uf_in_sindicato:PR"])):
-        lk = RateLookup.from_sheet(rates, whole_word=whole)
-        got = [r.reason for r in lk.with_keys(staff, state=None, uf=None).select(lk.resolve().reason.alias("reason")).collect()]
-        assert got == want
+        priced = with_prices(staff, price_places(staff, rates, whole_word=whole), "resolved")
+        assert [r.resolved.reason for r in priced.orderBy("union_name").collect()] == want

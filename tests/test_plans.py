@@ -9,6 +9,7 @@ import re
 import pytest
 
 from beneflux.plans import hr, invoices
+from beneflux.plans.benefit import BenefitJob
 
 
 def plan_text(df) -> str:
@@ -22,9 +23,17 @@ def test_report_plan_is_jvm_only(spark, data_dir):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
-def test_pricing_needs_no_join_for_rates(spark, data_dir):
+def test_pricing_joins_each_row_with_its_place_only(spark, data_dir):
+    """Staff rows aren't shuffled for their rates, and no rate or key of the sheet stands in the plan."""
     plan = plan_text(hr.resolved_rates(spark, os.path.join(data_dir, "sf0.01")))
-    assert "Join" not in plan and "Exchange" not in plan
+    assert plan.count("BroadcastHashJoin") == 1 and "hashpartitioning" not in plan
+    assert "PARANA" not in plan and "36.0" not in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_place_of_the_roster_is_priced(spark, data_dir, folder):
+    job = BenefitJob.from_folder(spark, os.path.join(data_dir, folder))
+    assert job.priced.where("rate IS NULL OR reason IS NULL").count() == 0
 
 
 def test_day_filter_reaches_scan(spark, data_dir):
