@@ -3,20 +3,23 @@
 Each task counts the phrases of its texts in a HAT-trie: a shallow trie over
 words whose leaves are hash tables of the words that follow.  A table that
 grows too large bursts into one table for each next word.  When the trie holds
-too many phrases, its largest subtrees leave it as sorted runs, and Spark adds
-the counts of all runs.  So neither the texts of a task nor the number of
+too many phrases, its largest subtrees leave it as sorted runs, and the runs of all
+tasks are merged by their first words.  So neither the texts of a task nor the number of
 phrases is bounded by its memory.
 
-Phrases are counted in three steps: words, pairs, and all longer ones.  A
-phrase can be frequent only if its words and pairs are, so each step leaves
-out what the one before has shown to be rare.  Tasks know the frequent ones by
-a bit map of fixed size.  Phrases that share a bit with a frequent one are
-counted for nothing; none is missed, however full the map gets.
+A phrase can be frequent only if all shorter ones inside it are.  So words,
+then pairs, then longer phrases are first summed by hash, in a table of fixed
+size, and only phrases whose parts have large enough sums go on to the next
+size and at last into the trie.  Phrases that share a place with frequent ones
+are counted for nothing; none is missed, however full the table gets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +34,10 @@ LEAST_TIMES = 100  # a phrase that occurs less often is no candidate
 LONGEST = 5  # words of a phrase
 BURST = 4_096  # phrases in a hash table before it is dealt out over their next word
 HELD = 400_000  # phrases in the trie of a task before its largest subtrees are written out
-MAP_BITS = 1 << 26  # 8 MB, whatever the number of frequent phrases
-RUN_ROWS = 50_000  # rows handed to Spark at a time
+MAP_BITS = 1 << 25  # places of the table of sums; a map of the large ones takes 4 MB
+BLOCK = 1 << 14  # places that are added up at a time
+TALLIED = 1 << 21  # places that a task sums before it hands them to Spark
+PARTS = 4_096  # partitions of phrases by their first two words, in which runs are merged
 
 BREAKS = np.zeros(256, bool)
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -47,11 +52,10 @@ class _Branch(dict):
 class PhraseTrie:
     """Counts of phrases (words joined by spaces) by language.
 
-    Tables burst only down to ``depth`` words, one less than the shortest
-    phrase has.
+    Tables burst only down to ``depth`` words.
     """
 
-    def __init__(self, depth: int, burst: int = BURST):
+    def __init__(self, depth: int = 2, burst: int = BURST):
         self.depth, self.burst = depth, burst
         self.root, self.held = _Branch(), 0
 
@@ -100,113 +104,198 @@ def _size(node: dict) -> int:
 
 
 def _in_order(node: dict, before: bytes) -> Iterator[tuple[bytes, int]]:
-    start = before + b" " if before else b""
     for rest in sorted(node):
+        phrase = before + b" " + rest if before and rest else before or rest
         if type(node) is _Branch:
-            yield from _in_order(node[rest], start + rest)
+            yield from _in_order(node[rest], phrase)
         else:
-            yield start + rest, node[rest]
+            yield phrase, node[rest]
 
 
-def _pair_codes(codes: np.ndarray) -> np.ndarray:
-    """One code for each two neighbouring words."""
-    return mix(codes[:-1] * np.uint64(31) + codes[1:])
+@dataclass
+class _Texts:
+    """The words of some texts, and which neighbours stand in one piece."""
+
+    chunk: Chunk
+    words: Words
+    row: np.ndarray
+    joined: np.ndarray
+
+    def phrases(self, maps: Sequence[np.ndarray], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size: whether a phrase that may be frequent begins at a word, and its place in the table of sums.
+
+        The maps tell the frequent places of phrases of one word, of two, and so on.
+        """
+        h = codes = self.words.hashes
+        open_ = np.ones(len(h), bool)
+        for size in range(1, longest + 1):
+            if size > 1:
+                codes = mix(codes[:-1] * np.uint64(31) + h[size - 1 :])
+                open_ = open_[:-1] & open_[1:] & self.joined[: len(codes)]
+            places = codes % np.uint64(MAP_BITS)
+            if size <= len(maps):
+                open_ = open_ & _in_map(maps[size - 1], places)
+            yield open_, places
+
+
+def _words_of(texts: pa.Array) -> Iterator[_Texts]:
+    for chunk in chunks(texts):
+        words = split(chunk, SEPARATORS)
+        if len(words.starts):
+            row = np.repeat(np.arange(chunk.rows), np.diff(words.of_row))
+            breaks = np.concatenate([[0], np.cumsum(BREAKS[chunk.data])])
+            joined = (breaks[words.ends[:-1]] == breaks[words.starts[1:]]) & (row[1:] == row[:-1])
+            yield _Texts(chunk, words, row, joined)
 
 
 def _in_map(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    at = codes % np.uint64(MAP_BITS)
-    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+    return (bits[codes >> np.uint64(6)] >> (codes & np.uint64(63))) & np.uint64(1) == 1
+
+
+def frequent_places(texts: DataFrame, size: int, least: int, known: Broadcast) -> np.ndarray:
+    """A map of the places whose phrases of ``size`` words occur ``least`` times or more together.
+
+    ``known`` has the maps of all smaller sizes.
+    """
 
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        new, waiting = [], 0
 
-def bit_map(frequent: DataFrame, words: int) -> np.ndarray:
-    """A map with a bit set for each phrase of one or two words in the column phrase."""
+        def summed() -> tuple[np.ndarray, np.ndarray]:
+            found, each = np.unique(np.concatenate([places, *new]), return_inverse=True)
+            return found, np.bincount(each, np.concatenate([times, np.ones(waiting)])).astype(np.int64)
+
+        def blocks() -> pa.RecordBatch:
+            first = np.flatnonzero(np.diff(places // BLOCK, prepend=-1))
+            packed = [
+                pa.array([part.tobytes() for part in np.split(column, first[1:])] if len(first) else [], pa.binary())
+                for column in ((places % BLOCK).astype("<u2"), times.astype("<u8"))
+            ]
+            return pa.RecordBatch.from_arrays([pa.array(places[first] // BLOCK), *packed], ["block", "places", "times"])
+
+        for batch in batches:
+            for some in _words_of(batch.column(0)):
+                *_, (open_, codes) = some.phrases(known.value, size)
+                new.append(codes[open_].astype(np.int64))
+                waiting += len(new[-1])
+                if waiting > TALLIED:
+                    places, times = summed()
+                    new, waiting = [], 0
+                    if len(places) > TALLIED:
+                        yield blocks()
+                        places, times = places[:0], times[:0]
+        places, times = summed()
+        yield blocks()
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, sums = -1, np.zeros(BLOCK, np.int64)
+
+        def found() -> pa.RecordBatch:
+            large = np.packbits(sums >= least, bitorder="little").tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([large])], ["block", "bits"])
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(0)):
-                codes = split(chunk, SEPARATORS).hashes
-                at = (codes if words == 1 else _pair_codes(codes)[::2]) % np.uint64(MAP_BITS)
-                bits = (np.uint64(1) << (at & np.uint64(63))).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array(bits)], ["block", "bits"])
-
-    found = frequent.select("phrase").mapInArrow(blocks, "block long, bits long").groupBy("block").agg(F.bit_or("bits").alias("bits"))
-    rows, out = found.toArrow(), np.zeros(MAP_BITS // 64, np.uint64)  # at most one row for each 64 bits of the map
-    out[rows["block"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+            for at, places, times in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if at != block:
+                    if block >= 0:
+                        yield found()
+                    block, sums = at, np.zeros(BLOCK, np.int64)
+                sums[np.frombuffer(places, "<u2")] += np.frombuffer(times, "<i8")
+        if block >= 0:
+            yield found()
+
+    tallied = texts.select("text").mapInArrow(tally, "block long, places binary, times binary")
+    rows = tallied.repartition("block").sortWithinPartitions("block").mapInArrow(add, "block long, bits binary").collect()
+    out = np.zeros(MAP_BITS // 64, np.uint64)  # the rows are parts of this map
+    for row in rows:
+        out[row.block * BLOCK // 64 : (row.block + 1) * BLOCK // 64] = np.frombuffer(row.bits, np.uint64)
     return out
 
 
-def phrases_of_texts(texts: pa.Array, shortest: int, longest: int, known: np.ndarray | None) -> Iterator[tuple[int, list[bytes]]]:
-    """Row number and phrases of each text, in lower case and with single spaces.
+def phrases_of_texts(texts: pa.Array, longest: int, maps: Sequence[np.ndarray]) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Row number, number of all words, and phrases of each text that has words.
 
-    ``known`` is the map of frequent words for pairs, or of frequent pairs for
-    longer phrases.
+    Phrases have up to ``longest`` words, and all their parts are in the maps
+    of frequent places; they come in lower case and with single spaces.
     """
-    for chunk in chunks(texts):
-        words = split(chunk, SEPARATORS)
-        n = len(words.starts)
-        if not n:
-            continue
-        row = np.repeat(np.arange(chunk.rows), np.diff(words.of_row))
-        breaks = np.concatenate([[0], np.cumsum(BREAKS[chunk.data])])
-        joined = (breaks[words.ends[:-1]] == breaks[words.starts[1:]]) & (row[1:] == row[:-1])
-        if shortest == 2 and known is not None:
-            frequent = _in_map(known, words.hashes)
-            joined &= frequent[:-1] & frequent[1:]
-        elif known is not None:
-            joined &= _in_map(known, _pair_codes(words.hashes))
-        apart = np.flatnonzero(np.append(~joined, True))
-        reach = apart[np.searchsorted(apart, np.arange(n))] - np.arange(n) + 1  # words up to the next gap
-        first = np.concatenate([np.flatnonzero(reach >= k) for k in range(shortest, longest + 1)])
-        size = np.repeat(np.arange(shortest, longest + 1), [np.count_nonzero(reach >= k) for k in range(shortest, longest + 1)])
+    for some in _words_of(texts):
+        chunk, starts, ends, row = some.chunk, some.words.starts, some.words.ends, some.row
+        of_size = [np.flatnonzero(open_) for open_, _ in some.phrases(maps, longest)]
+        first = np.concatenate(of_size)
+        size = np.repeat(np.arange(longest), list(map(len, of_size)))
         order = np.argsort(first, kind="stable")
-        first, last = first[order], (first + size - 1)[order]
-        wide = np.concatenate([[0], np.cumsum((words.starts[1:] - words.ends[:-1] > 1) | (chunk.data[words.ends[:-1]] == 0x09))])
+        first, last = first[order], (first + size)[order]
+        wide = np.concatenate([[0], np.cumsum((starts[1:] - ends[:-1] > 1) | (chunk.data[ends[:-1]] == 0x09))])
         text = FOLD[chunk.data].tobytes()
-        phrases = [text[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[last].tolist(), strict=True)]
+        phrases = [text[a:b] for a, b in zip(starts[first].tolist(), ends[last].tolist(), strict=True)]
         for i in np.flatnonzero(wide[last] > wide[first]).tolist():
             phrases[i] = b" ".join(phrases[i].split())
         bounds = np.searchsorted(row[first], np.arange(chunk.rows + 1)).tolist()
-        for r in range(chunk.rows):
-            if bounds[r] < bounds[r + 1]:
-                yield chunk.first + r, phrases[bounds[r] : bounds[r + 1]]
+        for r, number in enumerate(np.diff(some.words.of_row).tolist()):
+            if number:
+                yield chunk.first + r, number, phrases[bounds[r] : bounds[r + 1]]
 
 
-def count_phrases(texts: DataFrame, shortest: int, longest: int, known: Broadcast | None = None) -> DataFrame:
-    """How often each phrase occurs in each language: a table (lang, phrase, times).
+def _part(phrase: bytes) -> int:
+    """The partition of all phrases that begin with the same two words."""
+    return crc32(b" ".join(phrase.split(b" ", 2)[:2])) % PARTS
 
-    Takes columns lang and text.
+
+def count_phrases(texts: DataFrame, longest: int, least: int, known: Broadcast) -> DataFrame:
+    """How often each phrase occurs in each language, if ``least`` times or more: a table (lang, phrase, times).
+
+    Takes columns lang and text, and the maps of frequent places of all smaller
+    sizes.  The empty phrase stands for all words of the language.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PhraseTrie(shortest - 1)
-
-        def runs(left: int) -> Iterator[pa.RecordBatch]:
-            rows = []
-            for row in trie.spilled(left):
-                rows.append(row)
-                if len(rows) == RUN_ROWS:
-                    yield _batch(rows)
-                    rows = []
-            if rows:
-                yield _batch(rows)
+        trie, total = PhraseTrie(), Counter()
+
+        def runs(counts: Iterable[tuple[str, bytes, int]]) -> pa.RecordBatch:
+            found: dict[tuple[str, int], tuple[list[bytes], list[int]]] = {}
+            for language, phrase, times in counts:
+                phrases, number = found.setdefault((language, _part(phrase)), ([], []))
+                phrases.append(phrase)
+                number.append(times)
+            rows = [(*key, b"\n".join(phrases), np.array(times, "<i8").tobytes()) for key, (phrases, times) in found.items()]
+            columns = zip(*rows, strict=True) if rows else [()] * 4
+            kinds = (pa.string(), pa.int64(), pa.binary(), pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["lang", "part", "phrases", "times"])
 
         for batch in batches:
             languages = batch.column(0).to_pylist()
-            for row, phrases in phrases_of_texts(batch.column(1), shortest, longest, known.value if known else None):
+            for row, number, phrases in phrases_of_texts(batch.column(1), longest, known.value):
+                total[languages[row]] += number
                 trie.add(languages[row], phrases)
                 if trie.held > HELD:
-                    yield from runs(HELD // 4)
-        yield from runs(0)
+                    yield runs(trie.spilled(HELD // 4))
+        yield runs(trie.spilled())
+        yield runs((language, b"", number) for language, number in total.items())
 
-    found = texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, n long")
-    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("times"))
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, sums = None, Counter()
 
+        def found() -> pa.RecordBatch:
+            kept = [(phrase, times) for phrase, times in sums.items() if times >= least or not phrase]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([at[0]] * len(kept), pa.string()), pa.array([p for p, _ in kept], pa.binary()).cast(pa.string()), pa.array([n for _, n in kept], pa.int64())],
+                ["lang", "phrase", "times"],
+            )
 
-def _batch(rows: list[tuple[str, bytes, int]]) -> pa.RecordBatch:
-    language, phrase, times = zip(*rows, strict=True)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(language), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(times, pa.int64())], ["lang", "phrase", "n"]
-    )
+        for batch in batches:
+            for language, part, phrases, times in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if (language, part) != at:
+                    if at:
+                        yield found()
+                    at, sums = (language, part), Counter()
+                for phrase, number in zip(phrases.split(b"\n"), np.frombuffer(times, "<i8").tolist(), strict=True):
+                    sums[phrase] += number
+        if at:
+            yield found()
+
+    runs = texts.select("lang", "text").mapInArrow(count, "lang string, part long, phrases binary, times binary")
+    return runs.repartition("lang", "part").sortWithinPartitions("lang", "part").mapInArrow(merge, "lang string, phrase string, times long")
 
 
 def _score(together: str, words: str, left: str, right: str) -> Column:
@@ -237,16 +326,14 @@ def collocations(
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.coalesce(F.col(f"`{language}`"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text"))
-    words = saved(count_phrases(texts, 1, 1), "words")
-    frequent = F.col("times") >= least
-    known = context.broadcast(bit_map(words.where(frequent), 1))
-    pairs = saved(count_phrases(texts, 2, 2, known).where(frequent), "word-pairs")
-    known = context.broadcast(bit_map(pairs, 2))
-    longer = saved(count_phrases(texts, 3, LONGEST, known).where(frequent), "phrases")
-
-    candidates = pairs.unionByName(longer).withColumn("_words", F.split("phrase", " ")).withColumn("_size", F.size("_words"))
-    parts = words.where(frequent).unionByName(pairs).unionByName(longer)
-    totals = words.groupBy("lang").agg(F.sum("times").alias("n"))
+    maps: list[np.ndarray] = []
+    for size in range(1, LONGEST):
+        maps.append(frequent_places(texts, size, least, context.broadcast(maps)))
+    counted = saved(count_phrases(texts, LONGEST, least, context.broadcast(maps)), "phrases")
+    totals = counted.where("phrase = ''").select("lang", F.col("times").alias("n"))
+    parts = counted.where("phrase <> ''").withColumn("_words", F.split("phrase", " ")).withColumn("_size", F.size("_words"))
+    candidates = parts.where("_size > 1")
+
     cuts = candidates.select(
         "lang", "phrase", F.col("times").alias("a"), "_words", "_size", F.explode(F.sequence(F.lit(1), F.col("_size") - 1)).alias("cut")
     ).select("lang", "phrase", "a", "cut", _words(F.lit(1), F.col("cut")).alias("first"), _words(F.col("cut") + 1, F.col("_size")).alias("rest"))

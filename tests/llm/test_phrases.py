@@ -50,7 +50,7 @@ def test_collocations_equal_their_definition(spark, least, top, covered):
 
 def test_trie_counts_right_through_bursts_and_spills():
     rnd = random.Random(2)
-    some = [b" ".join(rnd.choice([b"a", b"b", b"cc", b"d"]) for _ in range(rnd.randrange(3, 6))) for _ in range(5_000)]
+    some = [b" ".join(rnd.choice([b"a", b"b", b"cc", b"d"]) for _ in range(rnd.randrange(1, 6))) for _ in range(5_000)]
     trie, got, want = PhraseTrie(2, burst=7), Counter(), Counter(some)
     for i in range(0, len(some), 100):
         trie.add("en" if i % 200 else "fr", some[i : i + 100])
@@ -64,11 +64,15 @@ def test_trie_counts_right_through_bursts_and_spills():
     assert got == want and trie.held == 0
 
 
-def test_rare_words_end_phrases_only_when_the_map_knows_them():
+def test_only_phrases_of_known_words_and_pairs_are_counted():
     texts = pa.array(["A b  c. d e", None, "x"])
     every = np.full(phrases.MAP_BITS // 64, 2**64 - 1, np.uint64)
-    assert [*phrases.phrases_of_texts(texts, 2, 3, every)] == [(0, [b"a b", b"a b c", b"b c", b"d e"])]
-    assert [*phrases.phrases_of_texts(texts, 2, 3, np.zeros_like(every))] == []
+    none = np.zeros_like(every)
+    assert [*phrases.phrases_of_texts(texts, 3, [every, every])] == [
+        (0, 5, [b"a", b"a b", b"a b c", b"b", b"b c", b"c", b"d", b"d e", b"e"]), (2, 1, [b"x"])
+    ]
+    assert [*phrases.phrases_of_texts(texts, 3, [every, none])] == [(0, 5, [b"a", b"b", b"c", b"d", b"e"]), (2, 1, [b"x"])]
+    assert [*phrases.phrases_of_texts(texts, 3, [none])] == [(0, 5, []), (2, 1, [])]
 
 
 def test_score_is_exact_beyond_64_bits(spark):
