@@ -23,6 +23,8 @@ from beneflux.sources.tables import Tables
 
 PAST_PERIODS = ("12/2024", "01/2025", "02/2025", "03/2025", "04/2025")
 
+RERUN_PERIOD = "03/2025"  # written once more after the others, as after a late correction; it supersedes only itself
+
 
 def month_days(period: str) -> tuple[dt.date, dt.date]:
     """First and last day of a month 'MM/YYYY'."""
@@ -40,7 +42,7 @@ def past_rates(t: Tables, period: str, entered_by: dt.date | None = None) -> Dat
     rates = t.past_union_rates.where(F.col("valid_from") <= F.lit(month_days(period)[0]))
     if entered_by is not None:
         rates = rates.where(F.col("entered_on") <= F.lit(entered_by))
-    place = F.unix_date("valid_from").cast("bigint") * 1_000_000 + F.col("src_row")
+    place = F.struct(F.unix_date("valid_from").alias("day"), "src_row")
     return rates.select("rate_key", "rate_text", place.alias("src_row"))
 
 
@@ -69,8 +71,9 @@ def cost_trend(report: DataFrame) -> DataFrame:
 def monthly_cost_trend(spark: SparkSession, root: str) -> DataFrame:
     """Write the reports of all past months and the present one, and follow the cost of each union through them."""
     folder = shared_folder(spark, "reports")
-    for _, job in jobs_of_past_months(spark, root):
-        write_report_by_period(job.report(), folder, period=job.period)
+    jobs = {job.period: job for _, job in jobs_of_past_months(spark, root)}
+    for period in (*jobs, RERUN_PERIOD):
+        write_report_by_period(jobs[period].report(), folder, period=period)
     now = BenefitJob.from_folder(spark, root)
     write_report_by_period(now.report(), folder, period=now.period)
     return cost_trend(read_report_by_period(spark, folder, REPORT_TYPES))

@@ -26,8 +26,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import time
-import uuid
 from dataclasses import dataclass, fields
 from typing import Callable
 
@@ -50,17 +48,12 @@ from beneflux.operators.eligibility import (
 from beneflux.operators.rates import price_places
 from beneflux.operators.roster import EMP_KEY, SALT, UNIFIED_ORDER, build_roster, extract_sides, hot_keys, key_spine
 from beneflux.plans.benefit import BenefitInputs
-from beneflux.sources.storage import finished_writes
+from beneflux.sources.storage import finished_writes, new_label
 from beneflux.sources.sinks import write_report_by_period, write_semicolon_csv, write_stage_logs
 
 STAGES = ("roster", "validated", "days", "termination", "pricing")
 
 
-def new_label() -> str:
-    """A sortable, unique folder label for one write."""
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-
-
 @dataclass
 class StageStore:
     """Writes each stage once and reads it back; committed stages are reused."""

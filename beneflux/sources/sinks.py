@@ -1,8 +1,8 @@
 """Sinks: semicolon CSV exports, the month-partitioned report and per-stage text logs.
 
-All writes go through Spark's committers: a failed job leaves no partial
-output in place, and a dynamic partition overwrite replaces only the
-partitions (months) present in the written data.
+All writes go through Spark's committers and into new folders: a failed job
+leaves no partial output in force, and a finished one supersedes only the
+months present in the written data.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from beneflux.sources.storage import finished_writes, matching_paths, new_label
+
 BOM = "\ufeff"
 
 
@@ -87,37 +89,43 @@ def period_key(period: str | F.Column) -> F.Column:
 
 
 def write_report_by_period(report: DataFrame, path: str, fmt: str = "parquet", period: str | None = None) -> None:
-    """Write report rows into ``path`` partitioned by month; only the written months are replaced.
-
-    Replacing the months present in ``report`` is the purpose of this sink
-    (a rerun of a month supersedes it); other months' folders are untouched,
-    and Spark swaps a month in only after the whole write has committed.
-    With ``period``, that month is replaced even if the report has no rows:
-    a row without a period marks it as empty, and readers pass over it.
+    """Write report rows into a new folder under ``path``, partitioned by month; they supersede those months.
+
+    Readers take each month from the newest folder whose write has finished.
+    So a month changes in one step, a write that fails part-way leaves the old
+    rows in force, and nothing is deleted: superseded folders stay until
+    someone clears them.  With ``period``, that month is superseded even if
+    the report has no rows: a row without a period marks it as empty, and
+    readers pass over it.
     """
     rows = report.withColumn(PERIOD_KEY, period_key(F.col("period")))
     if period is not None and report.isEmpty():
         nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in report.schema.fields]
         rows = report.sparkSession.range(1).select(*nulls, F.lit(_key(period)).alias(PERIOD_KEY))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PERIOD_KEY)
-        .format(fmt)
-        .save(path)
-    )
+    rows.write.partitionBy(PERIOD_KEY).format(fmt).save(f"{path.rstrip('/')}/run={new_label()}")
+
+
+def current_months(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder that holds the rows in force of each written month ('YYYY-MM')."""
+    finished = set(finished_writes(spark, f"{path.rstrip('/')}/run=*"))
+    months = {}
+    for folder in matching_paths(spark, f"{path.rstrip('/')}/run=*/{PERIOD_KEY}=*"):  # in the order of the runs
+        run, _, month = folder.rpartition(f"/{PERIOD_KEY}=")
+        if run in finished:
+            months[month] = folder
+    return months
 
 
 def read_report_by_period(
     spark: SparkSession, path: str, schema: T.StructType | str, periods: list[str] | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Read the month-partitioned report; ``periods`` prunes to those months' folders."""
+    """Read the months in force of the written reports, or only ``periods``; no other month's files are opened."""
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    full = T.StructType(struct.fields + [T.StructField(PERIOD_KEY, T.StringType())])
-    df = spark.read.schema(full).format(fmt).load(path)
-    if periods:
-        df = df.where(F.col(PERIOD_KEY).isin([_key(p) for p in periods]))
-    return df.where(F.col("period").isNotNull()).select(*struct.fieldNames())
+    wanted = None if periods is None else {_key(p) for p in periods}
+    folders = [folder for month, folder in current_months(spark, path).items() if wanted is None or month in wanted]
+    if not folders:
+        return spark.createDataFrame([], struct)
+    return spark.read.schema(struct).format(fmt).load(folders).where(F.col("period").isNotNull())
 
 
 def _key(period: str) -> str:

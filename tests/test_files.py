@@ -7,6 +7,8 @@ import zipfile
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from beneflux.sources import files, sinks
 
 LINE_SCHEMA = "access_key string, item_number int, description string, quantity decimal(18,4), item_total decimal(18,2)"
@@ -148,3 +150,13 @@ def test_stage_logs_round_trip(spark, workdir):
     sinks.write_stage_logs(audit, folder)
     assert sorted(f for f in os.listdir(folder) if not f.startswith(("_", "."))) == ["stage=days", "stage=pricing"]
     assert bag(sinks.read_stage_logs(spark, folder)) == bag(audit)
+
+
+def test_an_unfinished_write_leaves_the_month_in_force(spark, workdir):
+    report = spark.createDataFrame([("1", "05/2025")], "employee_id string, period string")
+    sinks.write_report_by_period(report, workdir)
+    newer = f"{workdir}/run=999999999999999-broken"
+    report.withColumn("employee_id", F.lit("2")).withColumn("period_key", F.lit("2025-05")).write.partitionBy("period_key").parquet(newer)
+    os.remove(f"{newer}/_SUCCESS")  # as if the write had been stopped before its end
+    assert [r.employee_id for r in sinks.read_report_by_period(spark, workdir, report.schema).collect()] == ["1"]
+    assert sinks.read_report_by_period(spark, workdir, report.schema, ["04/2025"]).count() == 0
