@@ -30,7 +30,8 @@ class BenefitPolicy:
     zeroes the days, a later one halves them.  ``employer_share`` of the
     rounded total is the employer's cost.  ``deduct_vacation=False`` keeps
     vacation days from reducing payable days; ``halve_once=True`` skips the
-    second halving of late notified terminations; ``whole_word_rates=True``
+    second halving of late notified terminations, which a row's termination
+    date has halved before; ``whole_word_rates=True``
     lets the substring tier of the rate cascade match whole words only.
     """
 
@@ -171,11 +172,29 @@ def payable_days(
         "vacation_sum", F.coalesce("vacation_sum", F.lit(0)).cast("bigint")
     )
     df = flag_in(df, key_set(leave, "leave", "on_leave"), "on_leave", hot)
+    return df.withColumn("days", days_to_pay(F.col("vacation_sum") if policy.deduct_vacation else F.lit(0)))
+
+
+def days_to_pay(vacation: Column) -> Column:
+    """Payable days of a row with base_days, termination_date and on_leave, less its vacation days."""
     base = F.col("base_days")
     d = F.when(F.col("termination_date").isNotNull(), F.floor(base / 2)).otherwise(base)
-    vac = F.col("vacation_sum") if policy.deduct_vacation else F.lit(0)
     absence = F.when(F.col("on_leave"), base).otherwise(F.lit(0))
-    return df.withColumn("days", F.greatest(d - vac - absence, F.lit(0)).cast("int"))
+    return F.greatest(d - vacation - absence, F.lit(0)).cast("int")
+
+
+def notified(in_scope: Column) -> Column:
+    """Whether the termination rule applies: in scope, with a notice and a readable date."""
+    return in_scope & F.coalesce(F.col("term_notice_ok"), F.lit(False)) & F.col("term_date").isNotNull()
+
+
+def days_by_rule(days: Column, in_scope: Column, policy: BenefitPolicy) -> Column:
+    """Days after the termination rule: none for an early notified termination, half for a late one."""
+    half = F.floor(days / 2)
+    if policy.halve_once:
+        half = F.when(F.col("termination_date").isNotNull(), days).otherwise(half)
+    early = F.dayofmonth("term_date") <= policy.cutoff_day
+    return F.when(notified(in_scope), F.when(early, F.lit(0)).otherwise(half)).otherwise(days).cast("int")
 
 
 def apply_termination_rule(
@@ -197,21 +216,19 @@ def apply_termination_rule(
     df = df.withColumn("in_scope", F.col("in_scope_list") | scope_empty).drop("in_scope_list")
     df = join_facts(df, first_terminations(terminations), hot)
     days = F.col("days")
-    applies = F.col("in_scope") & F.coalesce(F.col("term_notice_ok"), F.lit(False)) & F.col("term_date").isNotNull()
+    applies = notified(F.col("in_scope"))
     early = applies & (F.dayofmonth("term_date") <= policy.cutoff_day)
-    late = applies & (F.dayofmonth("term_date") > policy.cutoff_day)
-    late_days = days if policy.halve_once else F.floor(days / 2)
     reason = (
         F.when(~F.col("in_scope"), F.lit("out_of_scope"))
         .when(F.col("term_row").isNull(), F.lit(None).cast("string"))
         .when(early, F.lit("cutoff_zero"))
-        .when(late, F.lit("cutoff_half"))
+        .when(applies, F.lit("cutoff_half"))
         .otherwise(F.lit("unchanged"))
     )
     return (
         df.withColumn("days_before_rule", days)
         .withColumn("termination_reason", reason)
-        .withColumn("days", F.when(early, F.lit(0)).when(late, late_days).otherwise(days).cast("int"))
+        .withColumn("days", days_by_rule(F.col("days_before_rule"), F.col("in_scope"), policy))
     )
 
 

@@ -118,17 +118,19 @@ def keys_within(names: DataFrame, name: str, keys: DataFrame, whole_word: bool =
     ``keys`` has lookup_key, rate and position.  The parts of a name that are
     as long as some key are joined with the keys, so the work for a name
     depends on its length and not on the number of keys.  With ``whole_word``
-    keys match only between spaces or the ends of the name.  Returns ``name``
+    a key matches only where no letter or digit touches it.  Returns ``name``
     and ``found`` (position, key, rate); names without a key are left out.
     """
-    mark = " " if whole_word else ""
-    keys = keys.where("lookup_key <> ''").withColumn("_part", F.concat(F.lit(mark), "lookup_key", F.lit(mark)))
+    keys = keys.where("lookup_key <> ''").withColumn("_part", F.col("lookup_key"))
     lengths = [r[0] for r in keys.select(F.length("_part")).distinct().collect()]  # no more than the longest key has characters
-    text = F.concat(F.lit(mark), F.col(name), F.lit(mark))
+    text = F.col(name)
+    touches = lambda at: (at > 0) & F.substring(text, at, F.lit(1)).rlike("[\\p{L}\\p{N}]")
 
     def of_length(n: Column) -> Column:
         last = F.length(text) - n + 1
         starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+        if whole_word:
+            starts = F.filter(starts, lambda at: ~touches(at - 1) & ~touches(at + n))
         return F.transform(starts, lambda at: F.substring(text, at, n))
 
     parts = F.flatten(F.transform(F.array(*map(F.lit, sorted(lengths))).cast("array<int>"), of_length))
