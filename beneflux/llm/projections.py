@@ -9,7 +9,7 @@ classes.
 Where vectors are crowded, many share long strings, and a pass brings fewer
 similar ones together.  So each vector keeps count of how likely its passes
 have missed a link.  Those not yet sure get more passes, or are all compared
-with each other once that takes less work.
+with each other once only few are left.
 
 All links of a vector lie within its class.  They are counted there in blocks
 of bounded size, so no pairs are ever listed.
@@ -180,12 +180,14 @@ def joining_links(vectors: DataFrame, rows: int, kind: str, least: float) -> Dat
     """Pairs (a, b) of nodes that join all linked vectors, but for MISSED of those at the limit.
 
     A link is found if either of its ends has had enough passes, so vectors
-    that are sure leave, and the others go on among themselves.
+    that are sure leave, and the others go on among themselves: in more passes,
+    or each with all others once they are so few that passes copy them more
+    often.
     """
     wanted = -math.log(MISSED)
     left, found = vectors.select("node", "size", "vector", F.lit(0.0).alias("sure")), []
     turn, passes = 0, passes_for(rows, least)
-    while rows > passes * BLOCK:  # else comparing all copies each vector less often than passes do
+    while not found or rows > passes * BLOCK:
         links = saved(window_links(left, kind, range(turn, turn + passes), least), "window-links")
         found.append(links.where("b is not null").select("a", "b"))
         gained = links.where("b is null").groupBy(F.col("a").alias("node")).agg((F.sum("met") / passes).alias("met"))
@@ -233,10 +235,11 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
     Returns a row per vector: ``key``, n_links, component_id (the smallest key
     that links lead to) and kept (whether that is its own).  Vectors that are
     null or zero, or hold null or non-finite components, have no links; nor do
-    vectors of different lengths among each other.
+    vectors of different lengths among each other.  Rows that repeat a key
+    stay, but count as one vector.
     """
     kind = stored_kind(vectors, vector)
-    found = saved(comparable(vectors, key, vector).withColumn("node", F.xxhash64("key")), "vectors")
+    found = saved(comparable(vectors, key, vector).dropDuplicates(["key"]).withColumn("node", F.xxhash64("key")), "vectors")
     classes = components(joining_links(found, found.count(), kind, least))
     members = saved(found.join(classes, "node"), "members")
     smallest = members.groupBy("root").agg(F.min("key").alias("component_id"))

@@ -41,6 +41,12 @@ def test_links_are_those_of_all_pairs(spark, kind):
     assert all(got[i].n_links == 0 and got[i].kept for i in set(got) - set(ids))
 
 
+def test_rows_that_repeat_a_key_are_one_vector(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (3, [0.0, 1.0])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 0, 3), (3, 0, 3)]
+
+
 def wrong_in_a_crowd(spark):
     """Wrong link counts among made-up vectors with cosines of about 0.8, between which pairs of about 0.91 are hidden."""
     rng = np.random.default_rng(5)
@@ -67,7 +73,7 @@ def test_links_within_a_crowd_are_found(spark):
 
 
 def test_links_within_a_crowd_are_found_after_passes(spark, monkeypatch):
-    monkeypatch.setattr("beneflux.llm.projections.BLOCK", 512)  # so that passes come first
+    monkeypatch.setattr("beneflux.llm.projections.BLOCK", 512)  # so that crowded vectors get more passes
     assert wrong_in_a_crowd(spark) == []
 
 
