@@ -89,12 +89,14 @@ def fold_table() -> tuple[str, str]:
 
 @functools.lru_cache(maxsize=None)
 def expansions() -> str:
-    """Latin letters, signs and numbers that NFKD writes as several ('ﬁ', '½', 'Ⅳ', '…'), as a JSON object.
+    """Characters that NFKD writes as several ('ﬁ', '½', '⑩', '㎡', '㈱'), as a JSON object.
 
-    Characters of other scripts stay whole.
+    Korean syllables, over ten thousand, stay whole.
     """
     found = {}
-    for cp in (*range(0x80, 0x250), *range(0x2000, 0x2190), *range(0xFB00, 0xFB07)):
+    for cp in range(0x80, sys.maxunicode + 1):
+        if 0xAC00 <= cp <= 0xD7A3 or 0xD800 <= cp <= 0xDFFF:
+            continue
         folded = "".join(c for c in unicodedata.normalize("NFKD", chr(cp)) if not unicodedata.combining(c))
         if len(folded) > 1:
             found[chr(cp)] = folded

@@ -39,10 +39,10 @@ def deduplicated_header_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_totals_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Per-issue-day totals maintained from the deduplicated header stream."""
+    """Per-issue-day totals maintained from the deduplicated header stream, written as a table."""
     work = shared_folder(spark, "daily-totals")
     headers = ingest_headers(spark, exact_glob(table_path(root, "invoices")), work)
     out = os.path.join(work, "daily_totals")
     q = start_daily_totals(spark, headers, out, os.path.join(work, "totals-checkpoint"))
     q.awaitTermination()
-    return read_daily_totals(spark, out)
+    return saved(read_daily_totals(spark, out), "daily-totals")

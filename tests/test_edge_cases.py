@@ -39,7 +39,7 @@ def test_repeated_headers_are_told_apart_by_place(spark):
 
 @pytest.mark.parametrize(
     "text,key",
-    [("…", "..."), ("½", "1\u20442"), ("™", "TM"), ("Ⅳ", "IV"), ("№ 5", "No 5"), ("Sind. nº 5", "SIND. No 5"), ("ção", "CAO"), ("ﬁm", "FIM"), (None, "")],
+    [("…", "..."), ("½", "1\u20442"), ("™", "TM"), ("Ⅳ", "IV"), ("№ 5", "No 5"), ("Sind. nº 5", "SIND. No 5"), ("ção", "CAO"), ("ﬁm", "FIM"), ("⑩", "10"), ("㎡", "m2"), ("㈱", "(株)"), ("⒈", "1."), (None, "")],
 )
 def test_keys_decompose_characters_fully(spark, text, key):
     assert spark.createDataFrame([(text,)], "t string").select(normalize_key("t")).first()[0] == key
