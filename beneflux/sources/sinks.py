@@ -51,7 +51,7 @@ def write_semicolon_csv(
 
 def read_semicolon_export(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: T.StructType | str,
     columns: tuple[str, ...],
     text_default: str | None = "",
