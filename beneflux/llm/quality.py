@@ -221,3 +221,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "lang", "text")
     judged = _judged(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return judged.select("doc_id", "_quality.*", (F.col("_quality.quality") >= MIN_QUALITY).alias("kept"))
+
+
+def site_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each source and of each language within it, shrunk toward the level above; n counts its documents."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    model = learn_form(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    sites, _ = site_posteriors(docs.select(F.col("source").alias("host"), F.col("lang").alias("path"), form_quality(model, F.col("text")).alias("p")))
+    return sites.select("host", "path", "n", "host_rate", "path_rate")

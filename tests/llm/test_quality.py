@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from beneflux.llm.quality import learn_form, site_posteriors, with_quality, without_poor
+from beneflux.llm.quality import learn_form, site_posteriors, site_quality, with_quality, without_poor
 
 
 def documents(n=400):
@@ -40,3 +40,10 @@ def test_without_labels_or_documents(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert with_quality(docs, learn_form(docs, none), F.col("source"), F.col("lang")).count() == 1
     assert without_poor(docs.limit(0), none).count() == 0
+
+
+def test_every_site_has_one_rate(spark, data_dir):
+    sites = site_quality(spark, f"{data_dir}/sf0.001").collect()
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    assert {(r.host, r.path): r.n for r in sites} == {(r.source, r.lang): r["count"] for r in docs.groupBy("source", "lang").count().collect()}
+    assert all(0 < r.path_rate < 1 and 0 < r.host_rate < 1 for r in sites)
