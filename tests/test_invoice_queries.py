@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -79,3 +80,13 @@ def test_whole_word_substring_matching(spark):
                         (True, ["no_match", "match_uf_in_sindicato:PR"])):
         priced = with_prices(staff, price_places(staff, rates, whole_word=whole), "resolved")
         assert [r.resolved.reason for r in priced.orderBy("union_name").collect()] == want
+
+
+def test_recipients_are_found_however_their_number_is_written(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    heads = spark.read.parquet(f"{folder}/invoices.parquet").where("recipient_tax_id IS NOT NULL").select("access_key", "recipient_tax_id").collect()
+    number = lambda text: re.sub("[^0-9]", "", text).zfill(14)
+    wanted = number(heads[0].recipient_tax_id)
+    typed = f" {wanted[:2]}.{wanted[2:5]}.{wanted[5:8]}/{wanted[8:12]}-{wanted[12:]} "
+    found = Q.recipient_invoices(spark, folder, typed).collect()
+    assert {r.access_key for r in found} == {r.access_key for r in heads if number(r.recipient_tax_id) == wanted}
