@@ -23,7 +23,10 @@ def exact_glob(path: str) -> str:
     return path if path.endswith("]") else f"{path[:-1]}[{path[-1]}]"
 
 
-def ingest_headers(spark: SparkSession, source_path: str, work: str, files_per_batch: int = 1) -> str:
+FILES_PER_BATCH = 64  # enough for the cores of a cluster; one file at a time would keep a single core busy
+
+
+def ingest_headers(spark: SparkSession, source_path: str, work: str, files_per_batch: int = FILES_PER_BATCH) -> str:
     """Drain the header stream into ``<work>/headers``; returns that path."""
     out = os.path.join(work, "headers")
     q = start_header_ingest(spark, source_path, out, os.path.join(work, "ingest-checkpoint"), files_per_batch)

@@ -7,7 +7,7 @@ Two queries, both with checkpoints:
    it, the one received first, whatever the order or size of the batches.
    No batch reads what earlier ones have written.
 2. ``start_daily_totals`` reads that table as a stream and remembers for each
-   access key the row received first.  A new key, or an earlier row of a known
+   access key the row received first, many keys to a group.  A new key, or an earlier row of a known
    one, appends changes to its issue day's count and total; the daily totals
    are the sums of all changes.  So a late header lands in its issue day, and a
    re-delivery adds nothing.
@@ -63,18 +63,35 @@ def start_header_ingest(
 
 CHANGES = "issue_date string, invoices bigint, cents bigint"
 
+# Python is called once for each group of keys and not for each key. A started
+# stream keeps its number of groups, since its state is filed under them.
+KEY_GROUPS = 1 << 14
+KNOWN = "keys array<string>, received array<string>, days array<string>, cents array<bigint>"
 
-def _day_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the newly arrived rows of one access key change in the daily totals."""
-    known = tuple(state.get) if state.exists else None
-    first = known
+
+def _day_changes(group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What newly arrived rows change in the daily totals, for one group of access keys."""
+    known = {key: row for key, *row in zip(*state.get, strict=True)} if state.exists else {}
+    changes: dict[str, list[int]] = {}
+
+    def count(day: str, sign: int, cents: int) -> None:
+        if day:
+            change = changes.setdefault(day, [0, 0])
+            change[0] += sign
+            change[1] += sign * cents
+
+    news = False
     for frame in frames:
-        for row in frame[["received", "issue_date", "cents"]].itertuples(index=False, name=None):
-            first = row if first is None or row[0] < first[0] else first
-    if first != known:
-        state.update(first)
-        changes = [(day, sign, sign * cents) for sign, row in ((-1, known), (1, first)) if row for _, day, cents in [row] if day]
-        yield pd.DataFrame(changes, columns=["issue_date", "invoices", "cents"])
+        for key, *row in zip(*(frame[c].tolist() for c in ("access_key", "received", "issue_date", "cents")), strict=True):
+            old = known.get(key)
+            if old is None or row[0] < old[0]:
+                if old is not None:
+                    count(old[1], -1, old[2])
+                count(row[1], 1, row[2])
+                known[key], news = row, True
+    if news:
+        state.update((list(known), *map(list, zip(*known.values(), strict=True))))
+        yield pd.DataFrame([(day, *change) for day, change in changes.items()], columns=["issue_date", "invoices", "cents"])
 
 
 def start_daily_totals(
@@ -87,12 +104,13 @@ def start_daily_totals(
     """Start the per-day totals over the table of arrivals."""
     rows = spark.readStream.schema(schema_of("invoices")).parquet(headers_path).select(
         "access_key",
+        F.pmod(F.xxhash64("access_key"), F.lit(KEY_GROUPS)).alias("key_group"),
         F.date_format("received_at", "yyyyMMddHHmmssSSSSSS").alias("received"),
         F.coalesce(F.to_date("issued_at").cast("string"), F.lit("")).alias("issue_date"),
         F.coalesce(F.col("invoice_total") * 100, F.lit(0)).cast("bigint").alias("cents"),
     )
-    changes = rows.groupBy("access_key").applyInPandasWithState(
-        _day_changes, CHANGES, "received string, issue_date string, cents bigint", "append", GroupStateTimeout.NoTimeout
+    changes = rows.groupBy("key_group").applyInPandasWithState(
+        _day_changes, CHANGES, KNOWN, "append", GroupStateTimeout.NoTimeout
     )
     writer = changes.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -90,3 +90,19 @@ def test_stream_equals_batch(spark, data_dir):
     n_keys = spark.read.parquet(os.path.join(folder, "invoices.parquet")).select("access_key").distinct().count()
     assert dedup.count() == n_keys
     assert dedup.groupBy("access_key").count().where(F.col("count") > 1).count() == 0
+
+
+def test_totals_remember_keys_in_groups(spark, workdir, monkeypatch):
+    from beneflux.streaming import invoices
+
+    monkeypatch.setattr(invoices, "KEY_GROUPS", 3)
+    src, totals, ckpt = (os.path.join(workdir, n) for n in ("headers", "totals", "ckpt"))
+    d = dt.datetime
+    for name, day in (("b1", 5), ("b2", 2), ("b3", 9)):
+        # made up: every key comes three times, first in the second batch
+        write_batch(spark, src, name, [header(f"k{i}", d(2024, 1, day), d(2024, 1, day, i), f"{day}.0{i % 10}") for i in range(20)])
+        query = start_daily_totals(spark, src + "/*", totals, ckpt)
+        query.awaitTermination()
+        states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+        assert 0 < max(states) <= 3
+    assert [tuple(r) for r in read_daily_totals(spark, totals).collect()] == [(dt.date(2024, 1, 2), 20, Decimal("40.90"))]
