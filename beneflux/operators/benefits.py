@@ -152,6 +152,14 @@ def flag_in(df: DataFrame, keys: DataFrame, flag: str, hot: DataFrame | None = N
 # ---------------------------------------------------------------------------
 
 
+def with_absences(df: DataFrame, vacations: DataFrame, leave: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Attach ``vacation_sum`` and ``on_leave``, which hold in every month."""
+    df = join_facts(df, vacation_sums(vacations).drop("vacation_rows"), hot).withColumn(
+        "vacation_sum", F.coalesce("vacation_sum", F.lit(0)).cast("bigint")
+    )
+    return flag_in(df, key_set(leave, "leave", "on_leave"), "on_leave", hot)
+
+
 def payable_days(
     validated: DataFrame,
     working_days: DataFrame,
@@ -167,11 +175,11 @@ def payable_days(
     the raw vacation sheet, so negative or large values count as typed.
     Adds ``base_days``, ``vacation_sum``, ``on_leave``, ``days``.
     """
-    df = with_base_days(validated, working_days)
-    df = join_facts(df, vacation_sums(vacations).drop("vacation_rows"), hot).withColumn(
-        "vacation_sum", F.coalesce("vacation_sum", F.lit(0)).cast("bigint")
-    )
-    df = flag_in(df, key_set(leave, "leave", "on_leave"), "on_leave", hot)
+    return with_days_to_pay(with_absences(with_base_days(validated, working_days), vacations, leave, hot), policy)
+
+
+def with_days_to_pay(df: DataFrame, policy: BenefitPolicy = DEFAULT_BENEFIT_POLICY) -> DataFrame:
+    """Add ``days`` to rows that have their working days and absences."""
     return df.withColumn("days", days_to_pay(F.col("vacation_sum") if policy.deduct_vacation else F.lit(0)))
 
 
@@ -197,6 +205,14 @@ def days_by_rule(days: Column, in_scope: Column, policy: BenefitPolicy) -> Colum
     return F.when(notified(in_scope), F.when(early, F.lit(0)).otherwise(half)).otherwise(days).cast("int")
 
 
+def with_termination_facts(df: DataFrame, terminations: DataFrame, scope: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Attach ``in_scope`` and the first termination row, which hold in every month."""
+    scope_empty = ~scope.exists()
+    df = flag_in(df, key_set(scope, "scope", "in_scope_list"), "in_scope_list", hot)
+    df = df.withColumn("in_scope", F.col("in_scope_list") | scope_empty).drop("in_scope_list")
+    return join_facts(df, first_terminations(terminations), hot)
+
+
 def apply_termination_rule(
     df: DataFrame,
     terminations: DataFrame,
@@ -211,10 +227,11 @@ def apply_termination_rule(
     day <= cutoff -> 0 days, later -> floor(days / 2).  Adds ``in_scope``,
     the first termination facts, ``days_before_rule`` and ``termination_reason``.
     """
-    scope_empty = ~scope.exists()
-    df = flag_in(df, key_set(scope, "scope", "in_scope_list"), "in_scope_list", hot)
-    df = df.withColumn("in_scope", F.col("in_scope_list") | scope_empty).drop("in_scope_list")
-    df = join_facts(df, first_terminations(terminations), hot)
+    return with_days_by_rule(with_termination_facts(df, terminations, scope, hot), policy)
+
+
+def with_days_by_rule(df: DataFrame, policy: BenefitPolicy = DEFAULT_BENEFIT_POLICY) -> DataFrame:
+    """The termination rule on rows that have their days and termination facts."""
     days = F.col("days")
     applies = notified(F.col("in_scope"))
     early = applies & (F.dayofmonth("term_date") <= policy.cutoff_day)

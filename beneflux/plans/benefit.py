@@ -138,10 +138,14 @@ class BenefitJob:
         return quality_profile(kept, self.eligibility)
 
     # -- stages --------------------------------------------------------------
+    @functools.cached_property
+    def places(self) -> DataFrame:
+        return staff_places(self.inputs.active)
+
     @functools.cached_property
     def prices(self) -> DataFrame:
         """The priced places of all staff."""
-        return price_places(staff_places(self.inputs.active), self.inputs.rates, whole_word=self.policy.whole_word_rates)
+        return price_places(self.places, self.inputs.rates, whole_word=self.policy.whole_word_rates)
 
     @functools.cached_property
     def with_days(self) -> DataFrame:

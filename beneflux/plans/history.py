@@ -1,7 +1,8 @@
 """Benefit costs over several reporting months, with the lookup sheets that held in each.
 
-The roster doesn't depend on the month, so it is validated once and kept; each
-month then only prices it with its own working days and rates.
+The roster and what is known of each employee don't depend on the month, so
+they are joined once and kept.  Each month then only looks up its own working
+days and rates, which are small tables.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from beneflux.operators import benefits as B
 from beneflux.operators.benefits import REPORT_TYPES
 from beneflux.operators.eligibility import NOT_INFORMED
-from beneflux.plans.benefit import BenefitInputs, BenefitJob, benefit_cost_summary
+from beneflux.plans.benefit import DEFAULT_PERIOD, BenefitInputs, BenefitJob, benefit_cost_summary, staff_places
 from beneflux.session import shared_folder
 from beneflux.sources.sinks import read_report_by_period, write_report_by_period
 from beneflux.sources.storage import saved
@@ -46,16 +48,18 @@ def past_rates(t: Tables, period: str, entered_by: dt.date | None = None) -> Dat
     return rates.select("rate_key", "rate_text", place.alias("src_row"))
 
 
-def jobs_of_past_months(spark: SparkSession, root: str, periods: tuple[str, ...] = PAST_PERIODS) -> Iterator[tuple[Tables, BenefitJob]]:
-    """A job for each month, all over the same validated roster."""
+def jobs_of_months(spark: SparkSession, root: str, periods: tuple[str, ...] = PAST_PERIODS) -> Iterator[tuple[Tables, BenefitJob]]:
+    """A job for each month, past or present, all over the same roster with its absences and terminations."""
     t, now = Tables(spark, root), BenefitJob.from_folder(spark, root)
-    validated = saved(now.validated, "validated-roster")
+    i = now.inputs
+    absent = B.with_absences(now.validated, i.vacations, i.leave, now.hot)
+    roster = saved(B.with_termination_facts(absent, i.terminations, i.scope, now.hot), "roster-facts")
+    places = saved(staff_places(i.active), "staff-places")
     for period in periods:
-        i = now.inputs
-        job = BenefitJob(
-            BenefitInputs(i.active, i.vacations, i.terminations, i.hires, i.leave, past_days(t, period), i.scope, past_rates(t, period)), period=period
-        )
-        job.hot, job.validated = now.hot, validated
+        days, rates = (i.working_days, i.rates) if period == now.period else (past_days(t, period), past_rates(t, period))
+        job = BenefitJob(BenefitInputs(i.active, i.vacations, i.terminations, i.hires, i.leave, days, i.scope, rates), period=period)
+        job.after_rule = B.with_days_by_rule(B.with_days_to_pay(B.with_base_days(roster, days), job.policy), job.policy)
+        job.places = places
         yield t, job
 
 
@@ -71,11 +75,9 @@ def cost_trend(report: DataFrame) -> DataFrame:
 def monthly_cost_trend(spark: SparkSession, root: str) -> DataFrame:
     """Write the reports of all past months and the present one, and follow the cost of each union through them."""
     folder = shared_folder(spark, "reports")
-    jobs = {job.period: job for _, job in jobs_of_past_months(spark, root)}
+    jobs = {job.period: job for _, job in jobs_of_months(spark, root, (*PAST_PERIODS, DEFAULT_PERIOD))}
     for period in (*jobs, RERUN_PERIOD):
         write_report_by_period(jobs[period].report(), folder, period=period)
-    now = BenefitJob.from_folder(spark, root)
-    write_report_by_period(now.report(), folder, period=now.period)
     return cost_trend(read_report_by_period(spark, folder, REPORT_TYPES))
 
 
@@ -87,7 +89,7 @@ def back_pay(spark: SparkSession, root: str) -> DataFrame:
     """
     money = ("total", "employer_cost", "employee_deduction")
     reports = []
-    for t, due in jobs_of_past_months(spark, root):
+    for t, due in jobs_of_months(spark, root):
         due.after_rule = saved(due.after_rule, "past-days")
         i = due.inputs
         known = past_rates(t, due.period, month_days(due.period)[1])
