@@ -90,11 +90,10 @@ def back_pay(spark: SparkSession, root: str) -> DataFrame:
     money = ("total", "employer_cost", "employee_deduction")
     reports = []
     for t, due in jobs_of_months(spark, root):
-        due.after_rule = saved(due.after_rule, "past-days")
         i = due.inputs
         known = past_rates(t, due.period, month_days(due.period)[1])
         paid = BenefitJob(BenefitInputs(i.active, i.vacations, i.terminations, i.hires, i.leave, i.working_days, i.scope, known), period=due.period)
-        paid.after_rule = due.after_rule
+        paid.after_rule, paid.places = due.after_rule, due.places
         for sign, job in ((1, due), (-1, paid)):
             reports.append(job.report().select("period", "employee_id", F.lit(sign).alias("sign"), *money))
     union = reports[0]

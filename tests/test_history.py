@@ -6,7 +6,7 @@ import os
 from collections import Counter
 
 from beneflux.plans.benefit import BenefitInputs, BenefitJob
-from beneflux.plans.history import jobs_of_months, past_days, past_rates
+from beneflux.plans.history import back_pay, jobs_of_months, past_days, past_rates
 
 
 def test_months_share_the_joined_extracts(spark, data_dir):
@@ -20,3 +20,11 @@ def test_months_share_the_joined_extracts(spark, data_dir):
             days, rates = past_days(t, job.period), past_rates(t, job.period)
             alone.inputs = BenefitInputs(i.active, i.vacations, i.terminations, i.hires, i.leave, days, i.scope, rates)
         assert Counter(map(tuple, report.collect())) == Counter(map(tuple, alone.report().collect()))
+
+
+def test_back_pay_reads_one_roster_for_all_months(spark, data_dir):
+    owed = back_pay(spark, os.path.join(data_dir, "sf0.001"))
+    rosters = {os.path.dirname(f) for f in owed.inputFiles() if "places" not in f and "past_union" not in f}
+    assert len(rosters) == 1
+    rows = owed.collect()
+    assert rows and all(r.back_pay == r.due - r.paid == r.employer_cost + r.employee_deduction != 0 for r in rows)
